@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (OneHotEncoder, SQLTransformer, StringIndexerModel,
@@ -207,7 +208,14 @@ def fit_pipeline(train: DataFrame, spec: FeatureSpec, label: str, class_counts:
                             standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol,
                             family="binomial", predictionCol="_prediction",
                             probabilityCol="_probability", rawPredictionCol="_raw")
-    model = Pipeline(stages=feature_stages(spec, fitted) + [lr]).fit(weighted)
+    features = Pipeline(stages=feature_stages(spec, fitted)).fit(weighted)
+    # Every optimiser step reads the assembled training set: keep it in memory,
+    # spread over one partition per core so each step is a single wave of tasks.
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    assembled = (features.transform(weighted).select("features", "_label", "_weight")
+                 .repartition(cores).persist(StorageLevel.MEMORY_AND_DISK))
+    model = PipelineModel(stages=features.stages + [lr.fit(assembled)])
+    assembled.unpersist()
     return model, fitted
 
 

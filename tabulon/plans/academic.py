@@ -185,11 +185,17 @@ def _resolve_ids(loaded: DataFrame, spec: TableSpec, parents: dict[str, DataFram
 
 
 def load_registry(spark: SparkSession, base: str, folder: str | None = None) -> Registry:
-    """Load the eight tables parent first; each table is written before its children read it."""
-    registry = Registry(folder or run_folder(spark, "academic_registry"))
+    """Load the eight staged tables of ``base`` into a registry."""
+    frames = {t: read_table(spark, base, t) for t in TABLES}
+    return load_registry_from(spark, frames, folder or run_folder(spark, "academic_registry"))
+
+
+def load_registry_from(spark: SparkSession, frames: dict[str, DataFrame], folder: str) -> Registry:
+    """Load staged frames parent first; each table is written before its children read it."""
+    registry = Registry(folder)
     parents: dict[str, DataFrame] = {}
     for spec in SPECS:
-        rows = staged(spark, base, spec.name)
+        rows = K.apply_defaults(frames[spec.name], spec, F.col("batch_no"))
         classify(rows, spec, parents).write.mode("overwrite").parquet(
             registry.path("classified", spec.name))
         classified = registry.classified(spark, spec.name)
