@@ -96,6 +96,7 @@ def clean_labelled(df: DataFrame, *, label_column: str, classes: tuple[str, str]
 
 def clean_postconditions(df: DataFrame, data_columns: list[str], label_name: str) -> dict:
     """Verify a clean table: no nulls, no duplicate rows, labels exactly {0, 1}."""
+    data_columns = list(data_columns) + ([label_name] if label_name not in data_columns else [])
     per_group = df.groupBy(*data_columns).agg(F.count(F.lit(1)).alias("_n"))
     summary = per_group.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
