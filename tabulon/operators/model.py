@@ -159,8 +159,8 @@ def _prepare_statement(spec: FeatureSpec, fitted: FittedFeatures) -> str:
 def feature_stages(spec: FeatureSpec, fitted: FittedFeatures) -> list:
     """Imputation and scaling, one indexer and one-hot encoder per category, assembler.
 
-    Indexers keep unseen values in an extra last slot, which the encoder drops,
-    so an unseen category encodes as all zeros.
+    Indexers send unseen values to one extra last index, which the encoder
+    drops (``dropLast``), so an unseen category encodes as all zeros.
     """
     stages = [SQLTransformer(statement=_prepare_statement(spec, fitted))]
     encoded = []
@@ -168,7 +168,7 @@ def feature_stages(spec: FeatureSpec, fitted: FittedFeatures) -> list:
         stages.append(StringIndexerModel.from_labels(
             fitted.slots[name], inputCol=f"_cat_{c}", outputCol=f"_idx_{c}", handleInvalid="keep"))
         stages.append(OneHotEncoder(inputCol=f"_idx_{c}", outputCol=f"_ohe_{c}", dropLast=True,
-                                    handleInvalid="keep"))
+                                    handleInvalid="error"))
         encoded.append(f"_ohe_{c}")
     stages.append(VectorAssembler(inputCols=[f"_num_{c}" for _, c in spec.numeric] + encoded,
                                   outputCol="features", handleInvalid="error"))
@@ -236,6 +236,8 @@ def coefficients(model: PipelineModel, names: list[str], spark) -> DataFrame:
     """(feature_name, coefficient, position) plus an 'intercept' row (position -1)."""
     lr = model.stages[-1]
     values = lr.coefficients.toArray().tolist()
+    if len(values) != len(names):
+        raise ValueError(f"{len(values)} coefficients for {len(names)} feature names")
     rows = [(n, float(v), i) for i, (n, v) in enumerate(zip(names, values))]
     rows.append(("intercept", float(lr.intercept), -1))
     return spark.createDataFrame(rows, "feature_name string, coefficient double, position int")
