@@ -61,9 +61,19 @@ def _split_fields(lines: DataFrame) -> DataFrame:
     cleaned = [F.nullif(strip_ws(F.get(F.col("_raw"), i)), F.lit(MISSING_TOKEN)).alias(c)
                for i, c in enumerate(CENSUS_COLUMNS)]
     n_fields = F.size("_raw")
-    return parts.select("file_name", "line_no", "line",
-                        (n_fields == len(CENSUS_FIELDS)).alias("_count_ok"),
-                        n_fields.cast("string").alias("_count_text"), *cleaned)
+    return _fenced(parts, [(n_fields == len(CENSUS_FIELDS)).alias("_count_ok"),
+                           n_fields.cast("string").alias("_count_text"), *cleaned])
+
+
+def _fenced(df: DataFrame, columns: list[Column]) -> DataFrame:
+    """Select ``columns`` through a one-row generator.
+
+    A filter on generated columns stays above the generator, so the quarantine
+    test reads plain columns instead of having every field expression (and the
+    line split) inlined into it again, which would also push it out of code
+    generation.
+    """
+    return df.select("file_name", "line_no", "line", F.inline(F.array(F.struct(*columns))))
 
 
 def _bad_reason(count_ok: Column, count_text: Column, numeric: dict[str, Column]) -> Column:
@@ -116,8 +126,7 @@ def parse_lines_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     count_text = F.when(filled >= slots, F.lit("more than 15")).otherwise(filled.cast("string"))
     cleaned = [F.nullif(strip_ws(F.col(f"_csv.c{i}")), F.lit(MISSING_TOKEN)).alias(c)
                for i, c in enumerate(CENSUS_COLUMNS)]
-    fields = parsed.select("file_name", "line_no", "line", count_ok.alias("_count_ok"),
-                           count_text.alias("_count_text"), *cleaned)
+    fields = _fenced(parsed, [count_ok.alias("_count_ok"), count_text.alias("_count_text"), *cleaned])
     return typed_rows(fields)
 
 

@@ -11,6 +11,19 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Rebalance a scan that yields fewer partitions than there are cores.
+
+    A table stored as one Parquet row group scans as a single task, and every
+    narrow step after it would run on one core.  Large inputs already split
+    into many more partitions than cores, so for them this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` from ``base``; column pruning and filters reach the scan."""
-    return spark.read.parquet(table_path(base, name))
+    return spread(spark.read.parquet(table_path(base, name)))
