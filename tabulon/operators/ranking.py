@@ -135,6 +135,11 @@ def dense_ids(df: DataFrame, key: str, id_column: str = "id", start: int = 1,
         cuts = sorted(set(cuts))
     else:
         cuts = []
+    within = Window.partitionBy("_bucket").orderBy(key)
+    if not cuts:
+        # At most rows_per_bucket rows: one bounded window numbers them all.
+        return (df.withColumn("_bucket", F.lit(0))
+                .withColumn(id_column, F.lit(start - 1) + F.row_number().over(within)).drop("_bucket"))
     bucket = F.lit(len(cuts))
     for i in reversed(range(len(cuts))):
         bucket = F.when(F.col(key) < F.lit(cuts[i]), F.lit(i)).otherwise(bucket)
@@ -146,7 +151,6 @@ def dense_ids(df: DataFrame, key: str, id_column: str = "id", start: int = 1,
         running += counts.get(b, 0)
     # At most 4096 rows: a bounded broadcast.
     offset_df = spark.createDataFrame(offsets, "_bucket int, _offset bigint")
-    within = Window.partitionBy("_bucket").orderBy(key)
     return (keyed.join(F.broadcast(offset_df), "_bucket")
             .withColumn(id_column, F.col("_offset") + F.row_number().over(within))
             .drop("_bucket", "_offset"))

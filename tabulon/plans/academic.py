@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,14 +126,15 @@ class Registry:
         return spark.read.parquet(self.path("loaded", table))
 
 
-def classify(rows: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
+def classify(rows: DataFrame, spec: TableSpec, parents: dict[str, DataFrame], marks_path: str) -> DataFrame:
     """Outcome of every staged row under the load rules.
 
     Rows breaking not-null, length, check or reference rules (in that order)
     are rejected; of the rest, the first row per key by ``load_seq`` is kept and
     later ones skipped; a kept row whose unique value was already taken by an
     earlier kept row is rejected.  Marks are joined back on ``load_seq``, which
-    is unique, so a key held by a third of the rows cannot skew the join.
+    is unique, so a key held by a third of the rows cannot skew the join.  The
+    rule marks are written to ``marks_path`` and reused from there.
     """
     d = rows
     refs = sorted(spec.references, key=lambda r: spec.columns.index(r.columns[0]))
@@ -149,8 +149,10 @@ def classify(rows: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) ->
     rule = (F.when(nn.isNotNull(), "not_null").when(ln.isNotNull(), "length")
             .when(ck.isNotNull(), "check").when(reference_col.isNotNull(), "reference"))
     column = F.coalesce(nn, ln, ck, reference_col)
-    d = d.select(*rows.columns, rule.alias("rule"), column.alias("column_name"))
-    d = d.persist(StorageLevel.MEMORY_AND_DISK)
+    # The rule marks feed three more steps: write them once and read them back.
+    d.select(*rows.columns, rule.alias("rule"), column.alias("column_name")).write.mode(
+        "overwrite").parquet(marks_path)
+    d = rows.sparkSession.read.parquet(marks_path)
     remaining = d.where(F.col("rule").isNull())
     firsts = remaining.groupBy(*spec.key).agg(F.min("load_seq").alias("load_seq")).select(
         "load_seq", F.lit(True).alias("_kept"))
@@ -196,7 +198,7 @@ def load_registry_from(spark: SparkSession, frames: dict[str, DataFrame], folder
     parents: dict[str, DataFrame] = {}
     for spec in SPECS:
         rows = K.apply_defaults(frames[spec.name], spec, F.col("batch_no"))
-        classify(rows, spec, parents).write.mode("overwrite").parquet(
+        classify(rows, spec, parents, registry.path("marked", spec.name)).write.mode("overwrite").parquet(
             registry.path("classified", spec.name))
         classified = registry.classified(spark, spec.name)
         loaded = classified.where(F.col("outcome") == "loaded").drop("outcome", "rule", "column_name")

@@ -7,12 +7,15 @@ Model jobs live in :mod:`tabulon.plans.census_model`.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.operators import aggregates, profile, stats
 from tabulon.operators.cleaning import (
     CleanResult, clean_labelled, duplicate_count, null_counts)
+from tabulon.session import run_folder
 from tabulon.sources import census_files as cf
 from tabulon.sources.tables import read_table
 
@@ -61,13 +64,37 @@ def clean(spark: SparkSession, base: str) -> DataFrame:
 # Registered jobs.
 
 def census_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Typed 15-column census rows; malformed lines are quarantined, not returned."""
-    return ingested(spark, base).rows
+    """Typed 15-column census rows; malformed lines are quarantined, not returned.
+
+    Writes the typed table, the quarantined lines (file, line, reason) and the
+    per-file count check against the manifest; returns the written table.
+    """
+    result = ingested(spark, base)
+    folder = run_folder(spark, "census_ingest")
+    result.quarantine.write.parquet(os.path.join(folder, "quarantine"))
+    result.count_check.write.parquet(os.path.join(folder, "count_check"))
+    result.rows.write.parquet(os.path.join(folder, "rows"))
+    return spark.read.parquet(os.path.join(folder, "rows"))
 
 
 def census_clean(spark: SparkSession, base: str) -> DataFrame:
-    """Clean census rows (classes checked, label added, categories filled, copies dropped)."""
-    return clean(spark, base)
+    """Clean census rows (classes checked, label added, categories filled, copies dropped).
+
+    Writes the clean table and a one-row record of the cleaning figures (rows
+    before and after, duplicates removed, nulls before and after); returns the
+    written table.
+    """
+    result = cleaned_from(ingested(spark, base).rows)
+    folder = run_folder(spark, "census_clean")
+    result.rows.write.parquet(os.path.join(folder, "clean"))
+    rows = spark.read.parquet(os.path.join(folder, "clean"))
+    after = rows.count()
+    figures = [(result.stats["rows_before"], after, result.stats["rows_before"] - after,
+                result.stats["nulls_before"], result.stats["nulls_after"])]
+    spark.createDataFrame(figures, "rows_before bigint, rows_after bigint, duplicates_removed bigint, "
+                                   "nulls_before bigint, nulls_after bigint").write.parquet(
+        os.path.join(folder, "figures"))
+    return rows
 
 
 def census_missing_summary(spark: SparkSession, base: str) -> DataFrame:

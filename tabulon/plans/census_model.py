@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,10 +49,17 @@ class ModelRun:
 
 
 def split_clean_rows(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, dict]:
-    """Clean rows (persisted, reused by every later step) and their seeded split."""
-    clean = C.clean(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
+    """Clean rows and their seeded split, each written once to the run folder.
+
+    Every later step (fitted statistics, training, scoring) reads the written
+    tables, so lineage stays short and a lost executor costs a re-read only.
+    """
+    folder = run_folder(spark, "census_split")
+    C.clean(spark, base).write.parquet(os.path.join(folder, "clean"))
+    clean = spark.read.parquet(os.path.join(folder, "clean"))
     split, sizes = M.stratified_split(clean, C.LABEL, KEYS, TEST_SHARE, SEED)
-    return clean, split.persist(StorageLevel.MEMORY_AND_DISK), sizes
+    split.write.parquet(os.path.join(folder, "split"))
+    return clean, spark.read.parquet(os.path.join(folder, "split")), sizes
 
 
 def train_income_model(spark: SparkSession, base: str) -> ModelRun:
