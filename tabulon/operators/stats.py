@@ -202,8 +202,9 @@ def gaussian_kde(df: DataFrame, value: str, class_column: str, points: int = 200
     grid = F.posexplode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point", "_i")
     expanded = weighted.where(F.col("_h").isNotNull()).select(
         class_column, "_v", "_c", "_n", "_h", grid)
-    g = F.lit(lo) + F.col("point") * F.lit(step)
-    z = (g - F.col("_v")) / F.col("_h")
+    # Evenly spaced with both ends included: the last point is the maximum itself.
+    grid_x = F.when(F.col("point") == points - 1, F.lit(hi)).otherwise(F.lit(lo) + F.col("point") * F.lit(step))
+    z = (grid_x - F.col("_v")) / F.col("_h")
     contrib = F.col("_c") * F.exp(-(z * z) / 2.0)
     sums = expanded.groupBy(class_column, "point").agg(F.sum(contrib).alias("_sum"))
     full = (moments.select(class_column, "_n", "_h",
@@ -212,8 +213,7 @@ def gaussian_kde(df: DataFrame, value: str, class_column: str, points: int = 200
     density = F.when(F.col("_h").isNotNull(),
                      F.coalesce(F.col("_sum"), F.lit(0.0))
                      / (F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))))
-    return full.select(class_column, F.col("point").cast("int"),
-                       (F.lit(lo) + F.col("point") * F.lit(step)).alias("x"),
+    return full.select(class_column, F.col("point").cast("int"), grid_x.alias("x"),
                        density.cast("double").alias("density"))
 
 

@@ -84,7 +84,7 @@ def test_sinks_round_trip(spark, scratch):
     assert back.count() == q.where("accepted").count()
     assert back.where(F.col("category").isNull()).count() == q.where("accepted and category is null").count()
     rejected = spark.read.json(out["rejected_json"])
-    assert set(rejected.columns) == {"file_name", "row", "error"}
+    assert set(rejected.columns) == {"file_name", "pos", "error"}
     assert rejected.count() == q.where("not accepted").count()
 
 

@@ -91,8 +91,10 @@ def test_histograms_cover_every_value_and_integrate_to_one(spark):
 
 def test_kde_matches_brute_force(spark):
     df = frame(spark, ROWS)
-    out = {(r.g, r.point): r.density for r in stats.gaussian_kde(df, "x", "g", 5).collect()}
+    rows = stats.gaussian_kde(df, "x", "g", 5).collect()
+    out = {(r.g, r.point): r.density for r in rows}
     grid = np.linspace(1.0, 10.0, 5)
+    assert {r.x for r in rows if r.point == 4} == {10.0}    # the last grid point is the maximum itself
     for g in ("a", "b"):
         xs = np.array([x for gg, _, x, _ in ROWS if gg == g and x is not None])
         h = xs.std(ddof=1) * len(xs) ** (-0.2)
