@@ -139,7 +139,8 @@ def dense_ids(df: DataFrame, key: str, id_column: str = "id", start: int = 1,
     if not cuts:
         # At most rows_per_bucket rows: one bounded window numbers them all.
         return (df.withColumn("_bucket", F.lit(0))
-                .withColumn(id_column, F.lit(start - 1) + F.row_number().over(within)).drop("_bucket"))
+                .withColumn(id_column, F.lit(start - 1).cast("bigint") + F.row_number().over(within))
+                .drop("_bucket"))
     bucket = F.lit(len(cuts))
     for i in reversed(range(len(cuts))):
         bucket = F.when(F.col(key) < F.lit(cuts[i]), F.lit(i)).otherwise(bucket)

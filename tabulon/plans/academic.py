@@ -110,23 +110,36 @@ def staged(spark: SparkSession, base: str, table: str) -> DataFrame:
 
 @dataclass
 class Registry:
-    """Where one registry load wrote its tables."""
+    """Where a registry load wrote its tables.
+
+    A registry loaded in one go keeps each table in one folder.  A registry
+    kept current batch by batch keeps one folder per applied group of batches
+    (``groups``, in the order they were applied) and reads their union.
+    """
 
     folder: str
+    groups: tuple[str, ...] = ()
+
+    def path(self, kind: str, table: str, group: str | None = None) -> str:
+        base = os.path.join(self.folder, kind, table)
+        return os.path.join(base, group) if group else base
 
-    def path(self, kind: str, table: str) -> str:
-        return os.path.join(self.folder, kind, table)
+    def _read(self, spark: SparkSession, kind: str, table: str) -> DataFrame:
+        if not self.groups:
+            return spark.read.parquet(self.path(kind, table))
+        return spark.read.parquet(*[self.path(kind, table, g) for g in self.groups])
 
     def classified(self, spark: SparkSession, table: str) -> DataFrame:
         """Every staged row with ``outcome`` (loaded, skipped, rejected), rule and column."""
-        return spark.read.parquet(self.path("classified", table))
+        return self._read(spark, "classified", table)
 
     def loaded(self, spark: SparkSession, table: str) -> DataFrame:
         """Loaded rows with natural keys, surrogate ``id`` and resolved reference ids."""
-        return spark.read.parquet(self.path("loaded", table))
+        return self._read(spark, "loaded", table)
 
 
-def classify(rows: DataFrame, spec: TableSpec, parents: dict[str, DataFrame], marks_path: str) -> DataFrame:
+def classify(rows: DataFrame, spec: TableSpec, parents: dict[str, DataFrame], marks_path: str,
+             prior: DataFrame | None = None) -> DataFrame:
     """Outcome of every staged row under the load rules.
 
     Rows breaking not-null, length, check or reference rules (in that order)
@@ -135,6 +148,10 @@ def classify(rows: DataFrame, spec: TableSpec, parents: dict[str, DataFrame], ma
     earlier kept row is rejected.  Marks are joined back on ``load_seq``, which
     is unique, so a key held by a third of the rows cannot skew the join.  The
     rule marks are written to ``marks_path`` and reused from there.
+
+    ``prior`` holds the classified rows of batches applied earlier: their kept
+    rows already hold their keys and unique values, so new rows with those
+    values are skipped or rejected as if all batches were loaded together.
     """
     d = rows
     refs = sorted(spec.references, key=lambda r: spec.columns.index(r.columns[0]))
@@ -154,15 +171,23 @@ def classify(rows: DataFrame, spec: TableSpec, parents: dict[str, DataFrame], ma
         "overwrite").parquet(marks_path)
     d = rows.sparkSession.read.parquet(marks_path)
     remaining = d.where(F.col("rule").isNull())
-    firsts = remaining.groupBy(*spec.key).agg(F.min("load_seq").alias("load_seq")).select(
-        "load_seq", F.lit(True).alias("_kept"))
+    firsts = remaining.groupBy(*spec.key).agg(F.min("load_seq").alias("load_seq"))
+    prior_kept = None
+    if prior is not None:
+        # Kept rows are the loaded ones and those rejected only for a taken unique value.
+        prior_kept = prior.where((F.col("outcome") == "loaded") | (F.col("rule") == "unique"))
+        firsts = firsts.join(prior_kept.select(*spec.key), list(spec.key), "left_anti")
+    firsts = firsts.select("load_seq", F.lit(True).alias("_kept"))
     d = d.join(firsts, "load_seq", "left")
     kept = F.col("_kept").isNotNull()
     unique_rule = F.lit(None).cast("string")
     for j, u in enumerate(spec.unique):
         kept_rows = d.where(kept & ~K.any_null(u))
-        first_u = kept_rows.groupBy(*u).agg(F.min("load_seq").alias("load_seq")).select(
-            "load_seq", F.lit(True).alias(f"_first{j}"))
+        first_u = kept_rows.groupBy(*u).agg(F.min("load_seq").alias("load_seq"))
+        if prior_kept is not None:
+            taken = prior_kept.where(~K.any_null(u)).select(*u).distinct()
+            first_u = first_u.join(taken, list(u), "left_anti")
+        first_u = first_u.select("load_seq", F.lit(True).alias(f"_first{j}"))
         d = d.join(first_u, "load_seq", "left")
         taken = kept & ~K.any_null(u) & F.col(f"_first{j}").isNull()
         unique_rule = F.when(unique_rule.isNull() & taken, F.lit(u[0])).otherwise(unique_rule)
@@ -195,17 +220,43 @@ def load_registry(spark: SparkSession, base: str, folder: str | None = None) ->
 def load_registry_from(spark: SparkSession, frames: dict[str, DataFrame], folder: str) -> Registry:
     """Load staged frames parent first; each table is written before its children read it."""
     registry = Registry(folder)
+    _load_tables(spark, frames, registry, None, None)
+    return registry
+
+
+def apply_batches(spark: SparkSession, frames: dict[str, DataFrame], registry: Registry,
+                  group: str) -> Registry:
+    """Apply staged rows of batches later than any in ``registry`` as one more group.
+
+    Only the new rows are classified; they meet the earlier groups through key
+    joins (held keys, taken unique values, parents to resolve) and continue
+    the surrogate ids.  The group is written under its own name, overwriting a
+    partial attempt, and the returned registry includes it.
+    """
+    prior = registry if registry.groups else None
+    _load_tables(spark, frames, registry, prior, group)
+    return Registry(registry.folder, registry.groups + (group,))
+
+
+def _load_tables(spark: SparkSession, frames: dict[str, DataFrame], out: Registry,
+                 prior: Registry | None, group: str | None) -> None:
     parents: dict[str, DataFrame] = {}
     for spec in SPECS:
-        rows = K.apply_defaults(frames[spec.name], spec, F.col("batch_no"))
-        classify(rows, spec, parents, registry.path("marked", spec.name)).write.mode("overwrite").parquet(
-            registry.path("classified", spec.name))
-        classified = registry.classified(spark, spec.name)
+        name = spec.name
+        rows = K.apply_defaults(frames[name], spec, F.col("batch_no"))
+        before = prior.classified(spark, name) if prior else None
+        classify(rows, spec, parents, out.path("marked", name, group), before).write.mode(
+            "overwrite").parquet(out.path("classified", name, group))
+        classified = spark.read.parquet(out.path("classified", name, group))
         loaded = classified.where(F.col("outcome") == "loaded").drop("outcome", "rule", "column_name")
-        with_ids = _resolve_ids(dense_ids(loaded, "load_seq"), spec, parents)
-        with_ids.write.mode("overwrite").parquet(registry.path("loaded", spec.name))
-        parents[spec.name] = registry.loaded(spark, spec.name)
-    return registry
+        start = 1
+        if prior:
+            start = 1 + (prior.loaded(spark, name).agg(F.max("id")).first()[0] or 0)
+        with_ids = _resolve_ids(dense_ids(loaded, "load_seq", start=start), spec, parents)
+        with_ids.write.mode("overwrite").parquet(out.path("loaded", name, group))
+        parents[name] = spark.read.parquet(out.path("loaded", name, group))
+        if prior:
+            parents[name] = prior.loaded(spark, name).unionByName(parents[name])
 
 
 _REGISTRIES: dict[tuple[str, str], Registry] = {}

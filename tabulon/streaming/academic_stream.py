@@ -2,13 +2,19 @@
 
 One stream per staged table appends its rows, exactly once, to a staging
 area.  A load file (batch) is complete once every table's stream has moved
-past it or has drained; complete batches are applied in ``batch_no`` order
-by the registry load, whose rules look only at rows of the same or earlier
-batches, so applying a longer prefix never changes an earlier outcome.
+past it or has drained.  Each step applies the batches completed since the
+last step, in ``batch_no`` order, as one group onto the kept registry: only
+the new rows are classified, against the keys, unique values and parents
+already loaded, so a month's files cost a month's work, not the history's.
+
+The registry's ``applied.json`` lists the committed groups.  It is replaced
+only after every table of a group is written, so a step cut short leaves the
+registry as it was, and the next step rewrites the same group.
 """
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,15 +57,59 @@ def complete_through(spark: SparkSession, staged: dict[str, DataFrame], drained:
     return min(seen) - 1
 
 
-def academic_stream_load(spark: SparkSession, base: str) -> DataFrame:
-    """Drain the staged-table streams, apply complete batches, return the load audit."""
-    folder = run_folder(spark, "academic_stream_load")
-    stage_streams(spark, base, folder)
+def committed_groups(registry_folder: str) -> list[dict]:
+    """Groups applied so far: ``[{"group": name, "through": last batch}, ...]``."""
+    path = os.path.join(registry_folder, "applied.json")
+    if not os.path.exists(path):
+        return []
+    with open(path, encoding="utf-8") as f:
+        return json.load(f)
+
+
+def _commit(registry_folder: str, groups: list[dict]) -> None:
+    os.makedirs(registry_folder, exist_ok=True)
+    path = os.path.join(registry_folder, "applied.json")
+    with open(path + ".next", "w", encoding="utf-8") as f:
+        json.dump(groups, f)
+    os.replace(path + ".next", path)
+
+
+def apply_complete(spark: SparkSession, staged: dict[str, DataFrame], registry_folder: str,
+                   drained: bool = True) -> A.Registry:
+    """Apply the batches completed since the last commit; return the current registry."""
+    groups = committed_groups(registry_folder)
+    registry = A.Registry(registry_folder, tuple(g["group"] for g in groups))
+    done = groups[-1]["through"] if groups else None
+    last = complete_through(spark, staged, drained)
+    if last is None or (done is not None and last <= done):
+        return registry
+    lower = F.lit(True) if done is None else F.col("batch_no") > done
+    frames = {t: df.where(lower & (F.col("batch_no") <= last)) for t, df in staged.items()}
+    name = f"through-{last:09d}"
+    registry = A.apply_batches(spark, frames, registry, name)
+    _commit(registry_folder, groups + [{"group": name, "through": int(last)}])
+    return registry
+
+
+def stream_step(spark: SparkSession, base: str, folder: str, max_files: int | None = None) -> A.Registry:
+    """Stage the files available now and apply every batch they complete."""
+    stage_streams(spark, base, folder, max_files)
     schemas = {t: spark.read.parquet(os.path.join(base, f"{t}.parquet")).schema for t in A.TABLES}
     read = staged_reader(spark, folder)
     staged = {t: read(t, schemas[t]) for t in A.TABLES}
-    last = complete_through(spark, staged, drained=True)
-    prefix = {t: (df.where(F.col("batch_no") <= last) if last is not None else df.where(F.lit(False)))
-              for t, df in staged.items()}
-    registry = A.load_registry_from(spark, prefix, os.path.join(folder, "registry"))
-    return A.registry_summary(spark, registry)
+    return apply_complete(spark, staged, os.path.join(folder, "registry"))
+
+
+def registry_audit(spark: SparkSession, registry: A.Registry) -> DataFrame:
+    """Staged, loaded, skipped and rejected rows per table of the kept registry."""
+    if registry.groups:
+        return A.registry_summary(spark, registry)
+    zeros = [(t, 0, 0, 0, 0) for t in A.TABLES]
+    return spark.createDataFrame(zeros, "table_name string, staged bigint, loaded bigint, skipped bigint, "
+                                        "rejected bigint")
+
+
+def academic_stream_load(spark: SparkSession, base: str) -> DataFrame:
+    """Stage the academic tables as streams, apply complete batches, return the load audit."""
+    folder = run_folder(spark, "academic_stream_load")
+    return registry_audit(spark, stream_step(spark, base, folder))

@@ -11,8 +11,10 @@ from tabulon.operators import validation as V
 from tabulon.plans import sales as S
 from tabulon.sources import census_files as cf
 from tabulon.sources import sales_files as sf
-from tabulon.streaming import census_stream, sales_stream
+from tabulon.plans import academic as A
+from tabulon.streaming import academic_stream, census_stream, sales_stream
 
+from tests import test_academic as TA
 from tests.test_census_ingest import GOOD, POS
 
 
@@ -62,3 +64,39 @@ def test_sales_streams_count_a_redelivered_file_once(spark):
     assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, want_t.collect()))
     assert {r.region: r.total for r in totals.collect()} == {"r1": 4000.0}
     assert [r.file_name for r in sales_stream.bad_files(spark, out_q).collect()] == ["z.json"]
+
+
+def test_academic_stream_applies_new_batches_onto_the_kept_registry(spark):
+    base = tempfile.mkdtemp(prefix="stream-academic-")
+    out = tempfile.mkdtemp(prefix="stream-academic-out-")
+
+    def deliver(batches):
+        for t, rows in TA.ROWS.items():
+            for b in batches:
+                add_file(spark, os.path.join(base, f"{t}.parquet"), f"batch-{b}",
+                         [r for r in rows if r[1] == b], TA.SCHEMAS[t])
+
+    deliver([1])
+    first = academic_stream.stream_step(spark, base, out, max_files=1)
+    assert [g["through"] for g in academic_stream.committed_groups(os.path.join(out, "registry"))] == [1]
+    assert first.loaded(spark, "students").count() == 1
+
+    deliver([2, 3])
+    # A step cut short after writing its group but before committing it.
+    staged = {t: academic_stream.staged_reader(spark, out)(t, spark.read.parquet(
+        os.path.join(base, f"{t}.parquet")).schema) for t in A.TABLES}
+    academic_stream.stage_streams(spark, base, out, max_files=1)
+    A.apply_batches(spark, {t: df.where("batch_no > 1") for t, df in staged.items()}, first, "through-000000003")
+    final = academic_stream.stream_step(spark, base, out, max_files=1)
+    assert [g["through"] for g in academic_stream.committed_groups(os.path.join(out, "registry"))] == [1, 3]
+    again = academic_stream.stream_step(spark, base, out, max_files=1)
+    assert again.groups == final.groups
+
+    whole = A.load_registry(spark, base)
+    for t in A.TABLES:
+        for read in ("classified", "loaded"):
+            a = sorted(map(tuple, getattr(whole, read)(spark, t).collect()), key=str)
+            b = sorted(map(tuple, getattr(final, read)(spark, t).collect()), key=str)
+            assert a == b, (t, read)
+    audit = {r.table_name: r.staged for r in academic_stream.registry_audit(spark, final).collect()}
+    assert audit == {t: len(rows) for t, rows in TA.ROWS.items()}
