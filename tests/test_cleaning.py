@@ -60,3 +60,22 @@ def test_duplicate_count_treats_nulls_as_equal(spark):
     assert (r.rows, r.distinct_rows, r.duplicate_rows) == (6, 3, 3)
     firsts = first_copies(df.withColumn("k", df.a * 10), ["a", "b"], ["k"])
     assert firsts.count() == 3
+
+
+@pytest.mark.parametrize("cap", [None, 1])
+def test_first_copies_by_file_and_line_match_brute_force(spark, monkeypatch, cap):
+    from tabulon.operators import cleaning
+    if cap:
+        monkeypatch.setattr(cleaning, "MAX_RANKED_NAMES", cap)     # more names than the cap: struct path
+    # Names whose UTF-8 byte order differs from UTF-16 order, repeated values and nulls.
+    rows = [("b.csv", 3, 1, "x"), ("a.csv", 9, 1, "x"), ("Ａ.csv", 1, 2, None), ("\U0001f600.csv", 2, 2, None),
+            ("a.csv", 10, 3, "y"), ("b.csv", 1, 3, "y"), ("b.csv", 2, 4, "z"), ("a.csv", 1, 5, None)]
+    df = spark.createDataFrame(rows, "file_name string, line_no bigint, a int, b string")
+    got = sorted(map(tuple, first_copies(df, ["a", "b"], ["file_name", "line_no"]).collect()), key=str)
+    best = {}
+    for f, n, a, b in rows:
+        order = (f.encode("utf-8"), n)
+        if (a, b) not in best or order < best[(a, b)][0]:
+            best[(a, b)] = (order, (f, n, a, b))
+    assert got == sorted((v for _, v in best.values()), key=str)
+    assert dict(df.dtypes) == dict(first_copies(df, ["a", "b"], ["file_name", "line_no"]).dtypes)
