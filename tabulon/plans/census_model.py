@@ -1,7 +1,8 @@
 """Census income model jobs: split, fitted statistics, training, scoring, metrics.
 
 :func:`train_income_model` runs the whole fit once; the registered jobs below
-each expose one of its results.  All statistics are fitted on training rows.
+share one fit per application (:func:`model_run`) and each expose one of its
+results.  All statistics are fitted on training rows.
 """
 
 from __future__ import annotations
@@ -70,6 +71,21 @@ def train_income_model(spark: SparkSession, base: str) -> ModelRun:
     return ModelRun(clean, split, sizes, model, fitted)
 
 
+_RUNS: dict[tuple[str, str], ModelRun] = {}
+
+
+def model_run(spark: SparkSession, base: str) -> ModelRun:
+    """The income model of ``base``, fitted once per application and shared by the jobs below.
+
+    Its clean rows and split are written tables, so the shared run holds no
+    long lineage; a new application fits afresh.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(base))
+    if key not in _RUNS:
+        _RUNS[key] = train_income_model(spark, base)
+    return _RUNS[key]
+
+
 # ---------------------------------------------------------------------------
 # Registered jobs.
 
@@ -116,38 +132,38 @@ def census_balanced_weights(spark: SparkSession, base: str) -> DataFrame:
 
 
 def census_feature_matrix(spark: SparkSession, base: str) -> DataFrame:
-    run = train_income_model(spark, base)
+    run = model_run(spark, base)
     return M.feature_matrix(run.model, run.split, KEYS + ["split", C.LABEL])
 
 
 def census_logistic_fit(spark: SparkSession, base: str) -> DataFrame:
-    run = train_income_model(spark, base)
+    run = model_run(spark, base)
     return M.coefficients(run.model, run.fitted.feature_names, spark).drop("position")
 
 
 def census_top_coefficients(spark: SparkSession, base: str) -> DataFrame:
-    run = train_income_model(spark, base)
+    run = model_run(spark, base)
     return M.top_coefficients(M.coefficients(run.model, run.fitted.feature_names, spark))
 
 
 def census_predict_scores(spark: SparkSession, base: str) -> DataFrame:
-    return train_income_model(spark, base).predictions()
+    return model_run(spark, base).predictions()
 
 
 def census_binary_metrics(spark: SparkSession, base: str) -> DataFrame:
-    return M.binary_metrics(train_income_model(spark, base).predictions())
+    return M.binary_metrics(model_run(spark, base).predictions())
 
 
 def census_confusion_matrix(spark: SparkSession, base: str) -> DataFrame:
-    return M.confusion_counts(train_income_model(spark, base).predictions())
+    return M.confusion_counts(model_run(spark, base).predictions())
 
 
 def census_classification_report(spark: SparkSession, base: str) -> DataFrame:
-    return M.classification_report(M.confusion_counts(train_income_model(spark, base).predictions()))
+    return M.classification_report(M.confusion_counts(model_run(spark, base).predictions()))
 
 
 def census_roc_auc(spark: SparkSession, base: str) -> DataFrame:
-    return exact_roc_auc(train_income_model(spark, base).predictions(), C.LABEL, "probability")
+    return exact_roc_auc(model_run(spark, base).predictions(), C.LABEL, "probability")
 
 
 def roundtrip(run: ModelRun, folder: str) -> DataFrame:
@@ -166,5 +182,5 @@ def roundtrip(run: ModelRun, folder: str) -> DataFrame:
 
 
 def census_model_roundtrip(spark: SparkSession, base: str) -> DataFrame:
-    run = train_income_model(spark, base)
+    run = model_run(spark, base)
     return roundtrip(run, run_folder(spark, "census_model_roundtrip"))

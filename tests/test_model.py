@@ -131,3 +131,19 @@ def test_fitted_statistics(spark):
     const = spark.createDataFrame([(4.0,), (4.0,)], "v double")
     assert M.fit_scales(const, M.FeatureSpec([("v", "v")], []), {"v": 4.0})[1] == {"v": 1.0}
     assert M.fit_slots(df.withColumn("c", F.col("c")), spec, {"c": "a"}) == {"c": ["a", "b"]}
+
+
+def test_model_jobs_share_one_fit_and_agree(spark, data_dir):
+    import os
+    from tabulon.plans import census_model as CM
+    base = os.path.join(data_dir, "sf0.001")
+    run = CM.model_run(spark, base)
+    assert CM.model_run(spark, base) is run
+    scores = CM.census_predict_scores(spark, base).collect()
+    cells = {(r.actual, r.predicted): r.rows for r in CM.census_confusion_matrix(spark, base).collect()}
+    want = {(a, p): 0 for a in (0, 1) for p in (0, 1)}
+    for r in scores:
+        want[(r.income_label, r.prediction)] += 1
+    assert cells == want and len(scores) == run.sizes["test_rows"]
+    m = CM.census_binary_metrics(spark, base).first()
+    assert m.accuracy == pytest.approx((want[(0, 0)] + want[(1, 1)]) / len(scores))
