@@ -46,10 +46,9 @@ def staged_reader(spark: SparkSession, folder: str):
     return read
 
 
-def complete_through(spark: SparkSession, staged: dict[str, DataFrame], drained: bool) -> int | None:
-    """The last batch whose rows have all arrived."""
-    highest = [df.agg(F.max("batch_no")).first()[0] for df in staged.values()]
-    seen = [h for h in highest if h is not None]
+def complete_through(highest: dict[str, int | None], drained: bool) -> int | None:
+    """The last batch whose rows have all arrived, from each table's highest staged batch."""
+    seen = [h for h in highest.values() if h is not None]
     if not seen:
         return None
     if drained:
@@ -57,8 +56,36 @@ def complete_through(spark: SparkSession, staged: dict[str, DataFrame], drained:
     return min(seen) - 1
 
 
+class LateRowsError(ValueError):
+    """Staged rows belong to a batch that was already applied."""
+
+
+def _staged_folders(staged_root: str, table: str) -> list[str]:
+    path = os.path.join(staged_root, table)
+    if not os.path.isdir(path):
+        return []
+    return sorted(n for n in os.listdir(path) if n.startswith("mb-"))
+
+
+def _unconsumed(spark: SparkSession, staged_root: str, table: str, names: list[str], schema) -> tuple:
+    """Rows of the listed micro-batch folders and each folder's (lowest, highest) batch."""
+    if not names:
+        return spark.createDataFrame([], schema), {}
+    df = spark.read.schema(schema).parquet(*[os.path.join(staged_root, table, n) for n in names])
+    folder = F.regexp_extract(F.col("_metadata.file_path"), r"/(mb-[0-9]+)/[^/]*$", 1)
+    # One row per micro-batch folder: bounded by the folders, not by their rows.
+    ranges = {r["_mb"]: (r["lo"], r["hi"]) for r in df.groupBy(folder.alias("_mb")).agg(
+        F.min("batch_no").alias("lo"), F.max("batch_no").alias("hi")).collect()}
+    return df, ranges
+
+
 def committed_groups(registry_folder: str) -> list[dict]:
-    """Groups applied so far: ``[{"group": name, "through": last batch}, ...]``."""
+    """Groups applied so far, oldest first.
+
+    Each entry names the group and its last batch (``through``), the staged
+    micro-batch folders it consumed wholly, those it left pending (holding
+    later batches) and each table's highest staged batch.
+    """
     path = os.path.join(registry_folder, "applied.json")
     if not os.path.exists(path):
         return []
@@ -74,20 +101,49 @@ def _commit(registry_folder: str, groups: list[dict]) -> None:
     os.replace(path + ".next", path)
 
 
-def apply_complete(spark: SparkSession, staged: dict[str, DataFrame], registry_folder: str,
+def apply_complete(spark: SparkSession, staged_root: str, schemas: dict, registry_folder: str,
                    drained: bool = True) -> A.Registry:
-    """Apply the batches completed since the last commit; return the current registry."""
+    """Apply the batches completed since the last commit; return the current registry.
+
+    Only micro-batch folders not yet wholly applied are read.  A newly staged
+    row whose batch was already applied raises :class:`LateRowsError` rather
+    than being dropped.
+    """
     groups = committed_groups(registry_folder)
     registry = A.Registry(registry_folder, tuple(g["group"] for g in groups))
-    done = groups[-1]["through"] if groups else None
-    last = complete_through(spark, staged, drained)
+    last_group = groups[-1] if groups else {}
+    done = last_group.get("through")
+    consumed = {t: set() for t in A.TABLES}
+    for g in groups:
+        for t, names in g["consumed"].items():
+            consumed[t].update(names)
+    pending = {t: set(last_group.get("pending", {}).get(t, [])) for t in A.TABLES}
+    highest = dict(last_group.get("highest", {t: None for t in A.TABLES}))
+    frames, ranges, listed, late = {}, {}, {}, []
+    for t in A.TABLES:
+        names = listed[t] = [n for n in _staged_folders(staged_root, t) if n not in consumed[t]]
+        frames[t], ranges[t] = _unconsumed(spark, staged_root, t, names, schemas[t])
+        if done is not None:
+            late += [f"{t}/{n}" for n in names
+                     if n not in pending[t] and n in ranges[t] and ranges[t][n][0] <= done]
+        tops = [hi for _, hi in ranges[t].values()] + ([highest[t]] if highest.get(t) is not None else [])
+        highest[t] = max(tops) if tops else None
+    if late:
+        raise LateRowsError(f"rows for batches through {done}, already applied, arrived in {sorted(late)}")
+    last = complete_through(highest, drained)
     if last is None or (done is not None and last <= done):
         return registry
     lower = F.lit(True) if done is None else F.col("batch_no") > done
-    frames = {t: df.where(lower & (F.col("batch_no") <= last)) for t, df in staged.items()}
+    group_rows = {t: df.where(lower & (F.col("batch_no") <= last)) for t, df in frames.items()}
     name = f"through-{last:09d}"
-    registry = A.apply_batches(spark, frames, registry, name)
-    _commit(registry_folder, groups + [{"group": name, "through": int(last)}])
+    registry = A.apply_batches(spark, group_rows, registry, name)
+    entry = {"group": name, "through": int(last), "highest": highest,
+             "consumed": {t: sorted(n for n in r if r[n][1] <= last) for t, r in ranges.items()},
+             "pending": {t: sorted(n for n in r if r[n][1] > last) for t, r in ranges.items()}}
+    # Folders without rows hold nothing to apply.
+    for t in A.TABLES:
+        entry["consumed"][t] = sorted(entry["consumed"][t] + [n for n in listed[t] if n not in ranges[t]])
+    _commit(registry_folder, groups + [entry])
     return registry
 
 
@@ -95,9 +151,7 @@ def stream_step(spark: SparkSession, base: str, folder: str, max_files: int | No
     """Stage the files available now and apply every batch they complete."""
     stage_streams(spark, base, folder, max_files)
     schemas = {t: spark.read.parquet(os.path.join(base, f"{t}.parquet")).schema for t in A.TABLES}
-    read = staged_reader(spark, folder)
-    staged = {t: read(t, schemas[t]) for t in A.TABLES}
-    return apply_complete(spark, staged, os.path.join(folder, "registry"))
+    return apply_complete(spark, os.path.join(folder, "staged"), schemas, os.path.join(folder, "registry"))
 
 
 def registry_audit(spark: SparkSession, registry: A.Registry) -> DataFrame:

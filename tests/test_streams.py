@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from tabulon.operators import validation as V
 from tabulon.plans import sales as S
@@ -100,3 +101,9 @@ def test_academic_stream_applies_new_batches_onto_the_kept_registry(spark):
             assert a == b, (t, read)
     audit = {r.table_name: r.staged for r in academic_stream.registry_audit(spark, final).collect()}
     assert audit == {t: len(rows) for t, rows in TA.ROWS.items()}
+
+    # A made-up department row for batch 1, delivered after batch 1 was applied.
+    add_file(spark, os.path.join(base, "departments.parquet"), "late", [(9, 1, "LT", "Late", None)],
+             TA.SCHEMAS["departments"])
+    with pytest.raises(academic_stream.LateRowsError):
+        academic_stream.stream_step(spark, base, out, max_files=1)
