@@ -166,12 +166,16 @@ def census_roc_auc(spark: SparkSession, base: str) -> DataFrame:
     return exact_roc_auc(model_run(spark, base).predictions(), C.LABEL, "probability")
 
 
-def roundtrip(run: ModelRun, folder: str) -> DataFrame:
-    """Save the fitted pipeline, load it back and count differing test predictions."""
+def roundtrip(run: ModelRun, folder: str, predictions: DataFrame | None = None) -> DataFrame:
+    """Save the fitted pipeline, load it back and count differing test predictions.
+
+    ``predictions`` are the fitted model's test predictions when already at hand.
+    """
     path = os.path.join(folder, "model")
     run.model.write().overwrite().save(path)
     reloaded = PipelineModel.load(path)
-    a = M.score(run.model, run.test, KEYS)
+    a = (predictions if predictions is not None else M.score(run.model, run.test, KEYS)).select(
+        *KEYS, "probability", "prediction")
     b = M.score(reloaded, run.test, KEYS).withColumnRenamed("probability", "_p2").withColumnRenamed(
         "prediction", "_y2")
     joined = a.join(b, KEYS, "full")

@@ -35,7 +35,7 @@ def model_results(spark: SparkSession, run: CM.ModelRun, folder: str) -> DataFra
     preds = run.predictions().persist()
     metrics = M.binary_metrics(preds).first().asDict()
     auc = exact_roc_auc(preds, C.LABEL, "probability").first()["roc_auc"]
-    reload = CM.roundtrip(run, folder).first()["reload_verified"]
+    reload = CM.roundtrip(run, folder, preds).first()["reload_verified"]
     preds.unpersist()
     row = (int(run.sizes["train_rows"]), int(run.sizes["test_rows"]), metrics["accuracy"],
            metrics["precision"], metrics["recall"], metrics["f1"], auc, bool(reload))

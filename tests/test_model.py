@@ -147,3 +147,13 @@ def test_model_jobs_share_one_fit_and_agree(spark, data_dir):
     assert cells == want and len(scores) == run.sizes["test_rows"]
     m = CM.census_binary_metrics(spark, base).first()
     assert m.accuracy == pytest.approx((want[(0, 0)] + want[(1, 1)]) / len(scores))
+
+
+def test_reload_check_agrees_with_and_without_given_predictions(spark, data_dir, scratch):
+    import os
+    from tabulon.plans import census_model as CM
+    run = CM.model_run(spark, os.path.join(data_dir, "sf0.001"))
+    own = CM.roundtrip(run, os.path.join(scratch, "own")).first()
+    given = CM.roundtrip(run, os.path.join(scratch, "given"), run.predictions()).first()
+    assert own.reload_verified and given.reload_verified
+    assert own.test_rows == given.test_rows == run.sizes["test_rows"] and own.mismatches == 0
