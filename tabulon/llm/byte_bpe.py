@@ -10,8 +10,10 @@ rank on each line.
 from __future__ import annotations
 
 import base64
+import re
 import unicodedata
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +30,12 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{l}{n}]+|\s+(?!\S)|\s+""
 NONE = np.int32(0x7FFFFFFF)
 #: Longest pre-token, in bytes, that goes into a matrix; longer ones are merged one by one.
 MATRIX_WIDTH = 256
+#: Merged pre-tokens that a worker remembers between slices of texts.
+MEMORY = 400_000
 
 
 def newer_characters() -> str:
-    """Letters and numbers that the regex module knows and the tiktoken library doesn't yet.
+    """Letters and numbers that the regex module knows and the tiktoken library doesn't yet, as ranges.
 
     The two follow different versions of Unicode. Only characters that Python's own, older
     tables lack can differ, and the library is asked about each.
@@ -42,7 +46,10 @@ def newer_characters() -> str:
     ranks = {bytes([i]): i for i in range(256)} | {f"!{c}!".encode(): 256 + i for i, c in enumerate(doubtful)}
     probe = tiktoken.Encoding("probe", pat_str=SPLIT.format(L=r"\p{L}", N=r"\p{N}", l=r"\p{L}", n=r"\p{N}"),
                               mergeable_ranks=ranks, special_tokens={})
-    return "".join(c for c in doubtful if len(probe.encode_ordinary(f"!{c}!")) == 1)
+    newer = [ord(c) for c in doubtful if len(probe.encode_ordinary(f"!{c}!")) == 1]
+    among = set(newer)
+    opens, closes = [c for c in newer if c - 1 not in among], [c for c in newer if c + 1 not in among]
+    return "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(opens, closes))
 
 
 class Splitter:
@@ -50,7 +57,7 @@ class Splitter:
 
     def __init__(self, newer: str):
         self.usual = regex.compile(SPLIT.format(L=r"\p{L}", N=r"\p{N}", l=r"\p{L}", n=r"\p{N}"))
-        self.newer = regex.compile(f"[{newer}]") if newer else None
+        self.newer = re.compile(f"[{newer}]") if newer else None
         self.strict = regex.compile(SPLIT.format(L=rf"(?:(?![{newer}])\p{{L}})", N=rf"(?:(?![{newer}])\p{{N}})",
                                                  l=r"\p{L}", n=r"\p{N}").replace(
             r"[^\s\p{L}\p{N}]", rf"(?:[{newer}]|[^\s\p{{L}}\p{{N}}])")) if newer else None
@@ -61,6 +68,14 @@ class Splitter:
         return self.usual.findall(text)
 
 
+class Numbers(dict):
+    """Numbers keys in the order in which they are first asked for."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
+
+
 class Vocabulary:
     """Ranks of a byte-level BPE and a hash table of the pairs that merge."""
 
@@ -88,6 +103,7 @@ class Vocabulary:
         self.steady = np.ones(size, dtype=bool)
         self.steady[left[merged < left]] = False
         self.steady[right[merged < right]] = False
+        self.forget()
 
     def _fill(self, keys: np.ndarray, values: np.ndarray) -> None:
         """An open-addressing table, at most an eighth full."""
@@ -191,19 +207,30 @@ class Vocabulary:
                 self.merge_matrix(tokens, np.array(part), out)
         return out
 
+    def remember(self, texts: list[str]) -> list[np.ndarray]:
+        """The numbers of each text's pre-tokens; those not met before are merged now."""
+        if len(self.numbers) > MEMORY or len(self.known) > 8 * MEMORY:
+            self.forget()
+        met = len(self.numbers)
+        numbers = []
+        for text in texts:
+            pieces = self.split(text)
+            numbers.append(np.fromiter(map(self.numbers.__getitem__, pieces), np.int64, len(pieces)))
+        new = self.encode_distinct(list(islice(self.numbers, met, None)))
+        self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, new), np.int64, len(new))])
+        self.known = np.concatenate([self.known, *new])
+        return numbers
+
+    def forget(self) -> None:
+        self.numbers, self.known, self.sizes = Numbers(), np.zeros(0, np.int32), np.zeros(0, np.int64)
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and the number of ids of each text."""
-        index: dict[str, int] = {}
-        pieces = [np.fromiter((index.setdefault(piece, len(index)) for piece in self.split(text)), np.int64)
-                  for text in texts]
-        ids = self.encode_distinct(list(index))
-        if not ids:
-            return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat, starts = np.concatenate(ids), np.cumsum(sizes) - sizes
-        order = np.concatenate(pieces)
-        per_text = np.array([int(sizes[part].sum()) for part in pieces], dtype=np.int64)
-        return flat[spread(starts[order], sizes[order])], per_text
+        numbers = self.remember(texts)
+        starts = np.cumsum(self.sizes) - self.sizes
+        per_text = np.array([int(self.sizes[part].sum()) for part in numbers], dtype=np.int64)
+        order = np.concatenate(numbers)
+        return self.known[spread(starts[order], self.sizes[order])], per_text
 
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all ids in a row, and the number of bytes of each id."""
