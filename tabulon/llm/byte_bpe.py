@@ -63,8 +63,11 @@ class Splitter:
             r"[^\s\p{L}\p{N}]", rf"(?:[{newer}]|[^\s\p{{L}}\p{{N}}])")) if newer else None
 
     def __call__(self, text: str) -> list[str]:
-        if self.newer and not text.isascii() and self.newer.search(text):
-            return self.strict.findall(text)
+        try:
+            text.encode("latin-1")  # a quick way to see that no newer character is there
+        except UnicodeEncodeError:
+            if self.newer and self.newer.search(text):
+                return self.strict.findall(text)
         return self.usual.findall(text)
 
 

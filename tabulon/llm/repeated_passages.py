@@ -38,6 +38,8 @@ def _windows_of(kind: str, length: int, full: int, before: int | None):
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if before is not None:
+                batch = batch.filter(batch.column(3).is_valid())
             keys, digests = batch.column(0), batch.column(1).to_numpy(zero_copy_only=False)
             order = pc.rank(keys, null_placement="at_start", tiebreaker="dense").to_numpy(zero_copy_only=False).astype(np.int64)
             columns = [[] for _ in range(4)]
@@ -50,7 +52,7 @@ def _windows_of(kind: str, length: int, full: int, before: int | None):
                 if length < full:
                     starts = np.unique(standing(part, length, full, starts))
                 row = np.searchsorted(part.bounds, starts, side="right") - 1
-                for column, values in zip(columns, (windows(part.hashes, length)[starts], windows(part.hashes, length, 1)[starts],
+                for column, values in zip(columns, (windows(part.hashes, length)[starts], second_hashes(part, length, full, starts),
                                                     row + part.first, starts - part.bounds[row])):
                     column.append(values)
             if not columns[0]:
@@ -65,7 +67,10 @@ def _windows_of(kind: str, length: int, full: int, before: int | None):
                 known[first[same]] = True
             else:  # only what begins later, not the same window of a row that stands there twice
                 known = same = same & ((order[row] != order[row[first]]) | (digests[row] != digests[row[first]]) | (start != start[first]))
-            hashes = np.where(same, mix(hashes + np.arange(len(line)).astype(np.uint64)), hashes)
+            hashes[same], check[same] = mix(row[same].astype(np.uint64)), 0
+            # Back in the order of the texts, where neighbouring rows are alike and compress well.
+            place = np.argsort(line)
+            hashes, check, row, start, known = (column[place] for column in (hashes, check, row, start, known))
             for i in range(0, len(line), 100_000):
                 cut = slice(i, i + 100_000)
                 yield pa.record_batch([pa.array(hashes[cut].view(np.int64)), pa.array(check[cut].view(np.int64) >> 32, pa.int32()),
@@ -75,6 +80,11 @@ def _windows_of(kind: str, length: int, full: int, before: int | None):
     return find, f"hash bigint, check int, key {kind}, digest bigint, start int, known boolean"
 
 
+def second_hashes(part: Words, length: int, full: int, starts: np.ndarray) -> np.ndarray:
+    """Independent hashes that settle equality at the full length; before it a chance match does no harm."""
+    return windows(part.hashes, length, 1)[starts] if length == full else np.zeros(len(starts), np.uint64)
+
+
 def in_slice(lists: pa.Array, part: Words) -> np.ndarray:
     """Word positions given per text, as positions among all words of the slice."""
     lists = lists.slice(part.first, len(part.bounds) - 1)
@@ -101,7 +111,8 @@ def earlier_windows(docs: DataFrame, full: int = 20, first: int = 10) -> DataFra
             repeats = F.col("known") | (F.dense_rank().over(same.orderBy("key", "digest", "start")) > 1)
         found = (rows.withColumn("repeats", repeats).where("repeats")
                  .groupBy("key", "digest").agg(F.collect_list("start").alias("starts")))
-        read, before = docs.join(found, ["key", "digest"]).select("key", "digest", "text", "starts"), length
+        # A left join, like the one that ends the job, so that both read one shuffle of the texts.
+        read, before = docs.join(found, ["key", "digest"], "left").select("key", "digest", "text", "starts"), length
     return found
 
 
