@@ -68,13 +68,13 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
 
     A null text stays null. A text loses all its lines if all were seen earlier, and is then empty.
     """
-    gone = repeated_lines(docs, key, text).withColumnRenamed("doc", "_doc")
-    lines = F.split(text, "\n", -1)
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
-    kept = F.when(F.col("gone").isNull(), F.col(text)).otherwise(F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
-    return docs.join(gone, _document(key, text) == F.col("_doc"), "left").select(
-        *(kept.alias(name) if name == text else F.col(name) for name in docs.columns),
-        F.coalesce(F.size("gone"), F.lit(0)).cast("bigint").alias("n_lines_removed"))
+    found = repeated_lines(docs, key, text).select(F.col("doc").alias("_repeating_doc"), F.col("gone").alias("_repeated_lines"))
+    lines, gone = F.split(text, "\n", -1), F.col("_repeated_lines")
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+    kept = F.when(gone.isNull(), F.col(text)).otherwise(F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
+    return docs.join(found, _document(key, text) == F.col("_repeating_doc"), "left").select(
+        *(kept.alias(name) if name == text else F.col(name) for name in docs.columns if name != "n_lines_removed"),
+        F.coalesce(F.size(gone), F.lit(0)).cast("bigint").alias("n_lines_removed"))
 
 
 def document_lines(spark: SparkSession, base: str) -> DataFrame:

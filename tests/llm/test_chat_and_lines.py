@@ -38,7 +38,7 @@ def test_later_runs_go(spark):
     rows = [(1, f"a\n{run}\nb"), (2, f"c\n\n{run}\n\nd"), (3, "r1\ne\nr2"), (4, run), (5, None), (6, ""), (7, "x\ny\nz\nx\ny\nz\nw"),
             (8, "é\n" * 4), (9, f"r0\n{run}\nb\nq"), (2, f"c\n\n{run}\n\nd")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("lines", F.lit("kept")).withColumn("gone", F.lit(1))
-    out = {row.doc_id: row.text for row in line_dedup.without_repeated_lines(docs.select("doc_id", "text")).collect()}
+    out = {row.doc_id: row.text for row in line_dedup.without_repeated_lines(docs).collect() if (row.lines, row.gone) == ("kept", 1)}
     assert out == {1: rows[0][1], 2: "c\n\n\nd", 3: rows[2][1], 4: "", 5: None, 6: "", 7: "x\ny\nz\nw", 8: "é\n", 9: "r0\nq"}
     assert line_dedup.without_repeated_lines(docs.select("doc_id", "text").limit(0)).count() == 0
 
