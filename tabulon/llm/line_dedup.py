@@ -13,6 +13,8 @@ Earlier means a smaller key, or the same document further up. Blank lines don't
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,12 +35,19 @@ def line_hashes(docs: DataFrame, key: str, text: str) -> DataFrame:
             .where(F.size("lines") >= GRAM).groupBy("doc").agg(F.first("lines").alias("lines")))
 
 
+def side_by_side(values: Column, width: int, combine) -> Column:
+    """Each `width` neighbours of an array combined into one value; all values of a shorter array."""
+    count = F.greatest(F.size(values) - width + 1, F.lit(1))
+    return reduce(lambda done, i: F.zip_with(done, F.slice(values, i + 1, count), lambda a, b: combine(a, F.coalesce(b, a))),
+                  range(1, width), F.slice(values, 1, count))
+
+
 def fingerprints(lines: DataFrame) -> DataFrame:
     """hash, doc and place (index in lines) of the smallest hash of every window."""
     last = F.size("lines")
     grams = F.transform(F.sequence(F.lit(0), last - GRAM), lambda i: F.struct(
         F.xxhash64(*(F.get(F.col("lines"), i + k)["hash"] for k in range(GRAM))).alias("hash"), i.alias("place")))
-    smallest = F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), last - GRAM - WINDOW + 2)), lambda i: F.array_min(F.slice("grams", i, WINDOW)))
+    smallest = side_by_side(F.col("grams"), WINDOW, F.least)
     return (lines.withColumn("grams", grams).select("doc", F.explode(F.array_distinct(smallest)).alias("print"))
             .select("print.hash", "doc", "print.place"))
 
@@ -55,8 +64,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     both = matches.join(lines, "doc").join(source, "source")
     equal = F.transform("lines", lambda line, i: F.coalesce(
         (i >= F.col("shift")) & (line["hash"] == F.get(F.col("earlier"), i - F.col("shift"))), F.lit(False)))
-    full = lambda i: F.forall(F.slice("equal", i + 1, GRAM), lambda same: same)
-    runs = F.filter(F.sequence(F.lit(0), F.size("lines") - GRAM), full)
+    full = side_by_side(F.col("equal"), GRAM, lambda a, b: a & b)
+    runs = F.filter(F.transform(full, lambda same, i: F.when(same, i)), lambda i: i.isNotNull())
     places = F.array_distinct(F.flatten(F.transform("runs", lambda i: F.sequence(i, i + GRAM - 1))))
     return (both.withColumn("equal", equal).withColumn("runs", runs).where(F.size("runs") > 0)
             .select("doc", F.transform(places, lambda i: F.get(F.col("lines"), i)["at"]).alias("gone"))
@@ -69,10 +78,10 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     A null text stays null. A text loses all its lines if all were seen earlier, and is then empty.
     """
     found = repeated_lines(docs, key, text).select(F.col("doc").alias("_repeating_doc"), F.col("gone").alias("_repeated_lines"))
-    lines, gone = F.split(text, "\n", -1), F.col("_repeated_lines")
+    lines, gone = F.col("_all_lines"), F.col("_repeated_lines")
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
     kept = F.when(gone.isNull(), F.col(text)).otherwise(F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
-    return docs.join(found, _document(key, text) == F.col("_repeating_doc"), "left").select(
+    return docs.join(found, _document(key, text) == F.col("_repeating_doc"), "left").withColumn("_all_lines", F.split(text, "\n", -1)).select(
         *(kept.alias(name) if name == text else F.col(name) for name in docs.columns if name != "n_lines_removed"),
         F.coalesce(F.size(gone), F.lit(0)).cast("bigint").alias("n_lines_removed"))
 
