@@ -31,11 +31,13 @@ def standing(part: Words, length: int, full: int, starts: np.ndarray) -> np.ndar
 
 
 def _windows_of(kind: str, length: int, full: int, before: int | None):
-    """Rows (hash, check, key, digest, start, known) for the windows of `length` in question.
+    """Rows (hash, key, digest, start) for the windows of `length` in question; of full ones also a second hash, `check`.
 
-    Within a batch, all but the first of equal windows are `known` to repeat; they are dealt out at
-    random, so a very frequent passage sends one row per batch to the task that compares it.
+    Within a batch, all but the first of equal windows are known to repeat; their start is given as -1 - start, and
+    they are dealt out at random, so a very frequent passage sends one row per batch to the task that compares it.
     """
+    names = ["hash", "key", "digest", "start", "check"][:5 if length == full else 4]
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if before is not None:
@@ -73,11 +75,11 @@ def _windows_of(kind: str, length: int, full: int, before: int | None):
             hashes, check, row, start, known = (column[place] for column in (hashes, check, row, start, known))
             for i in range(0, len(line), 100_000):
                 cut = slice(i, i + 100_000)
-                yield pa.record_batch([pa.array(hashes[cut].view(np.int64)), pa.array(check[cut].view(np.int64) >> 32, pa.int32()),
-                                       keys.take(pa.array(row[cut])), pa.array(digests[row[cut]]),
-                                       pa.array(start[cut].astype(np.int32)), pa.array(known[cut])],
-                                      names=["hash", "check", "key", "digest", "start", "known"])
-    return find, f"hash bigint, check int, key {kind}, digest bigint, start int, known boolean"
+                columns = [pa.array(hashes[cut].view(np.int64)), keys.take(pa.array(row[cut])), pa.array(digests[row[cut]]),
+                           pa.array(np.where(known[cut], -1 - start[cut], start[cut]).astype(np.int32)),
+                           pa.array(check[cut].view(np.int64) >> 32, pa.int32())]
+                yield pa.record_batch(columns[:len(names)], names=names)
+    return find, f"hash bigint, key {kind}, digest bigint, start int" + ", check int" * (length == full)
 
 
 def second_hashes(part: Words, length: int, full: int, starts: np.ndarray) -> np.ndarray:
@@ -104,13 +106,13 @@ def earlier_windows(docs: DataFrame, full: int = 20, first: int = 10) -> DataFra
     read, before = docs, None
     for length in lengths:
         rows = read.mapInArrow(*_windows_of(kind, length, full, before))
-        same = Window.partitionBy("hash", "check")
         if length < full:
-            repeats = F.col("known") | (F.count("*").over(same) > 1)
+            repeats = F.count("*").over(Window.partitionBy("hash")) > 1
         else:
-            repeats = F.col("known") | (F.dense_rank().over(same.orderBy("key", "digest", "start")) > 1)
-        found = (rows.withColumn("repeats", repeats).where("repeats")
-                 .groupBy("key", "digest").agg(F.collect_list("start").alias("starts")))
+            repeats = F.dense_rank().over(Window.partitionBy("hash", "check").orderBy("key", "digest", "start")) > 1
+        start = F.when(F.col("start") < 0, -1 - F.col("start")).otherwise(F.col("start"))
+        found = (rows.withColumn("repeats", (F.col("start") < 0) | repeats).where("repeats")
+                 .groupBy("key", "digest").agg(F.collect_list(start).alias("starts")))
         # A left join, like the one that ends the job, so that both read one shuffle of the texts.
         read, before = docs.join(found, ["key", "digest"], "left").select("key", "digest", "text", "starts"), length
     return found
