@@ -34,7 +34,7 @@ def missing_summary(df: DataFrame, columns: Named) -> DataFrame:
                      sum((F.col(f"_n{i}") for i in range(len(columns))), F.lit(0)).alias("null_count"),
                      (F.col("_rows") * len(columns)).alias("_denominator"))
     rows = agg.where(F.col("_rows") > 0).select(F.inline(F.concat(per_column, F.array(total))))
-    return (rows.where(F.col("null_count") > 0)
+    return (rows.where((F.col("null_count") > 0) | (F.col("column_name") == "*"))
             .select("column_name", F.col("null_count").cast("bigint"),
                     pct(F.col("null_count"), F.col("_denominator")).alias("null_pct"),
                     "_pos")

@@ -118,40 +118,17 @@ def exact_roc_auc(scores: DataFrame, label: str, score: str) -> DataFrame:
 
 def dense_ids(df: DataFrame, key: str, id_column: str = "id", start: int = 1,
               rows_per_bucket: int = 500_000) -> DataFrame:
-    """Number rows 1, 2, ... in order of a unique numeric ``key``, without one big task.
+    """Number rows 1, 2, ... in order of a unique whole-number ``key``, without one big task.
 
-    Quantile boundaries cut the key range into buckets of roughly equal size;
-    bucket counts give each bucket's offset; a window numbers rows inside a
-    bucket.  The key must be unique, so no bucket can grow beyond its share.
+    Every ``rows_per_bucket`` successive key values form a bucket, which no more rows can share.
+    Running totals over the bucket counts give each bucket's offset, and a window numbers the
+    rows inside it.
     """
-    n = df.count()
-    spark = df.sparkSession
-    if n == 0:
-        return df.withColumn(id_column, F.lit(None).cast("bigint"))
-    k = max(1, min(4096, n // rows_per_bucket))
-    if k > 1:
-        probs = [i / k for i in range(1, k)]
-        cuts = df.agg(F.percentile_approx(F.col(key), probs, 10 * k).alias("q")).first()["q"]
-        cuts = sorted(set(cuts))
-    else:
-        cuts = []
+    keyed = df.withColumn("_bucket", F.floor(F.col(key) / F.lit(rows_per_bucket)))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy("_bucket").orderBy(key)
-    if not cuts:
-        # At most rows_per_bucket rows: one bounded window numbers them all.
-        return (df.withColumn("_bucket", F.lit(0))
-                .withColumn(id_column, F.lit(start - 1).cast("bigint") + F.row_number().over(within))
-                .drop("_bucket"))
-    bucket = F.lit(len(cuts))
-    for i in reversed(range(len(cuts))):
-        bucket = F.when(F.col(key) < F.lit(cuts[i]), F.lit(i)).otherwise(bucket)
-    keyed = df.withColumn("_bucket", bucket)
-    counts = {r["_bucket"]: r["n"] for r in keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets, running = [], start - 1
-    for b in range(len(cuts) + 1):
-        offsets.append((b, running))
-        running += counts.get(b, 0)
-    # At most 4096 rows: a bounded broadcast.
-    offset_df = spark.createDataFrame(offsets, "_bucket int, _offset bigint")
-    return (keyed.join(F.broadcast(offset_df), "_bucket")
-            .withColumn(id_column, F.col("_offset") + F.row_number().over(within))
+    return (keyed.join(offsets, "_bucket")
+            .withColumn(id_column, F.lit(start - 1).cast("bigint") + F.col("_offset") + F.row_number().over(within))
             .drop("_bucket", "_offset"))

@@ -36,21 +36,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, created locally only if unset."""
-    configured = spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
+    """The shared folder that the session names; a private one where none is named on one machine."""
     configured = spark.conf.get(_CHECKPOINT_KEY, None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="tabulon-checkpoint-")
         spark.conf.set(_CHECKPOINT_KEY, configured)
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext.getCheckpointDir() or configured
+    return configured
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     root = checkpoint_root(spark)
     if root.startswith("file:"):
-        root = root[len("file:"):]
+        root = os.path.normpath("/" + root[len("file:"):].lstrip("/"))
     return os.path.join(root, "runs", job, uuid.uuid4().hex)

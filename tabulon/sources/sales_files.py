@@ -51,15 +51,18 @@ def _key(el: Column, key: str) -> Column:
 def scan_records(files: DataFrame) -> ScanResult:
     """Parse each latest delivery and explode its array into one row per element.
 
+    The content is read as the only element of an outer array, so text after the array makes
+    a file invalid, and each record is a variant of its own, so a file may be of any size.
     Duplicate keys in an object keep the last value, as JSON readers commonly do.
     """
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = latest_deliveries(files).select(
-        "file_name", "received_at", F.try_parse_json("content").alias("_v"))
-    parsed = parsed.withColumn("_items", F.try_variant_get("_v", "$", "array<variant>"))
+    outer = F.from_json(F.concat(F.lit("["), F.col("content"), F.lit("]")), "array<array<variant>>")
+    parsed = latest_deliveries(files).withColumn("_outer", outer).select(
+        "file_name", "received_at", "content", F.when(F.size("_outer") == 1, F.get("_outer", F.lit(0))).alias("_items"))
+    other = F.schema_of_variant(F.try_parse_json("content"))
     bad = parsed.where(F.col("_items").isNull()).select(
         "file_name", "received_at",
-        F.when(F.col("_v").isNull(), "not valid JSON").otherwise("top level is not an array")
+        F.when(other.isNull() | other.startswith("ARRAY"), "not valid JSON").otherwise("top level is not an array")
         .alias("reason"))
     elements = parsed.where(F.col("_items").isNotNull()).select(
         "file_name", F.posexplode("_items").alias("_pos", "_el"))

@@ -34,6 +34,12 @@ def test_stratified_split_exact_and_deterministic(spark):
     assert a == b
 
 
+def test_dense_ids_over_thousands_of_buckets(spark):
+    df = spark.range(0, 60_000, 3).selectExpr("id - 30000 as load_seq")
+    out = dense_ids(df, "load_seq", rows_per_bucket=10).orderBy("load_seq").collect()
+    assert [row.id for row in out] == list(range(1, 20_001))
+
+
 def test_dense_ids_are_gap_free_in_key_order(spark):
     df = spark.createDataFrame([(k * 7 + 3,) for k in range(5000)], "load_seq bigint")
     out = dense_ids(df, "load_seq", rows_per_bucket=300).orderBy("load_seq").collect()

@@ -128,3 +128,25 @@ def test_report_on_bundled_tables(spark, data_dir, scale):
     counts = {r.region: r.rows for r in S.sales_region_counts(spark, base).collect()}
     assert {r.region: r.rows for r in report} == counts
     assert sorted(r.count_rank for r in report) == list(range(1, len(report) + 1))
+
+
+@pytest.mark.parametrize("content, count", [
+    ('[{"amount": 1}] trailing', None), ("[1][2]", None), ("[1],[2]", None), ('{"amount": 1}', None), ('[{"amount": 1}', None),
+    ("", None), ("[]", 0), (' [{"amount": 1}, 2]\n', 2), ('[{"amount": 1, "amount": 2}]', 1)])
+def test_only_one_whole_array_is_a_file(spark, content, count):
+    files = spark.createDataFrame([("f", content)], "file_name string, content string").selectExpr("*", "timestamp'2024-01-01' as received_at")
+    found = sf.scan_records(files)
+    assert found.bad_files.count() == (count is None) and found.records.count() == (count or 0)
+
+
+def test_csv_keeps_values_and_sums_take_any_amount(spark, scratch):
+    """Regions with spaces and a line break (made up for the test)."""
+    rows = [(" r ", "c", 1e30, "2024-01"), ("a\nb", None, 1e-12, "2024-01"), ("a\nb", "c", 1000.0, "2024-01")]
+    regions = [json.dumps(dict(zip(("region", "category", "amount", "month"), row))) for row in rows if row[1]]
+    files = spark.createDataFrame([("f", f"[{','.join(regions)}]")], "file_name string, content string").selectExpr("*", "timestamp'2024-01-01' as received_at")
+    quarantined = V.quarantine(sf.scan_records(files).records)
+    out = S.write_quarantine(quarantined, scratch)
+    read = spark.read.schema(S.ACCEPTED_SCHEMA).options(
+        header=True, multiLine=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(out["accepted_csv"])
+    assert {row.region for row in read.collect()} == {" r ", "a\nb"}
+    assert {row.region: row.total for row in S.region_high_total(read).collect()} == {" r ": 1e30, "a\nb": 1000.0}
