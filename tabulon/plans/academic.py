@@ -506,3 +506,15 @@ def student_credit_summary(spark: SparkSession, base: str) -> DataFrame:
         "student_no", F.coalesce("completed", F.lit(0)).cast("bigint").alias("completed"),
         F.coalesce("earned_credits", F.lit(0)).cast("bigint").alias("earned_credits"),
         F.try_divide(F.col("_weighted").cast("double"), F.col("_credits").cast("double")).alias("weighted_score"))
+
+
+def academic_loaded_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Surrogate id of every loaded row, and the ids of the parent rows that it refers to."""
+    references = ["department_id", "student_id", "professor_id", "course_id", "classroom_id", "offering_id"]
+    registry = registry_for(spark, base)
+    frames = []
+    for table in TABLES:
+        rows = registry.loaded(spark, table)
+        frames.append(rows.select(F.lit(table).alias("table_name"), "load_seq", F.col("id").cast("bigint").alias("id"), *[
+            (F.col(name) if name in rows.columns else F.lit(None)).cast("bigint").alias(name) for name in references]))
+    return _union_all(frames)

@@ -240,3 +240,26 @@ def positive_pct_of(clean_rows: DataFrame) -> DataFrame:
     return aggregates.class_distribution(clean_rows, "income").where(
         F.col("income") == POSITIVE_CLASS).select("pct")
 
+
+
+def census_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of the census and hold-out files that the ingest rejects, each with the first rule it breaks."""
+    lines = None
+    for table in ("census_lines", "census_holdout_lines"):
+        own = spark.read.parquet(f"{base}/{table}.parquet").select(F.lit(table).alias("table_name"), "file_name", "line_no", "line")
+        lines = own if lines is None else lines.unionByName(own)
+    return rejected_lines(lines)
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """Rejected ``lines`` with reason and, for a number that isn't whole, the column; blank lines are skipped."""
+    def not_whole(column: str):
+        value = F.get("fields", F.lit(cf.CENSUS_COLUMNS.index(column)))
+        whole = value.rlike(r"\A[+-]?[0-9]+\z") & value.try_cast("bigint").isNotNull()
+        return F.when((value != "?") & ~whole, F.lit(column))
+    split = lines.where(~cf.is_blank(F.col("line"))).withColumn("fields", F.transform(F.split("line", ",", -1), cf.strip_ws))
+    counted = F.size("fields") == len(cf.CENSUS_COLUMNS)
+    column = F.when(counted, F.coalesce(*(not_whole(name) for name in cf.CENSUS_COLUMNS if name in cf.NUMERIC_COLUMNS)))
+    reason = F.when(~counted, "field count").when(F.col("column_name").isNotNull(), "not a whole number")
+    return split.withColumn("column_name", column).withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+        "table_name", "file_name", "line_no", "reason", "column_name", "line")

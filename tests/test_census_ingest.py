@@ -103,3 +103,15 @@ def test_ingest_on_bundled_tables(spark, data_dir, scale):
     _, bad = cf.parse_lines(lines)
     blank = lines.where(cf.is_blank(F.col("line"))).count()
     assert rows.count() + bad.count() + blank == lines.count()
+
+
+def test_rejected_lines_name_the_first_broken_rule(spark):
+    """Lines made up for the test."""
+    from tabulon.plans.census import rejected_lines
+    good = ["40", "W", "1", "E", "9", "M", "O", "R", "X", "S", "0", "0", "40", "C", "?"]
+    line = lambda **put: ", ".join(put.get(f"f{i}", field) for i, field in enumerate(good))
+    lines = [line(), line(f0="?"), " \t", line(f0=""), line(f2="1,000"), line(f2="1.5", f12="x"), line(f4="99999999999999999999"), "a,b", line(f10="+5\r")]
+    table = spark.createDataFrame([("t", "f", i, text) for i, text in enumerate(lines)], "table_name string, file_name string, line_no long, line string")
+    found = {row.line_no: (row.reason, row.column_name) for row in rejected_lines(table).collect()}
+    number = "not a whole number"
+    assert found == {3: (number, "age"), 4: ("field count", None), 5: (number, "fnlwgt"), 6: (number, "education_num"), 7: ("field count", None)}
