@@ -60,10 +60,7 @@ def run_record(spark: SparkSession, base: str, results: DataFrame) -> DataFrame:
 
 def append_run(record: DataFrame) -> str:
     """Append a run record to the table of runs under the shared checkpoint folder."""
-    root = checkpoint_root(record.sparkSession)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    path = os.path.join(root, "tables", "census_model_runs")
+    path = os.path.join(checkpoint_root(record.sparkSession), "tables", "census_model_runs")
     record.write.mode("append").parquet(path)
     return path
 
