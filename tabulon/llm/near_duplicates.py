@@ -9,9 +9,12 @@ Equal empty segments prove nothing. Each band has spare segments for them, as ma
 with more empty segments than that also use half as many, larger segments, of which one must be equal up
 to one shingle; their hashes are those of each segment and of each segment without one of its shingles.
 
-Equal sets are one class from the start. Of the classes that share a hash, one is the centre, and the
-others are compared with it alone. The differences to the centre then settle the remaining pairs: two
-classes differ where their differences do. These are compared in blocks, so no task holds a whole group.
+Equal sets are one class from the start. Of the classes that share a hash, one is the centre. Each class is
+first compared with the centre that it shares most hashes with, which joins most groups. What is left are near
+classes of different groups around one centre. A sketch of about one bit a shingle rules out most of them: each
+shingle flips one bit, so two sketches differ in no more bits than the sets do in shingles. Only classes that the
+sketches leave in doubt are compared exactly. Their differences to the centre settle all pairs, since two classes
+differ where their differences do. Comparisons run in blocks, so no task holds a whole group.
 """
 
 from __future__ import annotations
@@ -145,12 +148,28 @@ def signatures(sets: Sets, percent: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(out), np.concatenate(owners)
 
 
+def sketches(sets: Sets) -> pa.ListArray:
+    """Parity bits of each set, as 64-bit words: at least one bit a shingle, and a power of two of them."""
+    sizes = np.diff(sets.bounds)
+    widths = 1 << np.ceil(np.log2(np.maximum(sizes, 64) / 64)).astype(np.int64)
+    ends = np.concatenate([[0], np.cumsum(widths)])
+    bit = mix(sets.shingles + np.uint64(2)) & np.repeat(widths * 64 - 1, sizes).astype(np.uint64)
+    out = np.zeros(ends[-1], dtype=np.uint64)
+    np.bitwise_xor.at(out, np.repeat(ends[:-1], sizes) + (bit >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63)))
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(out.view(np.int64)))
+
+
+def fold(rows: np.ndarray, width: int) -> np.ndarray:
+    """Sketches of the same sets with fewer words."""
+    return np.bitwise_xor.reduce(rows.reshape(len(rows), -1, width), axis=1)
+
+
 def _describe(size: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for sets in shingle_sets(batch.column(1), size):
                 yield pa.record_batch([batch.column(0).slice(sets.first, len(sets.ids)), pa.array(np.diff(sets.bounds), pa.int64()),
-                                       pa.array(sets.ids.view(np.int64))], names=["key", "n", "id"])
+                                       pa.array(sets.ids.view(np.int64)), sketches(sets)], names=["key", "n", "id", "sketch"])
     return describe
 
 
@@ -163,7 +182,8 @@ def _sign(size: int, percent: int):
                 hashes, owner = signatures(sets, percent)
                 keep = fresh[owner]
                 order = np.argsort(owner[keep], kind="stable")  # neighbouring rows are alike and compress well
-                yield pa.record_batch([pa.array(hashes[keep][order].view(np.int64)), pa.array(sets.ids[owner[keep][order]].view(np.int64))],
+                # 48 bits: a chance match costs one comparison, and the rows take a fifth less room.
+                yield pa.record_batch([pa.array((hashes[keep][order] >> np.uint64(16)).view(np.int64)), pa.array(sets.ids[owner[keep][order]].view(np.int64))],
                                       names=["hash", "id"])
     return sign
 
@@ -180,6 +200,41 @@ def _elements(size: int):
     return elements
 
 
+def _hopeful(percent: int):
+    """Pairs of a class and its centre whose sketches don't rule out that they are near."""
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total = batch["n"].to_numpy() + batch["centre_n"].to_numpy()
+            apart = np.zeros(len(total), dtype=np.int64)
+            for row, sides in enumerate(zip(batch["sketch"], batch["centre_sketch"])):
+                one, other = (side.values.to_numpy().view(np.uint64)[None] for side in sides)
+                width = min(one.shape[1], other.shape[1])
+                apart[row] = np.bitwise_count(fold(one, width) ^ fold(other, width)).sum()
+            yield batch.select(["id", "centre"]).filter(pa.array((100 + percent) * apart <= (100 - percent) * total))
+    return check
+
+
+def _doubtful(percent: int):
+    """Of a pair of blocks, the asking classes and those of other groups that their sketches may be near."""
+    def find(table: pa.Table) -> pa.Table:
+        n, group, asks = (table[name].to_numpy() for name in ("n", "group", "asks"))
+        lists = table["sketch"].combine_chunks()
+        widths = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        data, starts = lists.flatten().to_numpy().view(np.uint64), np.cumsum(widths) - widths
+        found = np.zeros(len(n), dtype=bool)
+        for wide in np.unique(widths[asks]).tolist():
+            for other in np.unique(widths[~asks]).tolist():
+                left, right = np.flatnonzero(asks & (widths == wide)), np.flatnonzero(~asks & (widths == other))
+                ones, others = (fold(data[starts[rows][:, None] + np.arange(width)], min(wide, other)) for rows, width in ((left, wide), (right, other)))
+                for row, one in zip(left.tolist(), ones):
+                    apart = np.bitwise_count(others ^ one).sum(axis=1, dtype=np.int64)
+                    near = (group[right] != group[row]) & ((100 + percent) * apart <= (100 - percent) * (n[right] + n[row]))
+                    found[right[near]] = True
+                    found[row] |= near.any()
+        return table.select(["centre", "id"]).filter(pa.array(found))
+    return find
+
+
 def _link_block(percent: int):
     """Links between the asking and the other classes of a pair of blocks, as one edge per class that has any."""
     def link(table: pa.Table) -> pa.Table:
@@ -261,32 +316,56 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    sets = kept(read.mapInArrow(_describe(shingle), f"key {kind}, n bigint, id bigint"), "sets")
-    classes = sets.where("n > 0").groupBy("id").agg(F.min("key").alias("first"), F.max("n").alias("n"))
+    sets = kept(read.mapInArrow(_describe(shingle), f"key {kind}, n bigint, id bigint, sketch array<bigint>"), "sets")
+    classes = sets.where("n > 0").groupBy("id").agg(F.min("key").alias("first"), F.max("n").alias("n"), F.any_value("sketch").alias("sketch"))
 
     hashes = read.select("text").mapInArrow(_sign(shingle, percent), "hash bigint, id bigint")
     pairs = kept(hashes.withColumn("centre", F.first("id").over(Window.partitionBy("hash").orderBy("id")))
-                 .where("id != centre").select("id", "centre").distinct(), "pairs")
-
-    candidates = pairs.select(F.explode(F.array("id", "centre")).alias("id")).distinct().join(classes, "id").select("id", F.col("first").alias("key"))
-    shingles = kept(read.join(candidates, "key").select("text", "id").mapInArrow(_elements(shingle), "id bigint, shingles array<bigint>"), "shingles")
-    centre = shingles.select(F.col("id").alias("centre"), F.col("shingles").alias("others"))
-    stars = kept(pairs.join(shingles, "id").join(centre, "centre").select(
+                 .where("id != centre").groupBy("id", "centre").agg(F.count("*").alias("shared")), "pairs")
+
+    def with_shingles(some: DataFrame, name: str) -> DataFrame:
+        """Pairs of a class and its centre, with the shingles of both."""
+        wanted = some.select(F.explode(F.array("id", "centre")).alias("id")).distinct().join(classes, "id").select("id", F.col("first").alias("key"))
+        shingles = kept(read.join(wanted, "key").select("text", "id").mapInArrow(_elements(shingle), "id bigint, shingles array<bigint>"), name)
+        return some.join(shingles, "id").join(shingles.select(F.col("id").alias("centre"), F.col("shingles").alias("others")), "centre")
+
+    def dealt(members: DataFrame, asking: str, columns: list[str]) -> DataFrame:
+        """Blocks of the asking members of each centre, each beside every block of all its members."""
+        own, other = F.pmod(F.xxhash64("id"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        side = lambda rows, asks: rows.withColumn("own", own).withColumn("other", other).select(
+            "centre", F.col("own" if asks else "other").alias("row"), F.col("other" if asks else "own").alias("column"), *columns, F.lit(asks).alias("asks"))
+        return side(members.where(asking), True).unionByName(side(members, False)).groupBy("centre", "row", "column")
+
+    # Each class and its closest centre.
+    edge = lambda rows: rows.select(F.col("id").alias("a"), F.col("centre").alias("b"))
+    closest = pairs.groupBy("id").agg(F.max_by("centre", F.struct("shared", "centre")).alias("centre"))
+    sketch = classes.select("id", "n", "sketch")
+    hopeful = kept(closest.join(sketch, "id").join(sketch.toDF("centre", "centre_n", "centre_sketch"), "centre")
+                   .mapInArrow(_hopeful(percent), "id bigint, centre bigint"), "hopeful")
+    common = F.size(F.array_intersect("shingles", "others"))
+    joined = kept(edge(with_shingles(hopeful, "closest_shingles").where(
+        100 * common >= percent * (F.size("shingles") + F.size("others") - common))), "joined")
+    groups = components(joined, f"{folder}/joined_groups")
+
+    # Classes of different groups around one centre that may be near each other.
+    around = (pairs.select("id", "centre").unionByName(pairs.select(F.col("centre").alias("id"), "centre").distinct())
+              .join(groups, "id", "left").select("id", "centre", F.coalesce("root", "id").alias("group")))
+    mixed = (around.groupBy("centre").agg(F.count("*").alias("members"), F.min("group").alias("least"), F.max("group").alias("most"),
+                                          F.max(F.when(F.col("id") == F.col("centre"), F.col("group"))).alias("main"))
+             .where("least != most").select("centre", "main", F.ceil(F.col("members") / BLOCK).alias("blocks")))
+    doubtful = kept(dealt(around.join(mixed, "centre").join(sketch, "id"), "group != main", ["id", "n", "group", "sketch"])
+                    .applyInArrow(_doubtful(percent), "centre bigint, id bigint").where("id != centre").distinct(), "doubtful")
+    stars = kept(with_shingles(doubtful, "doubtful_shingles").select(
         "centre", "id", F.size("shingles").alias("n"), F.size("others").alias("centre_n"),
         F.concat(F.array_except("shingles", "others"), F.array_except("others", "shingles")).alias("differ"))
         .withColumn("size", F.size("differ"))
         .withColumn("linked", 100 * (F.col("n") + F.col("centre_n") - F.col("size")) >= percent * (F.col("n") + F.col("centre_n") + F.col("size"))), "stars")
 
     # Classes linked to the centre are one group already; the others are compared with all classes of the star.
-    open_ = (stars.groupBy("centre").agg(F.count("*").alias("members"), F.count_if(~F.col("linked")).alias("unlinked"))
-             .where("unlinked > 0 and members > 1").select("centre", F.ceil(F.col("members") / BLOCK).alias("blocks")))
-    members = stars.join(open_, "centre").withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
-    dealt = lambda rows, asks: rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "centre", F.col("own" if asks else "other").alias("row"), F.col("other" if asks else "own").alias("column"),
-        "id", "n", "size", "differ", F.lit(asks).alias("asks"))
-    blocks = dealt(members.where("not linked"), True).unionByName(dealt(members, False))
-    found = blocks.groupBy("centre", "row", "column").applyInArrow(_link_block(percent), "a bigint, b bigint")
-    roots = components(stars.where("linked").select(F.col("id").alias("a"), F.col("centre").alias("b")).unionByName(found), folder)
+    unlinked = (stars.groupBy("centre").agg(F.count("*").alias("members"), F.count_if(~F.col("linked")).alias("unlinked"))
+                .where("unlinked > 0 and members > 1").select("centre", F.ceil(F.col("members") / BLOCK).alias("blocks")))
+    found = dealt(stars.join(unlinked, "centre"), "not linked", ["id", "n", "size", "differ"]).applyInArrow(_link_block(percent), "a bigint, b bigint")
+    roots = components(joined.unionByName(edge(stars.where("linked"))).unionByName(found), folder)
 
     grouped = classes.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     smallest = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
