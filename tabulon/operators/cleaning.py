@@ -25,60 +25,18 @@ def null_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
 
 
-# The packed first-copy order key: a name's rank in the high bits, the position
-# in the low POSITION_BITS bits.  Ranked names are broadcast, so their number is capped.
-POSITION_BITS = 40
-MAX_RANKED_NAMES = 1 << 16
-
-
 def first_copies(df: DataFrame, data_columns: list[str], order_columns: list[str]) -> DataFrame:
     """Keep the first row of every group of rows equal in ``data_columns``.
 
     Nulls compare equal (they group together).  "First" is the smallest
     ``order_columns`` tuple.  The aggregate is partial on the map side, so a
     value repeated on a third of the table shuffles one row per partition.
-
-    When the order is (name, position) over a bounded set of names, as with
-    (file, line), the pair is packed into one ``long`` so the minimum is a hash
-    aggregate; otherwise the minimum of the ordering struct is taken, which
-    Spark plans as a sort-based aggregate.
     """
-    packed = _first_copies_packed(df, data_columns, order_columns)
-    if packed is not None:
-        return packed
     first = F.min(F.struct(*[F.col(c) for c in order_columns])).alias("_first")
     grouped = df.groupBy(*data_columns).agg(first)
     return grouped.select(*[F.col(f"_first.{c}").alias(c) for c in order_columns], *data_columns)
 
 
-def _first_copies_packed(df: DataFrame, data_columns: list[str], order_columns: list[str]) -> DataFrame | None:
-    if len(order_columns) != 2:
-        return None
-    name, pos = order_columns
-    if name in data_columns or pos in data_columns:
-        return None
-    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    if types.get(name) != "string" or types.get(pos) not in ("int", "bigint", "smallint", "tinyint"):
-        return None
-    found = [r[0] for r in df.select(name).distinct().limit(MAX_RANKED_NAMES + 1).collect()]
-    if len(found) > MAX_RANKED_NAMES or any(v is None for v in found):
-        return None
-    # Spark orders strings by their UTF-8 bytes.
-    ranked = sorted(found, key=lambda v: v.encode("utf-8"))
-    spark = df.sparkSession
-    names = spark.createDataFrame(list(enumerate(ranked)), f"_rank bigint, {name} string")
-    mask = (1 << POSITION_BITS) - 1
-    position = F.col(pos).cast("bigint")
-    key = F.when(position.between(0, mask), F.shiftleft(F.col("_rank"), POSITION_BITS) + position).otherwise(
-        F.raise_error(F.lit(f"{pos} is outside the packed order key's range")))
-    # At most MAX_RANKED_NAMES rows: a bounded broadcast.
-    keyed = df.join(F.broadcast(names), name).withColumn("_order", key)
-    grouped = keyed.groupBy(*data_columns).agg(F.min("_order").alias("_order"))
-    decoded = grouped.select("*", F.shiftright("_order", POSITION_BITS).alias("_rank"),
-                             F.col("_order").bitwiseAND(F.lit(mask)).cast(types[pos]).alias(pos))
-    return decoded.join(F.broadcast(names), "_rank").select(name, pos, *data_columns)
-
-
 def duplicate_count(df: DataFrame, data_columns: list[str]) -> DataFrame:
     """One row: rows, distinct rows over ``data_columns`` (nulls equal) and the surplus."""
     per_group = df.groupBy(*data_columns).agg(F.count(F.lit(1)).alias("_n"))

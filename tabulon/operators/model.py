@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.operators.ranking import class_quotas, seeded_hash, take_smallest_per_group
+from tabulon.operators.ranking import class_quotas, exact_quantiles, seeded_hash, take_smallest_per_group
 
 
 @dataclass
@@ -66,9 +66,8 @@ def stratified_split(df: DataFrame, label: str, key_columns: list[str], test_sha
 
 def fit_medians(train: DataFrame, spec: FeatureSpec) -> dict[str, float]:
     """Exact median (mean of the middle pair when even) of each numeric feature."""
-    row = train.agg(*[F.percentile(F.col(c).cast("double"), 0.5).alias(f"m{i}")
-                      for i, (_, c) in enumerate(spec.numeric)]).first()
-    return {name: row[f"m{i}"] for i, (name, _) in enumerate(spec.numeric)}
+    found = {r["column_name"]: r["q0"] for r in exact_quantiles(train, spec.numeric, [0.5]).collect()}
+    return {name: found.get(name) for name, _ in spec.numeric}
 
 
 def fit_scales(train: DataFrame, spec: FeatureSpec, medians: dict[str, float]) -> tuple[dict, dict]:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulon.functions.text import pct
+from tabulon.operators.ranking import exact_quantiles
 
 Named = list[tuple[str, str]]
 
@@ -64,25 +65,25 @@ def head_rows(df: DataFrame, order: list[str], n: int = 5) -> DataFrame:
 def describe_numeric(df: DataFrame, columns: Named) -> DataFrame:
     """Count, mean, sample deviation, min, exact interpolated quartiles and max.
 
-    One aggregate pass for all columns; ``percentile`` is exact, linear between
-    order statistics at (n - 1) p.
+    One aggregate pass for all columns, and one for the quartiles (see
+    :func:`tabulon.operators.ranking.exact_quantiles`).
     """
     aggs = []
     for i, (_, col) in enumerate(columns):
         c = F.col(col).cast("double")
         aggs += [F.count(c).alias(f"count{i}"), F.avg(c).alias(f"mean{i}"),
                  F.stddev_samp(c).alias(f"std{i}"), F.min(c).alias(f"min{i}"),
-                 F.percentile(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
                  F.max(c).alias(f"max{i}")]
     wide = df.agg(*aggs)
     rows = F.array(*[F.struct(
         F.lit(name).alias("column_name"), F.col(f"count{i}").cast("bigint").alias("count"),
         F.col(f"mean{i}").alias("mean"),
         F.when(F.col(f"count{i}") >= 2, F.col(f"std{i}")).alias("std"),
-        F.col(f"min{i}").alias("min"), F.get(F.col(f"q{i}"), 0).alias("q25"),
-        F.get(F.col(f"q{i}"), 1).alias("q50"), F.get(F.col(f"q{i}"), 2).alias("q75"),
-        F.col(f"max{i}").alias("max")) for i, (name, _) in enumerate(columns)])
-    return wide.select(F.inline(rows))
+        F.col(f"min{i}").alias("min"), F.col(f"max{i}").alias("max")) for i, (name, _) in enumerate(columns)])
+    quartiles = exact_quantiles(df, columns, [0.25, 0.5, 0.75])
+    return wide.select(F.inline(rows)).join(quartiles, "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min", F.col("q0").alias("q25"), F.col("q1").alias("q50"),
+        F.col("q2").alias("q75"), "max")
 
 
 def describe_categorical(df: DataFrame, columns: Named, order: list[str]) -> DataFrame:

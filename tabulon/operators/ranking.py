@@ -14,6 +14,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabulon.session import run_folder
+
 HASH_BUCKET_BITS = 20
 
 
@@ -116,19 +118,61 @@ def exact_roc_auc(scores: DataFrame, label: str, score: str) -> DataFrame:
 
 
 
+def exact_quantiles(df: DataFrame, columns: list[tuple[str, str]], probabilities: list[float],
+                    by: str | None = None) -> DataFrame:
+    """One row per column (and value of ``by``): column_name, q0, q1, ... for the probabilities.
+
+    Quantiles are exact, linear between order statistics at (n - 1) p; nulls don't count, and a
+    column without values has no row.  Rows are counted per value, and the values are dealt into
+    ranges of similar size.  Running totals over the ranges, then within each, give the positions
+    that every value covers, so no task holds more than one range.
+    """
+    spark = df.sparkSession
+    keys = ["column_name"] + ([by] if by else [])
+    values = F.array(*[F.struct(F.lit(name).alias("column_name"), F.col(c).cast("double").alias("value"))
+                       for name, c in columns])
+    counted = (df.select(*keys[1:], F.inline(values)).where(F.col("value").isNotNull())
+               .groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n")))
+    # Written once: ranges depend on a sample, so they must not be drawn again.
+    folder = run_folder(spark, "exact_quantiles")
+    counted.repartitionByRange(*keys, "value").withColumn("part", F.spark_partition_id()).write.parquet(folder)
+    counted = spark.read.parquet(folder)
+    column = Window.partitionBy(*keys)
+    parts = counted.groupBy(*keys, "part").agg(F.sum("n").alias("part_rows")).select(
+        *keys, "part", F.sum("part_rows").over(column).alias("total"),
+        (F.sum("part_rows").over(column.orderBy("part")) - F.col("part_rows")).alias("before"))
+    through = F.sum("n").over(Window.partitionBy(*keys, "part").orderBy("value"))
+    placed = (counted.withColumn("through", through).join(parts, [*keys, "part"])
+              .withColumn("end", F.col("before") + F.col("through")).withColumn("start", F.col("end") - F.col("n")))
+
+    def at(position):
+        return F.max(F.when((F.col("start") <= position) & (position < F.col("end")), F.col("value")))
+
+    places = [(F.col("total") - 1) * F.lit(float(p)) for p in probabilities]
+    found = placed.groupBy(*keys).agg(*[c for i, place in enumerate(places) for c in (
+        at(F.floor(place)).alias(f"low{i}"), at(F.ceil(place)).alias(f"high{i}"),
+        F.max(place - F.floor(place)).alias(f"share{i}"))])
+    return found.select(*keys, *[
+        F.when(F.col(f"share{i}") == 0, F.col(f"low{i}"))
+        .otherwise((1 - F.col(f"share{i}")) * F.col(f"low{i}") + F.col(f"share{i}") * F.col(f"high{i}")).alias(f"q{i}")
+        for i in range(len(probabilities))])
+
+
 def dense_ids(df: DataFrame, key: str, id_column: str = "id", start: int = 1,
-              rows_per_bucket: int = 500_000) -> DataFrame:
+              rows_per_bucket: int = 500_000, by: tuple[str, ...] = ()) -> DataFrame:
     """Number rows 1, 2, ... in order of a unique whole-number ``key``, without one big task.
 
+    With ``by``, each combination of those columns, none of them null, is numbered on its own.
+
     Every ``rows_per_bucket`` successive key values form a bucket, which no more rows can share.
     Running totals over the bucket counts give each bucket's offset, and a window numbers the
     rows inside it.
     """
     keyed = df.withColumn("_bucket", F.floor(F.col(key) / F.lit(rows_per_bucket)))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).select(
-        "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_bucket").orderBy(key)
-    return (keyed.join(offsets, "_bucket")
+    before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = keyed.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_n")).select(
+        *by, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(*by, "_bucket").orderBy(key)
+    return (keyed.join(offsets, [*by, "_bucket"])
             .withColumn(id_column, F.lit(start - 1).cast("bigint") + F.col("_offset") + F.row_number().over(within))
             .drop("_bucket", "_offset"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulon.operators.cleaning import DataQualityError
+from tabulon.operators.ranking import exact_quantiles
 
 
 # ---------------------------------------------------------------------------
@@ -221,10 +222,8 @@ def box_stats(df: DataFrame, value: str, class_column: str) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outlier count per class (exact quartiles)."""
     present = df.where(F.col(value).isNotNull())
     v = F.col(value).cast("double")
-    quart = present.groupBy(class_column).agg(
-        F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-    quart = quart.select(class_column, F.get("_q", 0).alias("q1"), F.get("_q", 1).alias("median"),
-                         F.get("_q", 2).alias("q3"))
+    quart = exact_quantiles(present, [(value, value)], [0.25, 0.5, 0.75], by=class_column).select(
+        class_column, F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     quart = quart.withColumn("iqr", F.col("q3") - F.col("q1"))
     low_fence = F.col("q1") - 1.5 * F.col("iqr")
     high_fence = F.col("q3") + 1.5 * F.col("iqr")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tabulon.operators import aggregates, profile, stats
 from tabulon.operators.cleaning import (
-    CleanResult, clean_labelled, duplicate_count, null_counts)
+    CleanResult, clean_labelled, clean_postconditions, duplicate_count, null_counts)
 from tabulon.session import run_folder
 from tabulon.sources import census_files as cf
 from tabulon.sources.tables import read_table
@@ -88,7 +88,7 @@ def census_clean(spark: SparkSession, base: str) -> DataFrame:
     folder = run_folder(spark, "census_clean")
     result.rows.write.parquet(os.path.join(folder, "clean"))
     rows = spark.read.parquet(os.path.join(folder, "clean"))
-    after = rows.count()
+    after = clean_postconditions(rows, cf.CENSUS_COLUMNS, LABEL)["rows_after"]
     figures = [(result.stats["rows_before"], after, result.stats["rows_before"] - after,
                 result.stats["nulls_before"], result.stats["nulls_after"])]
     spark.createDataFrame(figures, "rows_before bigint, rows_after bigint, duplicates_removed bigint, "
@@ -215,6 +215,28 @@ def census_manifest_check(spark: SparkSession, base: str) -> DataFrame:
     return cf.manifest_check(lines(spark, base), manifest(spark, base))
 
 
+def census_count_check(spark: SparkSession, base: str) -> DataFrame:
+    """Non-blank lines and columns of each census file against its manifest entry."""
+    return count_check(lines(spark, base), manifest(spark, base))
+
+
+def count_check(files: DataFrame, entries: DataFrame) -> DataFrame:
+    """One row per file that has lines or an entry; an expected value is null where entries disagree or lack it."""
+    found = files.groupBy(F.col("file_name").alias("filename")).agg(
+        F.count_if(~cf.is_blank(F.col("line"))).alias("rows"), F.lit(len(cf.CENSUS_COLUMNS)).cast("bigint").alias("columns"))
+
+    def agreed(name: str):
+        value = F.col(name)
+        return F.when((F.count(value) == F.count(F.lit(1))) & (F.min(value) == F.max(value)), F.min(value)).alias(name)
+
+    expected = entries.where(F.col("filename").isNotNull()).groupBy("filename").agg(
+        agreed("expected_rows"), agreed("expected_columns"))
+    return found.join(expected, "filename", "full").select(
+        "filename", "rows", "columns", "expected_rows", "expected_columns",
+        F.coalesce(F.col("rows") == F.col("expected_rows"), F.lit(False)).alias("rows_ok"),
+        F.coalesce(F.col("columns") == F.col("expected_columns"), F.lit(False)).alias("columns_ok"))
+
+
 def census_load_reconcile(spark: SparkSession, base: str) -> DataFrame:
     """Compare the text-split load with the CSV-reader load, metric by metric.
 

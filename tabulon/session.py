@@ -7,6 +7,7 @@ absent (a laptop or a test) do we create a private folder and register it.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -46,9 +47,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     return configured
 
 
+def _plain_root(spark: SparkSession) -> str:
+    root = checkpoint_root(spark)
+    return os.path.normpath("/" + root[len("file:"):].lstrip("/")) if root.startswith("file:") else root
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = os.path.normpath("/" + root[len("file:"):].lstrip("/"))
-    return os.path.join(root, "runs", job, uuid.uuid4().hex)
+    return os.path.join(_plain_root(spark), "runs", job, uuid.uuid4().hex)
+
+
+def stream_folder(spark: SparkSession, job: str, base: str) -> str:
+    """The lasting folder of a stream job over the tables of ``base``, where a later run finds its checkpoint."""
+    return os.path.join(_plain_root(spark), "streams", job, hashlib.sha256(base.rstrip("/").encode()).hexdigest()[:16])
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names in a folder of any file system that Spark reads; none if there is no such folder."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder) or not files.getFileStatus(folder).isDirectory():
+        return []
+    return sorted(status.getPath().getName() for status in files.listStatus(folder))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.plans import academic as A
-from tabulon.session import run_folder
+from tabulon.session import folder_names, stream_folder
 from tabulon.streaming import common
 
 
@@ -60,11 +60,8 @@ class LateRowsError(ValueError):
     """Staged rows belong to a batch that was already applied."""
 
 
-def _staged_folders(staged_root: str, table: str) -> list[str]:
-    path = os.path.join(staged_root, table)
-    if not os.path.isdir(path):
-        return []
-    return sorted(n for n in os.listdir(path) if n.startswith("mb-"))
+def _staged_folders(spark: SparkSession, staged_root: str, table: str) -> list[str]:
+    return [n for n in folder_names(spark, os.path.join(staged_root, table)) if n.startswith("mb-")]
 
 
 def _unconsumed(spark: SparkSession, staged_root: str, table: str, names: list[str], schema) -> tuple:
@@ -121,7 +118,7 @@ def apply_complete(spark: SparkSession, staged_root: str, schemas: dict, registr
     highest = dict(last_group.get("highest", {t: None for t in A.TABLES}))
     frames, ranges, listed, late = {}, {}, {}, []
     for t in A.TABLES:
-        names = listed[t] = [n for n in _staged_folders(staged_root, t) if n not in consumed[t]]
+        names = listed[t] = [n for n in _staged_folders(spark, staged_root, t) if n not in consumed[t]]
         frames[t], ranges[t] = _unconsumed(spark, staged_root, t, names, schemas[t])
         if done is not None:
             late += [f"{t}/{n}" for n in names
@@ -165,5 +162,5 @@ def registry_audit(spark: SparkSession, registry: A.Registry) -> DataFrame:
 
 def academic_stream_load(spark: SparkSession, base: str) -> DataFrame:
     """Stage the academic tables as streams, apply complete batches, return the load audit."""
-    folder = run_folder(spark, "academic_stream_load")
+    folder = stream_folder(spark, "academic_stream_load", base)
     return registry_audit(spark, stream_step(spark, base, folder))

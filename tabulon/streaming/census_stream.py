@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabulon.session import run_folder
+from tabulon.session import stream_folder
 from tabulon.sources import census_files as cf
 from tabulon.streaming import common
 
@@ -31,4 +31,4 @@ def ingest_stream(spark: SparkSession, base: str, folder: str, max_files: int |
 
 
 def census_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
-    return ingest_stream(spark, base, run_folder(spark, "census_stream_ingest"))
+    return ingest_stream(spark, base, stream_folder(spark, "census_stream_ingest", base))

@@ -62,14 +62,11 @@ def test_duplicate_count_treats_nulls_as_equal(spark):
     assert firsts.count() == 3
 
 
-@pytest.mark.parametrize("cap", [None, 1])
-def test_first_copies_by_file_and_line_match_brute_force(spark, monkeypatch, cap):
-    from tabulon.operators import cleaning
-    if cap:
-        monkeypatch.setattr(cleaning, "MAX_RANKED_NAMES", cap)     # more names than the cap: struct path
+def test_first_copies_by_file_and_line_match_brute_force(spark):
     # Names whose UTF-8 byte order differs from UTF-16 order, repeated values and nulls.
     rows = [("b.csv", 3, 1, "x"), ("a.csv", 9, 1, "x"), ("Ａ.csv", 1, 2, None), ("\U0001f600.csv", 2, 2, None),
-            ("a.csv", 10, 3, "y"), ("b.csv", 1, 3, "y"), ("b.csv", 2, 4, "z"), ("a.csv", 1, 5, None)]
+            ("a.csv", 10, 3, "y"), ("b.csv", 1, 3, "y"), ("b.csv", 2, 4, "z"), ("a.csv", 1, 5, None),
+            ("a.csv", 1 << 60, 6, "w"), ("a.csv", (1 << 60) + 1, 6, "w"), ("a.csv", -3, 7, "v"), ("a.csv", 2, 7, "v")]
     df = spark.createDataFrame(rows, "file_name string, line_no bigint, a int, b string")
     got = sorted(map(tuple, first_copies(df, ["a", "b"], ["file_name", "line_no"]).collect()), key=str)
     best = {}

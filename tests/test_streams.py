@@ -10,6 +10,7 @@ import pytest
 
 from tabulon.operators import validation as V
 from tabulon.plans import sales as S
+from tabulon.session import folder_names, stream_folder
 from tabulon.sources import census_files as cf
 from tabulon.sources import sales_files as sf
 from tabulon.plans import academic as A
@@ -42,6 +43,18 @@ def test_census_stream_resumes_without_loss_or_repeats(spark):
     assert final.count() == final.select("file_name", "line_no").distinct().count() == 4
 
 
+def test_later_run_of_a_stream_job_continues_from_its_checkpoint(spark):
+    base = tempfile.mkdtemp(prefix="stream-again-")
+    table = os.path.join(base, "census_lines.parquet")
+    schema = "file_name string, line_no bigint, line string"
+    add_file(spark, table, "part-a", [("a.data", 1, GOOD), ("a.data", 2, POS)], schema)
+    assert census_stream.census_stream_ingest(spark, base).count() == 2
+    add_file(spark, table, "part-b", [("b.data", 1, POS)], schema)
+    assert census_stream.census_stream_ingest(spark, base).count() == 3
+    written = folder_names(spark, os.path.join(stream_folder(spark, "census_stream_ingest", base), "rows"))
+    assert written == ["mb-000000000000", "mb-000000000001"]
+
+
 def test_sales_streams_count_a_redelivered_file_once(spark):
     base = tempfile.mkdtemp(prefix="stream-sales-")
     table = os.path.join(base, "sales_files.parquet")
