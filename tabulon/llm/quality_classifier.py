@@ -1,8 +1,8 @@
 """A quality classifier trained without labels.
 
-Simple heuristics each vote good, bad or nothing on a document. Expectation maximisation estimates from
-how the votes agree how reliable each heuristic is, and so how likely each pattern of votes means a bad
-document. These probabilities train a linear model of hashed word endings, which then scores every
+Simple heuristics each vote good, bad or nothing on a document; every known kind of bad text is seen by two
+of them at least. Expectation maximisation estimates from how the votes agree how frequent each kind is and
+which heuristics see it, and so how likely each pattern of votes means a bad document. These probabilities train a linear model of hashed word endings, which then scores every
 document, also those on which the heuristics disagree or say nothing.
 """
 
@@ -15,16 +15,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.llm.wordhash import SPACED, Words, mix, words
+from tabulon.llm.wordhash import SPACED, Words, inside_texts, mix, windows, words
 
 #: Documents that train the linear model, about, and its number of weights.
 TRAINING_DOCS, WEIGHTS = 8_000, 1 << 16
 #: A document is rejected if the model finds it bad with at least this probability.
 REJECT = 0.6
-#: Share of good documents that a heuristic calls bad, as expected before any vote is seen.
-FALSE_ALARMS = 0.001
-#: For each heuristic the share of words (of characters for capitals) up to which it votes good and above which bad.
-HEURISTICS = {"capitals": (0.1, 0.4), "symbols": (0.02, 0.2), "stutter": (0.02, 0.3), "marks": (0.02, 0.3), "bars": (0.01, 0.2)}
+#: Share of good documents that a heuristic calls bad at most, and share of its own kind of bad ones at least.
+FALSE_ALARMS, FOUND = 0.005, 0.9
+#: For each heuristic the share of words (of characters for capitals and signs) up to which it votes good and above which bad.
+#: The last three are general: signs are all but letters and digits, and runs are three words that the text has elsewhere too.
+HEURISTICS = {"capitals": (0.1, 0.4), "symbols": (0.02, 0.2), "stutter": (0.02, 0.3), "marks": (0.02, 0.3), "bars": (0.01, 0.2),
+              "signs": (0.08, 0.16), "letterless": (0.05, 0.3), "runs": (0.1, 0.5)}
 
 
 def _shares(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -32,14 +34,33 @@ def _shares(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(1, np.diff(bounds))
 
 
+def _per_word(flags: np.ndarray, part: Words) -> np.ndarray:
+    """Share of each word's bytes that have the flag."""
+    sums = np.concatenate([[0], np.cumsum(flags)])
+    return (sums[part.ends] - sums[part.starts]) / np.maximum(1, part.ends - part.starts)
+
+
+def _repeated_runs(part: Words, length: int = 3) -> np.ndarray:
+    """Flags of as many words of each text as it has runs of words that are copies of another of its runs."""
+    sizes = np.diff(part.bounds)
+    inside = inside_texts(part.bounds, length)
+    owner = np.repeat(np.arange(len(sizes)), sizes)[:len(inside)][inside]
+    keys = mix(windows(part.hashes, length)[inside] + mix(owner.astype(np.uint64)))
+    order = np.argsort(keys)
+    copies = np.bincount(owner[order[1:]][keys[order[1:]] == keys[order[:-1]]], minlength=len(sizes))
+    return np.arange(len(part.hashes)) - np.repeat(part.bounds[:-1], sizes) < np.repeat(copies, sizes)
+
+
 def votes(part: Words) -> np.ndarray:
     """One column of votes (1 good, 2 bad, 0 none) for each heuristic; texts under 5 words get none."""
-    upper = np.concatenate([[0], np.cumsum((part.data >= 0x41) & (part.data <= 0x5A))])
-    capitals = (upper[part.ends] - upper[part.starts]) / np.maximum(1, part.ends - part.starts)
+    upper, lower = (part.data >= 0x41) & (part.data <= 0x5A), (part.data >= 0x61) & (part.data <= 0x7A)
+    letters = upper | lower | (part.data >= 0x80)
+    signs = ~letters & ~((part.data >= 0x30) & (part.data <= 0x39))
     last = part.data[part.ends - 1]
     same = np.concatenate([[False], part.hashes[1:] == part.hashes[:-1]]) if len(last) else np.zeros(0, bool)
-    flags = {"capitals": capitals, "symbols": np.isin(last, list(b"#*$%&")), "stutter": same, "marks": last == ord("!"),
-             "bars": (last == ord("|")) & (part.ends - part.starts == 1)}
+    flags = {"capitals": _per_word(upper, part), "symbols": np.isin(last, list(b"#*$%&")), "stutter": same, "marks": last == ord("!"),
+             "bars": (last == ord("|")) & (part.ends - part.starts == 1),
+             "signs": _per_word(signs, part), "letterless": _per_word(letters, part) == 0, "runs": _repeated_runs(part)}
     out = np.zeros((len(part.bounds) - 1, len(HEURISTICS)), dtype=np.int8)
     for column, (name, (good, bad)) in enumerate(HEURISTICS.items()):
         share = _shares(flags[name], part.bounds)
@@ -59,22 +80,25 @@ def features(part: Words) -> np.ndarray:
 def pattern_probabilities(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.ndarray:
     """Probability that each vote pattern is of a bad document.
 
-    Votes are taken as independent given a document's quality; a missing vote says nothing. Every heuristic sees
-    its own kind of bad text only, so a bad document may well have one bad vote. The prior says so, and
-    that a good one has hardly any, with the weight of as many documents as there are.
+    A document is good or of one of the kinds of bad text, one for each heuristic. Given that, votes are taken as
+    independent; a missing vote says nothing. What the votes can't tell is set by FALSE_ALARMS and FOUND, so a kind
+    stays bad however frequent it gets, and one that only one heuristic sees is bad if more frequent than false alarms.
     """
     cast, accused = patterns > 0, patterns == 2
-    bad = np.where(accused.any(axis=1), 0.9, 0.1)
+    kinds = patterns.shape[1]
+    own = np.vstack([np.zeros(kinds, bool), np.eye(kinds, dtype=bool)])
+    least, most = np.where(own, FOUND, 1e-6), np.where(np.arange(kinds + 1)[:, None] == 0, FALSE_ALARMS, 1 - 1e-6)
+    # Share of each pattern in the good documents (column 0) and in each kind of bad ones.
+    share = np.column_stack([~accused.any(axis=1), accused / np.maximum(1, accused.sum(axis=1))[:, None]])
     for _ in range(rounds):
-        score = []
-        # For each class the documents' weights, and the prior's documents with their share of bad votes.
-        for weight, prior, alarms in ((counts * (1 - bad), counts.sum(), FALSE_ALARMS), (counts * bad, counts.sum(), 1 / len(HEURISTICS))):
-            rate = ((accused * weight[:, None]).sum(axis=0) + prior * alarms) / ((cast * weight[:, None]).sum(axis=0) + prior)
-            score.append(np.log(weight.sum() + 1) + np.where(accused, np.log(rate), np.where(cast, np.log1p(-rate), 0)).sum(axis=1))
-        before, bad = bad, 1 / (1 + np.exp(np.clip(score[0] - score[1], -50, 50)))
-        if np.abs(bad - before).max() < 1e-6:
+        weight = share.T * counts
+        rate = np.clip((weight @ accused + 0.5) / (weight @ cast + 1), least, most)
+        score = np.log(weight.sum(axis=1) + 1e-9) + accused @ np.log(rate).T + (cast & ~accused) @ np.log1p(-rate).T
+        before, share = share, np.exp(score - score.max(axis=1, keepdims=True))
+        share /= share.sum(axis=1, keepdims=True)
+        if np.abs(share - before).max() < 1e-6:
             break
-    return bad
+    return 1 - share[:, 0]
 
 
 def fit_linear(numbers: list[np.ndarray], target: np.ndarray, rounds: int = 150) -> np.ndarray:

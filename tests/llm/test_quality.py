@@ -6,10 +6,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tabulon.llm import quality_classifier, quality_rules
+from tabulon.llm.wordhash import SPACED, words
 
 #: Made-up texts: repeated runs and lines, symbols, odd spaces.
 TEXTS = [None, "", " \n ", "a", "a a a a", "a b c a b c d", "x\ny\nx\n\n \nx", "#a $b *c% <d>\x0b!!", "É ß\x1f b c", "a b c d " * 300, "p q r s p q r p q r s t"]
@@ -65,6 +67,22 @@ def test_votes_agreeing_and_lone_are_both_bad():
     assert max(bad[:2]) < 0.5 < min(bad[2:])
 
 
+#: Made-up texts, one good and one of each kind of bad text.
+GOOD = "The river ran past the old mill, and nobody in the village knew how deep it was."
+JUNK = {"shouting": "BUY!! THIS!! NOW!! OR!! NEVER!! EVER!! AGAIN!! " * 3, "symbols": "the### river%%% ran&&& past*** old$$$ mill### and%%% on***",
+        "bars": "home | about | river | contact | village | mill | terms", "stutter": "river " * 20}
+
+
+@pytest.mark.parametrize("share", [0.003, 0.1, 0.33])
+@pytest.mark.parametrize("frequent", JUNK)
+def test_bad_text_stays_bad_however_frequent(frequent, share):
+    votes = np.concatenate([quality_classifier.votes(part) for part in words(pa.array([GOOD, *JUNK.values()]), SPACED)])
+    counts = np.array([0] + [100_000 * share if kind == frequent else 1000 for kind in JUNK])
+    counts[0] = 100_000 - counts.sum()
+    bad = quality_classifier.pattern_probabilities(votes, counts)
+    assert bad[0] < 0.01 and min(bad[1:]) > 0.9
+
+
 def test_odd_rows_are_kept_and_empty_tables_pass(spark):
     docs = spark.createDataFrame([(i, text, None) for i, text in enumerate(TEXTS)] + [(None, "a", "en")], "doc_id long, text string, lang string")
     docs = docs.selectExpr("*", "1 as stratum", "2 as symbols", "3 as counts")
