@@ -1,25 +1,21 @@
-"""Deletes runs of lines that occurred earlier in the corpus.
+"""Deletes lines that occurred earlier in the corpus: runs of two or more, and single long ones.
 
-Every two successive lines of a document have a hash, and of each two neighbouring hashes the smaller
-one is a fingerprint. Two texts that share a run of three lines therefore share a fingerprint. Each
-fingerprint is matched with its first occurrence in the corpus, the match is extended over the lines
-before and after it as far as both texts agree, and the later run goes.
-
-So a single repeated line stays, and of a longer repeated run all lines go, except perhaps the outermost
-on each side where the first occurrence of the nearest fingerprint has another neighbour.
+Every two successive lines of a document have a hash, and so has every line of LONG words or more. Lines go
+if their hash has an earlier place in the corpus. So every repeated run goes as a whole, whatever stands
+around it, and a single short line, such as a heading or a greeting, stays.
 
 Earlier means a smaller key, or the same document further up. Blank lines don't count and stay.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Lines in a hash, which is also the shortest run that goes, and hashes in a window.
-GRAM, WINDOW = 2, 2
+#: Words from which a line goes also without a repeated neighbour.
+LONG = 20
+#: A character of a word, and white space.
+WORD, SPACE = r"[^\x20\x09-\x0D]", r"[\x20\x09-\x0D]"
 
 
 def _document(key: str, text: str) -> Column:
@@ -27,53 +23,31 @@ def _document(key: str, text: str) -> Column:
     return F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("digest")).alias("doc")
 
 
-def line_hashes(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """doc and, in order, its lines that aren't blank: `lines` (hash, at), at being the line's number."""
+def fingerprints(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """hash and place (doc, at, until) of every two successive lines and every long line; at and until are line numbers."""
     numbered = F.transform(F.split(text, "\n", -1), lambda line, i: F.struct(
-        F.when(line.rlike(r"[^\x20\x09-\x0D]"), F.xxhash64(line)).alias("hash"), i.alias("at")))
+        F.when(line.rlike(WORD), F.xxhash64(line)).alias("hash"), i.alias("at"),
+        line.rlike(f"^{SPACE}*+(?:{WORD}++{SPACE}++){{{LONG - 1}}}{WORD}").alias("long")))
+    lines = F.col("lines")
+    pairs = F.zip_with(F.slice(lines, 1, F.greatest(F.size(lines) - 1, F.lit(0))), F.slice(lines, 2, F.size(lines)), lambda a, b: F.struct(
+        F.xxhash64(a["hash"], b["hash"]).alias("hash"), a["at"].alias("at"), b["at"].alias("until")))
+    single = F.transform(F.filter(lines, lambda line: line["long"]), lambda line: F.struct(
+        line["hash"].alias("hash"), line["at"].alias("at"), line["at"].alias("until")))
     return (docs.select(_document(key, text), F.filter(numbered, lambda line: line["hash"].isNotNull()).alias("lines"))
-            .where(F.size("lines") >= GRAM).groupBy("doc").agg(F.first("lines").alias("lines")))
-
-
-def side_by_side(values: Column, width: int, combine) -> Column:
-    """Each `width` neighbours of an array combined into one value; all values of a shorter array."""
-    count = F.greatest(F.size(values) - width + 1, F.lit(1))
-    return reduce(lambda done, i: F.zip_with(done, F.slice(values, i + 1, count), lambda a, b: combine(a, F.coalesce(b, a))),
-                  range(1, width), F.slice(values, 1, count))
-
-
-def fingerprints(lines: DataFrame) -> DataFrame:
-    """hash, doc and place (index in lines) of the smallest hash of every window."""
-    last = F.size("lines")
-    grams = F.transform(F.sequence(F.lit(0), last - GRAM), lambda i: F.struct(
-        F.xxhash64(*(F.get(F.col("lines"), i + k)["hash"] for k in range(GRAM))).alias("hash"), i.alias("place")))
-    smallest = side_by_side(F.col("grams"), WINDOW, F.least)
-    return (lines.withColumn("grams", grams).select("doc", F.explode(F.array_distinct(smallest)).alias("print"))
-            .select("print.hash", "doc", "print.place"))
+            .select("doc", F.explode(F.concat(pairs, single)).alias("print"))
+            .select("print.hash", F.struct("doc", "print.at", "print.until").alias("place")))
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """doc and `gone`, the numbers of its lines that belong to runs seen earlier."""
-    lines = line_hashes(docs, key, text)
-    prints = fingerprints(lines)
-    first = prints.groupBy("hash").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    # One row for each pair of texts and each distance between their lines, however many fingerprints agree.
-    matches = (prints.join(first, "hash").where(F.struct("doc", "place") > F.col("first"))
-               .select("doc", F.col("first.doc").alias("source"), (F.col("place") - F.col("first.place")).alias("shift")).distinct())
-    source = lines.select(F.col("doc").alias("source"), F.transform("lines", lambda line: line["hash"]).alias("earlier"))
-    both = matches.join(lines, "doc").join(source, "source")
-    equal = F.transform("lines", lambda line, i: F.coalesce(
-        (i >= F.col("shift")) & (line["hash"] == F.get(F.col("earlier"), i - F.col("shift"))), F.lit(False)))
-    full = side_by_side(F.col("equal"), GRAM, lambda a, b: a & b)
-    runs = F.filter(F.transform(full, lambda same, i: F.when(same, i)), lambda i: i.isNotNull())
-    places = F.array_distinct(F.flatten(F.transform("runs", lambda i: F.sequence(i, i + GRAM - 1))))
-    return (both.withColumn("equal", equal).withColumn("runs", runs).where(F.size("runs") > 0)
-            .select("doc", F.transform(places, lambda i: F.get(F.col("lines"), i)["at"]).alias("gone"))
-            .groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone")))
+    """doc and `gone`, the numbers of its lines that were seen earlier."""
+    prints = fingerprints(docs, key, text)
+    first = prints.groupBy("hash").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last").drop("last")
+    return (prints.join(first, "hash").where("place > first").groupBy("place.doc")
+            .agg(F.array_distinct(F.flatten(F.collect_list(F.array("place.at", "place.until")))).alias("gone")))
 
 
 def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """`docs` with the repeated runs deleted from `text`, and the column `n_lines_removed`.
+    """`docs` with the repeated lines deleted from `text`, and the column `n_lines_removed`.
 
     A null text stays null. A text loses all its lines if all were seen earlier, and is then empty.
     """
@@ -87,6 +61,6 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
 
 
 def document_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Every document with the runs of lines deleted that occur earlier in the corpus."""
+    """Every document without the runs of lines and the long lines that occur earlier in the corpus."""
     docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
     return without_repeated_lines(docs)

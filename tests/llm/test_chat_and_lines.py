@@ -43,8 +43,16 @@ def test_later_runs_go(spark):
     assert line_dedup.without_repeated_lines(docs.select("doc_id", "text").limit(0)).count() == 0
 
 
+def test_long_lines_go_alone(spark):
+    """A repeated line of 20 words goes wherever it stands; one of 19 words needs a repeated neighbour."""
+    long, short = " ".join(f"w{i}" for i in range(20)), " ".join(f"w{i}" for i in range(19))
+    docs = spark.createDataFrame([(1, f"a\n{long}\n{short}"), (2, long), (3, f"b\n{long}\nc"), (4, f"d\n{short} \ne"), (5, short)], "doc_id long, text string")
+    out = {row.doc_id: row.text for row in line_dedup.without_repeated_lines(docs).collect()}
+    assert out == {1: f"a\n{long}\n{short}", 2: "", 3: "b\nc", 4: f"d\n{short} \ne", 5: short}
+
+
 def test_runs_of_random_texts(spark):
-    """Whatever goes belongs to an earlier run of two lines, and every repeated run of three loses its middle."""
+    """Exactly the lines go that belong to an earlier run of two lines; every repeated run of three loses its middle."""
     rng = random.Random(2)
     texts = [[rng.choice("abcdefghijklmno") for _ in range(rng.randrange(14))] for _ in range(120)]
     docs = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in enumerate(texts)], "doc_id long, text string")
@@ -59,6 +67,6 @@ def test_runs_of_random_texts(spark):
                 if run in seen[size]:
                     repeated[size] |= {at, at + 1} if size == 2 else {at + 1}
                 seen[size].add(run)
-        assert repeated[3] <= gone.get(i, set()) <= repeated[2]
+        assert repeated[3] <= gone.get(i, set()) == repeated[2]
         middles += len(repeated[3])
     assert middles > 10
