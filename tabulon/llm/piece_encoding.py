@@ -30,7 +30,7 @@ SPACE = 0x20
 #: A word mark with the characters up to the next one. Line ends are never part of a token, so they stand alone.
 SEGMENT = re.compile(f"{WORD_MARK}+[^{WORD_MARK}\n]*|[^{WORD_MARK}\n]+|\n+")
 #: Merged segments and tokens that a worker remembers between slices of texts.
-MEMORY = 400_000
+MEMORY = 150_000
 #: Kinds of vocabulary entries.
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 
@@ -104,8 +104,9 @@ class Normalised:
         data = np.frombuffer(b"".join(b" " + part if lead and part else part for part in raw), np.uint8)
         ends = np.cumsum(self.sizes + led)
         self.offsets = ends - self.sizes  # where each text's own first byte lies
-        width, source = np.ones(len(data), np.int64), np.arange(len(data))
+        out, owner = data, np.arange(len(data), dtype=np.int32)  # normalised bytes, and the byte that each stems from
         if len(characters.units):
+            width, source = np.ones(len(data), np.int64), np.arange(len(data))
             own = np.ones(len(data), dtype=bool)
             own[(self.offsets - 1)[led]] = False
             starts = np.flatnonzero(own & (data & 0xC0 != 0x80))
@@ -115,8 +116,8 @@ class Normalised:
             width[spread(starts[hit], length[hit])] = 0
             width[starts[hit]] = characters.sizes(value[hit])
             source[starts[hit]] = len(data) + value[hit]
-        owner = np.repeat(np.arange(len(data)), width)
-        out = np.concatenate([data, characters.strings])[spread(source, width)]
+            owner = np.repeat(owner, width)
+            out = np.concatenate([data, characters.strings])[spread(source, width)]
         if squeeze:  # no spaces at the ends of a text, and no two in a row
             text = np.searchsorted(ends, owner, side="right")
             space = out == SPACE
@@ -224,12 +225,14 @@ def with_pieces(docs: DataFrame, model: bytes, text: str = "text", ids: str = "i
     """
     def encode(texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("")
-        found = [(np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(1, np.int64))]
+        found = [[np.zeros(n, np.int32)] for n in (0, 0, 1)]
         for row, end in slices(texts):
-            found.append(pieces(model).encode(texts[row:end].to_pylist()))
-        tokens, upto, counts = (np.concatenate(part) for part in zip(*found))
-        offsets = pa.array(np.cumsum(counts).astype(np.int32))
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, pa.array(part.astype(np.int32))) for part in (tokens, upto)], ["ids", "ends"])
+            for parts, new in zip(found, pieces(model).encode(texts[row:end].to_pylist())):
+                parts.append(new.astype(np.int32))
+        offsets = pa.array(np.cumsum(np.concatenate(found.pop()), dtype=np.int32))
+        upto = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(found.pop())))
+        tokens = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(found.pop())))
+        return pa.StructArray.from_arrays([tokens, upto], ["ids", "ends"])
 
     coded = F.arrow_udf(encode, "struct<ids:array<int>,ends:array<int>>")
     return docs.withColumn("_pieces", coded(F.col(text))).withColumns({ids: F.col("_pieces.ids"), ends: F.col("_pieces.ends")}).drop("_pieces")
