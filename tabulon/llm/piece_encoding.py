@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import codecs
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
 
@@ -20,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from tabulon.llm.byte_bpe import Numbers, spread
 from tabulon.llm.token_counts import MODEL_FILE, WORD_MARK, read_model
@@ -223,19 +225,20 @@ def with_pieces(docs: DataFrame, model: bytes, text: str = "text", ids: str = "i
     in UTF-8. Begin and end tokens are not added, and special strings in a text are ordinary characters. A null text
     counts as empty: no ids. Other columns and repeated rows pass unchanged; columns named like the new ones are replaced.
     """
-    def encode(texts: pa.Array) -> pa.Array:
-        texts = texts.fill_null("")
-        found = [[np.zeros(n, np.int32)] for n in (0, 0, 1)]
-        for row, end in slices(texts):
-            for parts, new in zip(found, pieces(model).encode(texts[row:end].to_pylist())):
-                parts.append(new.astype(np.int32))
-        offsets = pa.array(np.cumsum(np.concatenate(found.pop()), dtype=np.int32))
-        upto = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(found.pop())))
-        tokens = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(found.pop())))
-        return pa.StructArray.from_arrays([tokens, upto], ["ids", "ends"])
+    kept = [name for name in docs.columns if name not in (ids, ends)]
 
-    coded = F.arrow_udf(encode, "struct<ids:array<int>,ends:array<int>>")
-    return docs.withColumn("_pieces", coded(F.col(text))).withColumns({ids: F.col("_pieces.ids"), ends: F.col("_pieces.ends")}).drop("_pieces")
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A text's ids and ends take several times its own memory, so they leave the task a slice of texts at a time.
+        for batch in batches:
+            texts = batch.column(text).fill_null("")
+            for row, end in slices(texts):
+                tokens, upto, counts = pieces(model).encode(texts[row:end].to_pylist())
+                offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
+                columns = [pa.ListArray.from_arrays(offsets, pa.array(part.astype(np.int32))) for part in (tokens, upto)]
+                yield pa.RecordBatch.from_arrays([*batch.select(kept).slice(row, end - row).columns, *columns], [*kept, ids, ends])
+
+    schema = StructType([docs.schema[name] for name in kept]).add(ids, ArrayType(IntegerType())).add(ends, ArrayType(IntegerType()))
+    return docs.mapInArrow(encode, schema)
 
 
 def with_text(docs: DataFrame, model: bytes, ids: str = "ids", out: str = "decoded") -> DataFrame:
@@ -258,9 +261,9 @@ def document_pieces(spark: SparkSession, base: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them, and the bytes covered."""
     model = read_model(name=MODEL_FILE)
     docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
-    coded = with_text(with_pieces(docs, model).drop("text"), model)
-    return coded.select(
+    covered = F.coalesce(F.try_element_at("ends", F.lit(-1)), F.lit(0)).cast("bigint")
+    coded = with_pieces(docs, model).select("doc_id", "ids", covered.alias("bytes_covered"))
+    return with_text(coded, model).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        F.coalesce(F.try_element_at("ends", F.lit(-1)), F.lit(0)).cast("bigint").alias("bytes_covered"))
+        F.sha2("decoded", 256).alias("decoded_sha256"), "bytes_covered")
