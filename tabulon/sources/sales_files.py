@@ -51,14 +51,19 @@ def _key(el: Column, key: str) -> Column:
 def scan_records(files: DataFrame) -> ScanResult:
     """Parse each latest delivery and explode its array into one row per element.
 
-    The content is read as the only element of an outer array, so text after the array makes
-    a file invalid, and each record is a variant of its own, so a file may be of any size.
+    The content is read as the first of two elements of an outer array, so each record is a variant
+    of its own and a file may be of any size. The parser stops where the outer array ends, even if a
+    surplus bracket in the content ended it. The second element therefore holds the content's digest:
+    if it is read back, the whole content was read as one array.
     Duplicate keys in an object keep the last value, as JSON readers commonly do.
     """
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    outer = F.from_json(F.concat(F.lit("["), F.col("content"), F.lit("]")), "array<array<variant>>")
+    digest = F.sha2("content", 256)
+    outer = F.from_json(F.concat(F.lit("["), F.col("content"), F.lit(',["'), digest, F.lit('"]]')), "array<array<variant>>")
+    seal = F.try_variant_get(F.get(F.get("_outer", F.lit(1)), F.lit(0)), "$", "string")
+    whole = (F.size("_outer") == 2) & (F.size(F.get("_outer", F.lit(1))) == 1) & (seal == digest)
     parsed = latest_deliveries(files).withColumn("_outer", outer).select(
-        "file_name", "received_at", "content", F.when(F.size("_outer") == 1, F.get("_outer", F.lit(0))).alias("_items"))
+        "file_name", "received_at", "content", F.when(whole, F.get("_outer", F.lit(0))).alias("_items"))
     other = F.schema_of_variant(F.try_parse_json("content"))
     bad = parsed.where(F.col("_items").isNull()).select(
         "file_name", "received_at",

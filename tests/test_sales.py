@@ -55,6 +55,16 @@ def test_scan_types_and_bad_files(spark):
     assert bad == {"c.json": "top level is not an array", "d.json": "not valid JSON"}
 
 
+@pytest.mark.parametrize("content, rows", [
+    # Made-up deliveries: only one whole JSON array counts, with white space around it at most.
+    ('[{"region":"r"}]', 1), (' [{"region":"r"}, null]\n', 2), ("[]", 0), ('[{"region":"]]"}]', 1), ("[[1]]", 1),
+    ('[{"region":"r"}]]', None), ('[{"region":"r"}]],[[1]', None), ('[{"region":"r"}]] x', None), ('[{"region":"r"}] x', None),
+    ('[{"region":"r"}],[1]', None), ('[{"region":"r"},', None), ("null", None), ("", None), ("7", None), ('{"region":"r"}', None), ("[1],", None)])
+def test_only_whole_arrays_are_read(spark, content, rows):
+    scan = sf.scan_records(files_df(spark, [("f.json", T0, content)]))
+    assert (scan.records.count(), scan.bad_files.count()) == ((0, 1) if rows is None else (rows, 0))
+
+
 def test_first_invalid_per_file(spark):
     records = sf.scan_records(odd_files(spark)).records
     out = {r.file_name: (r.pos, r.error) for r in V.first_invalid_per_file(records).collect()}
