@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from tabulon.operators import aggregates, profile, stats
 from tabulon.operators.cleaning import (
     CleanResult, clean_labelled, clean_postconditions, duplicate_count, null_counts)
-from tabulon.session import run_folder
+from tabulon.session import kept_table, run_folder
 from tabulon.sources import census_files as cf
-from tabulon.sources.tables import read_table
+from tabulon.sources.tables import read_table, table_path
 
 POSITIVE_CLASS = ">50K"
 NEGATIVE_CLASS = "<=50K"
@@ -55,9 +55,14 @@ def cleaned_from(rows: DataFrame) -> CleanResult:
         order_columns=ORDER, label_name=LABEL)
 
 
+def loaded(spark: SparkSession, base: str) -> DataFrame:
+    """Typed census rows, from a table that is written once for each state of the input and shared by all profiles."""
+    return kept_table(spark, "census_loaded", [table_path(base, "census_lines")], lambda: ingested(spark, base).rows)
+
+
 def clean(spark: SparkSession, base: str) -> DataFrame:
-    """Clean census rows: one row per surviving line, with ``income_label``."""
-    return cleaned_from(ingested(spark, base).rows).rows
+    """Clean census rows, one per surviving line, with ``income_label``; written once and shared like the typed rows."""
+    return kept_table(spark, "census_clean", [table_path(base, "census_lines")], lambda: cleaned_from(loaded(spark, base)).rows)
 
 
 # ---------------------------------------------------------------------------
@@ -99,28 +104,28 @@ def census_clean(spark: SparkSession, base: str) -> DataFrame:
 
 def census_missing_summary(spark: SparkSession, base: str) -> DataFrame:
     """Null count and percent per field before filling, plus the '*' total."""
-    return profile.missing_summary(ingested(spark, base).rows, _named(cf.CENSUS_FIELDS))
+    return profile.missing_summary(loaded(spark, base), _named(cf.CENSUS_FIELDS))
 
 
 def census_duplicate_count(spark: SparkSession, base: str) -> DataFrame:
     """Surplus copies among ingested rows over the 15 fields."""
-    return duplicate_count(ingested(spark, base).rows, cf.CENSUS_COLUMNS)
+    return duplicate_count(loaded(spark, base), cf.CENSUS_COLUMNS)
 
 
 def census_value_counts(spark: SparkSession, base: str) -> DataFrame:
     """Rows per value (null included) of the fields that can be missing and the class."""
     fields = ["workclass", "occupation", "native-country", "income"]
-    return profile.value_counts(ingested(spark, base).rows, _named(fields))
+    return profile.value_counts(loaded(spark, base), _named(fields))
 
 
 def census_distinct_values(spark: SparkSession, base: str) -> DataFrame:
     """Sorted distinct class values of the ingested table."""
-    return profile.distinct_ranked(ingested(spark, base).rows, "income", "value")
+    return profile.distinct_ranked(loaded(spark, base), "income", "value")
 
 
 def census_head(spark: SparkSession, base: str) -> DataFrame:
     """The first five ingested rows in file order."""
-    return profile.head_rows(ingested(spark, base).rows, ORDER, 5)
+    return profile.head_rows(loaded(spark, base), ORDER, 5)
 
 
 def census_class_distribution(spark: SparkSession, base: str) -> DataFrame:

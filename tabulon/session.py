@@ -11,8 +11,10 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -69,3 +71,53 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     if not files.exists(folder) or not files.getFileStatus(folder).isDirectory():
         return []
     return sorted(status.getPath().getName() for status in files.listStatus(folder))
+
+
+def _hadoop(spark: SparkSession, path: str):
+    """A path and its file system, of any kind that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file on any file system that Spark reads; None if there is no such file."""
+    place, files = _hadoop(spark, path)
+    if not files.exists(place):
+        return None
+    stream = files.open(place)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all. A file that is there already stays as it is."""
+    part, files = _hadoop(spark, f"{path}.{uuid.uuid4().hex}.part")
+    stream = files.create(part)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    place, _ = _hadoop(spark, path)
+    if files.exists(place) or not files.rename(part, place):
+        files.delete(part, False)
+
+
+def input_state(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and times of all files below the paths; it changes when one of them does."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    found = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return hashlib.sha256(repr((sorted(paths), *map(str, found))).encode()).hexdigest()[:24]
+
+
+def kept_table(spark: SparkSession, name: str, inputs: list[str], build: Callable[[], DataFrame]) -> DataFrame:
+    """The table that `build` makes from the input tables, written once and shared by all jobs and later sessions.
+
+    It is made again when a file of the inputs has changed. Of two sessions that make it at the same time, the first
+    to finish decides.
+    """
+    note = os.path.join(_plain_root(spark), "tables", name, f"{input_state(spark, inputs)}.txt")
+    if read_text(spark, note) is None:
+        folder = run_folder(spark, name)
+        build().write.parquet(folder)
+        write_text(spark, note, folder)
+    return spark.read.parquet(read_text(spark, note))
