@@ -7,17 +7,21 @@ stages, so a saved :class:`PipelineModel` carries everything it needs.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
+from pyspark import SparkContext, StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.common import _py2java
 from pyspark.ml.feature import (OneHotEncoder, SQLTransformer, StringIndexerModel,
                                 VectorAssembler)
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabulon.operators import logistic
 from tabulon.operators.ranking import class_quotas, exact_quantiles, seeded_hash, take_smallest_per_group
 
 
@@ -66,57 +70,81 @@ def stratified_split(df: DataFrame, label: str, key_columns: list[str], test_sha
 
 def fit_medians(train: DataFrame, spec: FeatureSpec) -> dict[str, float]:
     """Exact median (mean of the middle pair when even) of each numeric feature."""
-    found = {r["column_name"]: r["q0"] for r in exact_quantiles(train, spec.numeric, [0.5]).collect()}
-    return {name: found.get(name) for name, _ in spec.numeric}
+    return _medians(train.withColumn("_set", F.lit(0)), spec, "_set").get(0, dict.fromkeys(dict(spec.numeric)))
 
 
 def fit_scales(train: DataFrame, spec: FeatureSpec, medians: dict[str, float]) -> tuple[dict, dict]:
     """Mean and population deviation (1 when 0) after median imputation."""
+    return _scales(train.withColumn("_set", F.lit(0)), spec, "_set", {0: medians})[0]
+
+
+def fit_modes(train: DataFrame, spec: FeatureSpec) -> dict[str, str]:
+    """Most frequent non-null value per categorical feature; ties to the smallest value."""
+    counts = _category_counts(train.withColumn("_set", F.lit(0)), spec, "_set").get(0, {})
+    return {n: _mode(counts[n]) for n, _ in spec.categorical if counts.get(n)}
+
+
+def fit_slots(train: DataFrame, spec: FeatureSpec, modes: dict[str, str]) -> dict[str, list[str]]:
+    """Distinct training values (after mode imputation) per feature, in UTF-8 byte order."""
+    counts = _category_counts(train.withColumn("_set", F.lit(0)), spec, "_set").get(0, {})
+    return {n: _in_byte_order(counts.get(n, {})) for n, _ in spec.categorical}
+
+
+def _medians(rows: DataFrame, spec: FeatureSpec, by: str) -> dict:
+    found: dict = {}
+    for r in exact_quantiles(rows, spec.numeric, [0.5], by=by).collect():
+        found.setdefault(r[by], dict.fromkeys(dict(spec.numeric)))[r["column_name"]] = r["q0"]
+    return found
+
+
+def _scales(rows: DataFrame, spec: FeatureSpec, by: str, medians: dict) -> dict:
     aggs = []
     for i, (name, c) in enumerate(spec.numeric):
-        filled = F.coalesce(F.col(c).cast("double"), F.lit(medians[name]))
+        median = F.lit(None).cast("double")
+        for key, values in medians.items():
+            median = F.when(F.col(by) == F.lit(key), F.lit(values[name])).otherwise(median)
+        filled = F.coalesce(F.col(c).cast("double"), median)
         aggs += [F.avg(filled).alias(f"a{i}"), F.stddev_pop(filled).alias(f"s{i}")]
-    row = train.agg(*aggs).first()
-    means = {name: row[f"a{i}"] for i, (name, _) in enumerate(spec.numeric)}
-    scales = {name: (row[f"s{i}"] if row[f"s{i}"] else 1.0) for i, (name, _) in enumerate(spec.numeric)}
-    return means, scales
+    names = list(enumerate(dict(spec.numeric)))
+    return {r[by]: ({name: r[f"a{i}"] for i, name in names}, {name: r[f"s{i}"] or 1.0 for i, name in names})
+            for r in rows.groupBy(by).agg(*aggs).collect()}
 
 
-def _long(train: DataFrame, spec: FeatureSpec) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(c).alias("value"))
-                      for n, c in spec.categorical])
-    return train.select(F.inline(pairs))
+def _category_counts(rows: DataFrame, spec: FeatureSpec, by: str) -> dict:
+    """Rows per value of each categorical feature, nulls left out."""
+    pairs = F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(c).alias("value")) for n, c in spec.categorical])
+    counted = (rows.select(by, F.inline(pairs)).where(F.col("value").isNotNull())
+               .groupBy(by, "column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+    found: dict = {}
+    for r in counted.collect():
+        found.setdefault(r[by], {}).setdefault(r["column_name"], {})[r["value"]] = r["n"]
+    return found
 
 
-def fit_modes(train: DataFrame, spec: FeatureSpec) -> dict[str, str]:
-    """Most frequent non-null value per categorical feature; ties to the smallest value."""
-    counted = (_long(train, spec).where(F.col("value").isNotNull())
-               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
-    best = counted.groupBy("column_name").agg(
-        F.min_by("value", F.struct((-F.col("n")).alias("neg"), F.col("value"))).alias("mode"))
-    return {r["column_name"]: r["mode"] for r in best.collect()}
+def _mode(counts: dict[str, int]) -> str:
+    return min(counts, key=lambda value: (-counts[value], value.encode()))
 
 
-def fit_slots(train: DataFrame, spec: FeatureSpec, modes: dict[str, str]) -> dict[str, list[str]]:
-    """Distinct training values (after mode imputation) per feature, in UTF-8 byte order."""
-    filled = train.select(*[F.coalesce(F.col(c), F.lit(modes.get(n))).alias(c) for n, c in spec.categorical])
-    values = (_long(filled, FeatureSpec([], spec.categorical)).where(F.col("value").isNotNull())
-              .distinct().collect())
-    slots: dict[str, list[str]] = {n: [] for n, _ in spec.categorical}
-    for r in values:
-        slots[r["column_name"]].append(r["value"])
-    return {n: sorted(v, key=lambda s: s.encode("utf-8")) for n, v in slots.items()}
+def _in_byte_order(values) -> list[str]:
+    return sorted(values, key=str.encode)
+
+
+def fit_features_by(rows: DataFrame, spec: FeatureSpec, by: str) -> dict:
+    """The statistics of each set of training rows; the sets are told apart by the column `by` and share every pass."""
+    medians = _medians(rows, spec, by)
+    scales, counts = _scales(rows, spec, by, medians), _category_counts(rows, spec, by)
+    fitted = {}
+    for key, (means, deviations) in scales.items():
+        modes = {n: _mode(values) for n, values in counts.get(key, {}).items()}
+        slots = {n: _in_byte_order(counts.get(key, {}).get(n, {})) for n, _ in spec.categorical}
+        names = [f"numeric__{n}" for n, _ in spec.numeric] + [f"categorical__{n}_{v}" for n, _ in spec.categorical for v in slots[n]]
+        fitted[key] = FittedFeatures(medians[key], means, deviations, modes, slots, names)
+    return fitted
 
 
 def fit_features(train: DataFrame, spec: FeatureSpec) -> FittedFeatures:
-    medians = fit_medians(train, spec)
-    means, scales = fit_scales(train, spec, medians)
-    modes = fit_modes(train, spec)
-    slots = fit_slots(train, spec, modes)
-    names = [f"numeric__{n}" for n, _ in spec.numeric]
-    for n, _ in spec.categorical:
-        names += [f"categorical__{n}_{v}" for v in slots[n]]
-    return FittedFeatures(medians, means, scales, modes, slots, names)
+    """The statistics of one set of training rows."""
+    return fit_features_by(train.withColumn("_set", F.lit(0)), spec, "_set")[0]
 
 
 def slot_table(spark, spec: FeatureSpec, fitted: FittedFeatures) -> DataFrame:
@@ -188,34 +216,34 @@ def weight_column(label: str, weights: dict):
     return expr
 
 
-def fit_pipeline(train: DataFrame, spec: FeatureSpec, label: str, class_counts: dict,
-                 c_value: float = 1.0, max_iter: int = 1000, tol: float = 1e-10) -> tuple[PipelineModel, FittedFeatures]:
-    """Fit features and a weighted L2 logistic regression on the training rows.
+def fit_pipeline(train: DataFrame, spec: FeatureSpec, label: str, class_counts: dict, c_value: float = 1.0,
+                 fitted: FittedFeatures | None = None) -> tuple[PipelineModel, FittedFeatures]:
+    """Fit features and a class-balanced L2 logistic regression on the training rows.
 
-    MLlib minimises (1 / W) sum w_i loss_i + (reg / 2) |b|^2 with W = sum of
-    weights; reg = 1 / (C W) makes that C times smaller than the target
-    |b|^2 / 2 + C sum w_i loss_i, so both have the same minimiser.  The
-    intercept is not penalised and features are used as scaled here.
+    The coefficients minimise |b|^2 / 2 + C * sum of weight * log loss over the features as scaled here; the intercept
+    is not penalised. `fitted` holds the features' statistics if they are known already.
     """
-    fitted = fit_features(train, spec)
-    weights = balanced_weights(class_counts)
-    total_weight = sum(weights[c] * m for c, m in class_counts.items())
-    weighted = train.withColumn("_weight", weight_column(label, weights)).withColumn(
-        "_label", F.col(label).cast("double"))
-    lr = LogisticRegression(featuresCol="features", labelCol="_label", weightCol="_weight",
-                            regParam=1.0 / (c_value * total_weight), elasticNetParam=0.0,
-                            standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol,
-                            family="binomial", predictionCol="_prediction",
-                            probabilityCol="_probability", rawPredictionCol="_raw")
-    features = Pipeline(stages=feature_stages(spec, fitted)).fit(weighted)
-    # Every optimiser step reads the assembled training set: keep it in memory,
-    # spread over one partition per core so each step is a single wave of tasks.
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    assembled = (features.transform(weighted).select("features", "_label", "_weight")
-                 .repartition(cores).persist(StorageLevel.MEMORY_AND_DISK))
-    model = PipelineModel(stages=features.stages + [lr.fit(assembled)])
-    assembled.unpersist()
-    return model, fitted
+    fitted = fitted or fit_features(train, spec)
+    features = Pipeline(stages=feature_stages(spec, fitted)).fit(train)
+    numbers = F.array(*[F.col(f"_num_{c}") for _, c in spec.numeric]).cast("array<double>")
+    slots = F.array(*[F.col(f"_idx_{c}") for _, c in spec.categorical]).cast("array<int>")
+    # Every pass of the fit reads the prepared rows, so they are kept, in the partitions of the input.
+    prepared = features.transform(train).select(
+        numbers.alias("numbers"), slots.alias("slots"), F.col(label).cast("double").alias("label"),
+        weight_column(label, balanced_weights(class_counts)).alias("weight")).persist(StorageLevel.MEMORY_AND_DISK)
+    coefficients, intercept, _ = logistic.fit(prepared, len(spec.numeric), [len(fitted.slots[n]) for n, _ in spec.categorical], c_value)
+    prepared.unpersist()
+    return PipelineModel(stages=features.stages + [linear_model(coefficients, intercept)]), fitted
+
+
+def linear_model(coefficients, intercept: float) -> LogisticRegressionModel:
+    """MLlib's own model with the given coefficients, so that scoring, saving and loading are MLlib's."""
+    vector = _py2java(SparkContext.getOrCreate(), Vectors.dense(coefficients))
+    model = LogisticRegressionModel._create_from_java_class(
+        "org.apache.spark.ml.classification.LogisticRegressionModel", f"LogisticRegression_{uuid.uuid4().hex[:12]}", vector, float(intercept))
+    model._resetUid(model._java_obj.uid())
+    return (model.setFeaturesCol("features").setPredictionCol("_prediction").setProbabilityCol("_probability")
+            .setRawPredictionCol("_raw"))
 
 
 def score(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
