@@ -82,6 +82,20 @@ def take_smallest_per_group(df: DataFrame, group: str, quotas: dict, hash_col: s
     return plain.unionByName(ranked).drop("_bucket")
 
 
+def places_in_groups(df: DataFrame, group: str, hash_col: str, tie_columns: list[str], out: str) -> DataFrame:
+    """Add ``out``: each row's place in its group, from 0, in order of (hash, tie columns).
+
+    Rows are bucketed by the top bits of the hash. Running totals over the bucket counts say how many rows lie before
+    a bucket, and a window numbers those inside it, so no task holds a whole group.
+    """
+    keyed = df.withColumn("_bucket", F.shiftrightunsigned(F.col(hash_col), 64 - HASH_BUCKET_BITS))
+    earlier = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = keyed.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n")).select(
+        group, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(hash_col, *tie_columns))
+    return keyed.join(before, [group, "_bucket"]).withColumn(out, F.col("_before") + inside - 1).drop("_bucket", "_before")
+
+
 def exact_roc_auc(scores: DataFrame, label: str, score: str) -> DataFrame:
     """Exact ROC AUC, ties counting half: sum(pos * (neg_below + neg / 2)) / (P * N).
 

@@ -1,4 +1,4 @@
-"""Census checks beyond the test split: the written clean table, hold-out extracts and groups of people."""
+"""Census checks beyond the test split: the written clean table, hold-out extracts, groups of people, cross-validation."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tabulon.operators import model as M
 from tabulon.operators.cleaning import DataQualityError, binary_label
-from tabulon.operators.ranking import exact_roc_auc
+from tabulon.operators.ranking import exact_roc_auc, places_in_groups, seeded_hash
 from tabulon.plans import census as C
 from tabulon.plans import census_model as CM
 from tabulon.session import run_folder
@@ -111,3 +111,38 @@ def census_holdout_evaluation(spark: SparkSession, base: str) -> DataFrame:
     folder = run_folder(spark, "census_holdout_evaluation")
     CM.model_run(spark, base).model.save(f"{folder}/model")
     return evaluate_holdout(read_table(spark, base, "census_holdout_lines"), PipelineModel.load(f"{folder}/model"), folder)
+
+
+def in_folds(rows: DataFrame, folds: int, seed: int = CM.SEED) -> DataFrame:
+    """Add ``fold``, 1 to ``folds``: the rows of each class are dealt in a pseudo-random order given by seed and key."""
+    placed = places_in_groups(rows.withColumn("_hash", seeded_hash(seed, CM.KEYS)), C.LABEL, "_hash", CM.KEYS, "_place")
+    return placed.withColumn("fold", (F.col("_place") % folds + 1).cast("int")).drop("_hash", "_place")
+
+
+def cross_validate(rows: DataFrame, spec: M.FeatureSpec, folds: int, folder: str) -> DataFrame:
+    """Test metrics of each fold under a model fitted on the others. ``rows`` has ``fold`` and the label.
+
+    Features' statistics of all training sets come from the same passes, in which each row counts for every set but
+    its own fold's. The scores of all folds are written below ``folder``.
+    """
+    spark = rows.sparkSession
+    others = F.explode(F.filter(F.sequence(F.lit(1), F.lit(folds)), lambda k: k != F.col("fold")))
+    fitted = M.fit_features_by(rows.withColumn("trains", others), spec, "trains")
+    counts = {(r["fold"], r[C.LABEL]): r["count"] for r in rows.groupBy("fold", C.LABEL).count().collect()}
+    found = []
+    for fold in range(1, folds + 1):
+        classes = {label: sum(n for (at, own), n in counts.items() if at != fold and own == label) for label in (0, 1)}
+        model, _ = M.fit_pipeline(rows.where(F.col("fold") != fold), spec, C.LABEL, classes, fitted=fitted[fold])
+        M.score(model, rows.where(F.col("fold") == fold), [*CM.KEYS, C.LABEL]).write.parquet(f"{folder}/scores/fold={fold}")
+        scores = spark.read.parquet(f"{folder}/scores/fold={fold}")
+        tested = scores.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(C.LABEL) == 1).alias("positives")).first()
+        found.append((fold, sum(classes.values()), *tested, *M.binary_metrics(scores).first(), exact_roc_auc(scores, C.LABEL, "probability").first()[0]))
+    return spark.createDataFrame(found, "fold int, train_rows bigint, test_rows bigint, test_positives bigint, accuracy double, "
+                                        "precision double, recall double, f1 double, roc_auc double")
+
+
+def census_cross_validation(spark: SparkSession, base: str) -> DataFrame:
+    """How stable the income model's test metrics are: each fifth of the clean rows tested by a model of the others."""
+    folder = run_folder(spark, "census_cross_validation")
+    in_folds(C.clean(spark, base), 5).write.parquet(f"{folder}/folds")
+    return cross_validate(spark.read.parquet(f"{folder}/folds"), CM.SPEC, 5, folder)

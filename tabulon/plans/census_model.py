@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from tabulon.operators import model as M
 from tabulon.operators.ranking import exact_roc_auc
 from tabulon.plans import census as C
-from tabulon.session import run_folder
+from tabulon.session import input_state, run_folder
 from tabulon.sources import census_files as cf
+from tabulon.sources.tables import table_path
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -49,25 +50,25 @@ class ModelRun:
         return M.score(self.model, self.test, KEYS + [C.LABEL])
 
 
-def split_clean_rows(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, dict]:
-    """Clean rows and their seeded split, each written once to the run folder.
+def split_clean_rows(spark: SparkSession, base: str, test_share: float = TEST_SHARE, seed: int = SEED) -> tuple[DataFrame, DataFrame, dict]:
+    """Clean rows and their seeded split, which is written once to the run folder.
 
-    Every later step (fitted statistics, training, scoring) reads the written
+    Every later step (fitted statistics, training, scoring) reads written
     tables, so lineage stays short and a lost executor costs a re-read only.
     """
     folder = run_folder(spark, "census_split")
-    C.clean(spark, base).write.parquet(os.path.join(folder, "clean"))
-    clean = spark.read.parquet(os.path.join(folder, "clean"))
-    split, sizes = M.stratified_split(clean, C.LABEL, KEYS, TEST_SHARE, SEED)
-    split.write.parquet(os.path.join(folder, "split"))
-    return clean, spark.read.parquet(os.path.join(folder, "split")), sizes
+    clean = C.clean(spark, base)
+    split, sizes = M.stratified_split(clean, C.LABEL, KEYS, test_share, seed)
+    split.write.parquet(folder)
+    return clean, spark.read.parquet(folder), sizes
 
 
-def train_income_model(spark: SparkSession, base: str) -> ModelRun:
-    clean, split, sizes = split_clean_rows(spark, base)
+def train_income_model(spark: SparkSession, base: str, test_share: float = TEST_SHARE, seed: int = SEED,
+                       spec: M.FeatureSpec = SPEC) -> ModelRun:
+    clean, split, sizes = split_clean_rows(spark, base, test_share, seed)
     train = split.where(F.col("split") == "train")
     train_counts = {c: int(n) for c, n in sizes["train_quotas"].items()}
-    model, fitted = M.fit_pipeline(train, SPEC, C.LABEL, train_counts)
+    model, fitted = M.fit_pipeline(train, spec, C.LABEL, train_counts)
     return ModelRun(clean, split, sizes, model, fitted)
 
 
@@ -78,9 +79,9 @@ def model_run(spark: SparkSession, base: str) -> ModelRun:
     """The income model of ``base``, fitted once per application and shared by the jobs below.
 
     Its clean rows and split are written tables, so the shared run holds no
-    long lineage; a new application fits afresh.
+    long lineage. It is fitted afresh in a new application, or when the census files have changed.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(base))
+    key = (spark.sparkContext.applicationId, input_state(spark, [table_path(base, "census_lines")]))
     if key not in _RUNS:
         _RUNS[key] = train_income_model(spark, base)
     return _RUNS[key]
