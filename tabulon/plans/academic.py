@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from tabulon.operators import constraints as K
 from tabulon.operators.constraints import Reference, TableSpec
 from tabulon.operators.ranking import dense_ids
-from tabulon.session import run_folder
-from tabulon.sources.tables import read_table
+from tabulon.session import kept_folder, run_folder
+from tabulon.sources.tables import read_table, table_path
 
 # Load files are monthly: batch 1 is January 2019.
 FIRST_BATCH_MONTH = "2019-01-01"
@@ -259,15 +259,10 @@ def _load_tables(spark: SparkSession, frames: dict[str, DataFrame], out: Registr
             parents[name] = prior.loaded(spark, name).unionByName(parents[name])
 
 
-_REGISTRIES: dict[tuple[str, str], Registry] = {}
-
-
 def registry_for(spark: SparkSession, base: str) -> Registry:
-    """The registry of ``base``, loaded once per application and reused by the listings."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(base))
-    if key not in _REGISTRIES:
-        _REGISTRIES[key] = load_registry(spark, base)
-    return _REGISTRIES[key]
+    """The registry of ``base``, loaded once for each state of the staged tables and reused by the listings."""
+    inputs = [table_path(base, table) for table in TABLES]
+    return Registry(kept_folder(spark, "academic_registry", inputs, lambda folder: load_registry(spark, base, folder)))
 
 
 def loaded(spark: SparkSession, base: str, table: str) -> DataFrame:

@@ -2,32 +2,32 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.plans import academic as A
-from tabulon.session import run_folder
-from tabulon.sources.tables import read_table
+from tabulon.session import kept_folder
+from tabulon.sources.tables import read_table, table_path
 
 #: Columns whose default is the time of the load, so a value that wasn't given says nothing.
 CLOCK_COLUMNS = {"created_at", "assigned_at", "enrolled_at"}
 MEETING = r"[월화수목금토일] ([01][0-9]|2[0-3]):[0-5][0-9]-([01][0-9]|2[0-3]):[0-5][0-9]"
 
 
-def audit_new_batches(spark: SparkSession, frames: dict[str, DataFrame], folder: str, first_new_batch: int) -> DataFrame:
-    """Load all batches before ``first_new_batch``, apply the others to that registry, and audit each of them.
+def audit_new_batches(spark: SparkSession, frames: dict[str, DataFrame], existing: A.Registry) -> DataFrame:
+    """Apply new load files to an existing registry as one more group, and audit each of them.
 
     The new rows meet the existing ones by key joins; written rows and their ids stay as they are.
     """
-    part = lambda condition: {table: rows.where(condition) for table, rows in frames.items()}
-    existing = A.apply_batches(spark, part(F.col("batch_no") < first_new_batch), A.Registry(folder), "existing")
-    A.apply_batches(spark, part(F.col("batch_no") >= first_new_batch), existing, "new")
+    group = f"new-{uuid.uuid4().hex}"
+    A.apply_batches(spark, frames, existing, group)
     audits = []
     for table in A.TABLES:
         outcome = lambda name: F.count_if(F.col("outcome") == name).alias(name)
-        new = spark.read.parquet(existing.path("classified", table, "new"))
+        new = spark.read.parquet(existing.path("classified", table, group))
         before = existing.loaded(spark, table).count()
         audits.append(new.groupBy("batch_no").agg(F.count(F.lit(1)).alias("staged"), *map(outcome, ("loaded", "skipped", "rejected")))
                       .select("batch_no", F.lit(table).alias("table_name"), "staged", "loaded", "skipped", "rejected", F.lit(before).alias("before")))
@@ -36,13 +36,20 @@ def audit_new_batches(spark: SparkSession, frames: dict[str, DataFrame], folder:
 
 
 def academic_incremental_load(spark: SparkSession, base: str, first_new_batch: int = 85) -> DataFrame:
-    """Fate of the rows of each new load file, applied to the registry of the earlier ones."""
+    """Fate of the rows of each new load file, applied to the written registry of the earlier ones."""
     frames = {table: read_table(spark, base, table) for table in A.TABLES}
-    return audit_new_batches(spark, frames, run_folder(spark, "academic_incremental_load"), first_new_batch)
+    part = lambda condition: {table: rows.where(condition) for table, rows in frames.items()}
+    old, new = part(F.col("batch_no") < first_new_batch), part(F.col("batch_no") >= first_new_batch)
+    folder = kept_folder(spark, f"academic_registry_before_{first_new_batch}", [table_path(base, table) for table in A.TABLES],
+                         lambda folder: A.apply_batches(spark, old, A.Registry(folder), "existing"))
+    return audit_new_batches(spark, new, A.Registry(folder, ("existing",)))
 
 
 def _as_text(value: Column, kind: str) -> Column:
-    return F.date_format(value, "yyyy-MM-dd HH:mm:ss") if kind == "timestamp" else value.cast("string")
+    if kind != "timestamp":
+        return value.cast("string")
+    in_utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), value.cast("timestamp_ntz"))
+    return F.date_format(in_utc, "yyyy-MM-dd HH:mm:ss")
 
 
 def ignored_changes(classified: DataFrame, given: DataFrame, table: str) -> DataFrame:

@@ -109,15 +109,21 @@ def input_state(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha256(repr((sorted(paths), *map(str, found))).encode()).hexdigest()[:24]
 
 
-def kept_table(spark: SparkSession, name: str, inputs: list[str], build: Callable[[], DataFrame]) -> DataFrame:
-    """The table that `build` makes from the input tables, written once and shared by all jobs and later sessions.
+def kept_folder(spark: SparkSession, name: str, inputs: list[str], build: Callable[[str], object]) -> str:
+    """A folder that `build` fills from the input tables, once for all jobs and later sessions.
 
     It is made again when a file of the inputs has changed. Of two sessions that make it at the same time, the first
     to finish decides.
     """
     note = os.path.join(_plain_root(spark), "tables", name, f"{input_state(spark, inputs)}.txt")
-    if read_text(spark, note) is None:
+    if (folder := read_text(spark, note)) is None:
         folder = run_folder(spark, name)
-        build().write.parquet(folder)
+        build(folder)
         write_text(spark, note, folder)
-    return spark.read.parquet(read_text(spark, note))
+        folder = read_text(spark, note)
+    return folder
+
+
+def kept_table(spark: SparkSession, name: str, inputs: list[str], build: Callable[[], DataFrame]) -> DataFrame:
+    """The table that `build` makes from the input tables, written once as a kept folder."""
+    return spark.read.parquet(kept_folder(spark, name, inputs, lambda folder: build().write.parquet(folder)))

@@ -7,9 +7,14 @@ last step, in ``batch_no`` order, as one group onto the kept registry: only
 the new rows are classified, against the keys, unique values and parents
 already loaded, so a month's files cost a month's work, not the history's.
 
-The registry's ``applied.json`` lists the committed groups.  It is replaced
-only after every table of a group is written, so a step cut short leaves the
-registry as it was, and the next step rewrites the same group.
+Each commit is a new numbered file below ``applied`` that lists the committed
+groups, written only after every table of a group is written.  A step cut
+short leaves the registry as it was, and the next step applies the same
+batches again.
+
+Rows may arrive for a batch that was already applied.  The registry then goes
+back to the groups before that batch, and all later batches are applied again
+with the late rows among them, so rows and ids are those of one whole load.
 """
 
 from __future__ import annotations
@@ -21,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.plans import academic as A
-from tabulon.session import folder_names, stream_folder
+from tabulon.session import folder_names, read_text, stream_folder, write_text
 from tabulon.streaming import common
 
 
@@ -56,10 +61,6 @@ def complete_through(highest: dict[str, int | None], drained: bool) -> int | Non
     return min(seen) - 1
 
 
-class LateRowsError(ValueError):
-    """Staged rows belong to a batch that was already applied."""
-
-
 def _staged_folders(spark: SparkSession, staged_root: str, table: str) -> list[str]:
     return [n for n in folder_names(spark, os.path.join(staged_root, table)) if n.startswith("mb-")]
 
@@ -76,71 +77,77 @@ def _unconsumed(spark: SparkSession, staged_root: str, table: str, names: list[s
     return df, ranges
 
 
-def committed_groups(registry_folder: str) -> list[dict]:
+def _commits(spark: SparkSession, registry_folder: str) -> list[str]:
+    return [name for name in folder_names(spark, os.path.join(registry_folder, "applied")) if name.endswith(".json")]
+
+
+def committed_groups(spark: SparkSession, registry_folder: str) -> list[dict]:
     """Groups applied so far, oldest first.
 
     Each entry names the group and its last batch (``through``), the staged
     micro-batch folders it consumed wholly, those it left pending (holding
     later batches) and each table's highest staged batch.
     """
-    path = os.path.join(registry_folder, "applied.json")
-    if not os.path.exists(path):
-        return []
-    with open(path, encoding="utf-8") as f:
-        return json.load(f)
+    commits = _commits(spark, registry_folder)
+    return json.loads(read_text(spark, os.path.join(registry_folder, "applied", commits[-1]))) if commits else []
 
 
-def _commit(registry_folder: str, groups: list[dict]) -> None:
-    os.makedirs(registry_folder, exist_ok=True)
-    path = os.path.join(registry_folder, "applied.json")
-    with open(path + ".next", "w", encoding="utf-8") as f:
-        json.dump(groups, f)
-    os.replace(path + ".next", path)
+def _commit(spark: SparkSession, registry_folder: str, groups: list[dict]) -> None:
+    path = os.path.join(registry_folder, "applied", f"{len(_commits(spark, registry_folder)):09d}.json")
+    text = json.dumps(groups)
+    write_text(spark, path, text)
+    if read_text(spark, path) != text:
+        raise RuntimeError(f"another job has committed {path}; run one job at a time on a registry")
+
+
+def _arrived(spark: SparkSession, staged_root: str, schemas: dict, groups: list[dict]) -> tuple[dict, dict, int | None]:
+    """What no group has consumed yet: rows and batch range of each micro-batch folder, by table.
+
+    Also the lowest batch among them that the groups have applied without these rows, if any.
+    """
+    last_group = groups[-1] if groups else {}
+    frames, ranges, late = {}, {}, []
+    for t in A.TABLES:
+        consumed = {name for g in groups for name in g["consumed"][t]}
+        names = [n for n in _staged_folders(spark, staged_root, t) if n not in consumed]
+        frames[t], found = _unconsumed(spark, staged_root, t, names, schemas[t])
+        ranges[t] = {n: found.get(n) for n in names}
+        late += [span[0] for n, span in found.items()
+                 if groups and n not in last_group["pending"][t] and span[0] <= last_group["through"]]
+    return frames, ranges, min(late, default=None)
 
 
 def apply_complete(spark: SparkSession, staged_root: str, schemas: dict, registry_folder: str,
                    drained: bool = True) -> A.Registry:
     """Apply the batches completed since the last commit; return the current registry.
 
-    Only micro-batch folders not yet wholly applied are read.  A newly staged
-    row whose batch was already applied raises :class:`LateRowsError` rather
-    than being dropped.
+    Only micro-batch folders not yet wholly applied are read, unless rows arrived late: then also those of the
+    batches that are applied again.
     """
-    groups = committed_groups(registry_folder)
+    groups = committed_groups(spark, registry_folder)
+    frames, ranges, late = _arrived(spark, staged_root, schemas, groups)
+    while late is not None:
+        groups = [g for g in groups if g["through"] < late]
+        frames, ranges, late = _arrived(spark, staged_root, schemas, groups)
     registry = A.Registry(registry_folder, tuple(g["group"] for g in groups))
-    last_group = groups[-1] if groups else {}
-    done = last_group.get("through")
-    consumed = {t: set() for t in A.TABLES}
-    for g in groups:
-        for t, names in g["consumed"].items():
-            consumed[t].update(names)
-    pending = {t: set(last_group.get("pending", {}).get(t, [])) for t in A.TABLES}
-    highest = dict(last_group.get("highest", {t: None for t in A.TABLES}))
-    frames, ranges, listed, late = {}, {}, {}, []
-    for t in A.TABLES:
-        names = listed[t] = [n for n in _staged_folders(spark, staged_root, t) if n not in consumed[t]]
-        frames[t], ranges[t] = _unconsumed(spark, staged_root, t, names, schemas[t])
-        if done is not None:
-            late += [f"{t}/{n}" for n in names
-                     if n not in pending[t] and n in ranges[t] and ranges[t][n][0] <= done]
-        tops = [hi for _, hi in ranges[t].values()] + ([highest[t]] if highest.get(t) is not None else [])
-        highest[t] = max(tops) if tops else None
-    if late:
-        raise LateRowsError(f"rows for batches through {done}, already applied, arrived in {sorted(late)}")
+    done = groups[-1]["through"] if groups else None
+    highest = {}
+    for t, spans in ranges.items():
+        tops = [span[1] for span in spans.values() if span] + [g["highest"][t] for g in groups[-1:] if g["highest"][t] is not None]
+        highest[t] = max(tops, default=None)
     last = complete_through(highest, drained)
     if last is None or (done is not None and last <= done):
         return registry
     lower = F.lit(True) if done is None else F.col("batch_no") > done
     group_rows = {t: df.where(lower & (F.col("batch_no") <= last)) for t, df in frames.items()}
-    name = f"through-{last:09d}"
+    # A group that is applied again gets a folder of its own: the committed one stays readable until the next commit.
+    name = f"through-{last:09d}-{len(_commits(spark, registry_folder)):09d}"
     registry = A.apply_batches(spark, group_rows, registry, name)
-    entry = {"group": name, "through": int(last), "highest": highest,
-             "consumed": {t: sorted(n for n in r if r[n][1] <= last) for t, r in ranges.items()},
-             "pending": {t: sorted(n for n in r if r[n][1] > last) for t, r in ranges.items()}}
     # Folders without rows hold nothing to apply.
-    for t in A.TABLES:
-        entry["consumed"][t] = sorted(entry["consumed"][t] + [n for n in listed[t] if n not in ranges[t]])
-    _commit(registry_folder, groups + [entry])
+    consumed = {t: sorted(n for n, span in spans.items() if not span or span[1] <= last) for t, spans in ranges.items()}
+    pending = {t: sorted(n for n in spans if n not in consumed[t]) for t, spans in ranges.items()}
+    _commit(spark, registry_folder, groups + [
+        {"group": name, "through": int(last), "highest": highest, "consumed": consumed, "pending": pending}])
     return registry
 
 

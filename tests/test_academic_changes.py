@@ -1,5 +1,9 @@
 """New load files on an existing registry, ignored corrections and timetable clashes, on small tables."""
 
+import os
+
+from pyspark.sql import functions as F
+
 from tabulon.plans import academic as A
 from tabulon.plans import academic_changes
 from tests.test_academic import ROWS, SCHEMAS
@@ -7,12 +11,15 @@ from tests.test_academic import ROWS, SCHEMAS
 
 def test_new_batches_end_in_the_registry_of_one_load(spark, scratch):
     frames = {table: spark.createDataFrame(rows, SCHEMAS[table]) for table, rows in ROWS.items()}
-    audit = {tuple(r)[:2]: tuple(r)[2:] for r in academic_changes.audit_new_batches(spark, frames, scratch + "/steps", 2).collect()}
+    part = lambda condition: {t: rows.where(condition) for t, rows in frames.items()}
+    existing = A.apply_batches(spark, part("batch_no < 2"), A.Registry(scratch + "/steps"), "existing")
+    audit = {tuple(r)[:2]: tuple(r)[2:] for r in academic_changes.audit_new_batches(spark, part("batch_no >= 2"), existing).collect()}
     assert audit == {
         (2, "departments"): (2, 0, 1, 1, 2), (2, "professors"): (1, 0, 0, 1, 1), (2, "students"): (2, 0, 1, 1, 1),
         (3, "courses"): (1, 0, 0, 1, 1), (2, "advisors"): (1, 0, 1, 0, 1), (2, "course_offerings"): (1, 0, 0, 1, 2),
         (2, "enrollments"): (5, 2, 1, 2, 2)}
-    whole, steps = A.load_registry_from(spark, frames, scratch + "/whole"), A.Registry(scratch + "/steps", ("existing", "new"))
+    new = next(name for name in os.listdir(scratch + "/steps/loaded/students") if name.startswith("new-"))
+    whole, steps = A.load_registry_from(spark, frames, scratch + "/whole"), A.Registry(scratch + "/steps", ("existing", new))
     for table in A.TABLES:
         rows = [sorted(map(str, registry.loaded(spark, table).collect())) for registry in (whole, steps)]
         assert rows[0] == rows[1]
@@ -42,3 +49,13 @@ def test_courses_clash_only_when_their_meetings_overlap(spark):
     enrollments = spark.createDataFrame(taken, "student_no string, course_code string, academic_year smallint, semester smallint, section_no smallint, status string")
     assert sorted(map(tuple, academic_changes.timetable_clashes(enrollments, offerings).collect())) == [
         ("s", 2024, 1, "A", 1, "A", 2), ("s", 2024, 1, "A", 1, "B", 1)]
+
+
+def test_times_are_shown_in_utc(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Seoul")
+        assert spark.sql("select timestamp'2024-01-01 10:00:00+09:00' as t").select(
+            academic_changes._as_text(F.col("t"), "timestamp")).first()[0] == "2024-01-01 01:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

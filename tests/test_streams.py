@@ -6,7 +6,6 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
-import pytest
 
 from tabulon.operators import validation as V
 from tabulon.plans import sales as S
@@ -80,43 +79,38 @@ def test_sales_streams_count_a_redelivered_file_once(spark):
     assert [r.file_name for r in sales_stream.bad_files(spark, out_q).collect()] == ["z.json"]
 
 
-def test_academic_stream_applies_new_batches_onto_the_kept_registry(spark):
+def test_academic_stream_keeps_the_registry_of_one_load(spark):
+    """Batches arrive in turn, one step is cut short, and rows of batch 2 arrive after batch 3 was applied."""
     base = tempfile.mkdtemp(prefix="stream-academic-")
     out = tempfile.mkdtemp(prefix="stream-academic-out-")
+    committed = lambda: [g["through"] for g in academic_stream.committed_groups(spark, os.path.join(out, "registry"))]
+    # With the late departments come parents of rows that were applied before.
+    late = lambda t, i, row: row[1] == 2 and (i % 2 == 0 or t == "departments")
 
-    def deliver(batches):
+    def deliver(name, chosen):
         for t, rows in TA.ROWS.items():
-            for b in batches:
-                add_file(spark, os.path.join(base, f"{t}.parquet"), f"batch-{b}",
-                         [r for r in rows if r[1] == b], TA.SCHEMAS[t])
+            add_file(spark, os.path.join(base, f"{t}.parquet"), name, [row for i, row in enumerate(rows) if chosen(t, i, row)], TA.SCHEMAS[t])
 
-    deliver([1])
+    deliver("one", lambda t, i, row: row[1] == 1)
     first = academic_stream.stream_step(spark, base, out, max_files=1)
-    assert [g["through"] for g in academic_stream.committed_groups(os.path.join(out, "registry"))] == [1]
-    assert first.loaded(spark, "students").count() == 1
+    assert committed() == [1] and first.loaded(spark, "students").count() == 1
 
-    deliver([2, 3])
-    # A step cut short after writing its group but before committing it.
-    staged = {t: academic_stream.staged_reader(spark, out)(t, spark.read.parquet(
-        os.path.join(base, f"{t}.parquet")).schema) for t in A.TABLES}
+    deliver("others", lambda t, i, row: row[1] > 1 and not late(t, i, row))
+    # A step cut short after writing part of its group, before committing it.
     academic_stream.stage_streams(spark, base, out, max_files=1)
-    A.apply_batches(spark, {t: df.where("batch_no > 1") for t, df in staged.items()}, first, "through-000000003")
-    final = academic_stream.stream_step(spark, base, out, max_files=1)
-    assert [g["through"] for g in academic_stream.committed_groups(os.path.join(out, "registry"))] == [1, 3]
-    again = academic_stream.stream_step(spark, base, out, max_files=1)
-    assert again.groups == final.groups
+    spark.range(3).write.parquet(first.path("loaded", "departments", "through-000000003-000000001"))
+    before = academic_stream.stream_step(spark, base, out, max_files=1)
+    assert committed() == [1, 3]
+
+    deliver("late", late)
+    after = academic_stream.stream_step(spark, base, out, max_files=1)
+    assert committed() == [1, 3] and after.groups[0] == before.groups[0] and after.groups[1] != before.groups[1]
+    assert academic_stream.stream_step(spark, base, out, max_files=1).groups == after.groups
 
     whole = A.load_registry(spark, base)
     for t in A.TABLES:
         for read in ("classified", "loaded"):
-            a = sorted(map(tuple, getattr(whole, read)(spark, t).collect()), key=str)
-            b = sorted(map(tuple, getattr(final, read)(spark, t).collect()), key=str)
+            a, b = (sorted(map(tuple, getattr(registry, read)(spark, t).collect()), key=str) for registry in (whole, after))
             assert a == b, (t, read)
-    audit = {r.table_name: r.staged for r in academic_stream.registry_audit(spark, final).collect()}
+    audit = {r.table_name: r.staged for r in academic_stream.registry_audit(spark, after).collect()}
     assert audit == {t: len(rows) for t, rows in TA.ROWS.items()}
-
-    # A made-up department row for batch 1, delivered after batch 1 was applied.
-    add_file(spark, os.path.join(base, "departments.parquet"), "late", [(9, 1, "LT", "Late", None)],
-             TA.SCHEMAS["departments"])
-    with pytest.raises(academic_stream.LateRowsError):
-        academic_stream.stream_step(spark, base, out, max_files=1)
