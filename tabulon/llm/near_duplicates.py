@@ -27,7 +27,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.llm.wordhash import SPACED, inside_texts, mix, windows, words
@@ -168,8 +168,9 @@ def _describe(size: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for sets in shingle_sets(batch.column(1), size):
-                yield pa.record_batch([batch.column(0).slice(sets.first, len(sets.ids)), pa.array(np.diff(sets.bounds), pa.int64()),
-                                       pa.array(sets.ids.view(np.int64)), sketches(sets)], names=["key", "n", "id", "sketch"])
+                own = (batch.column(i).slice(sets.first, len(sets.ids)) for i in (0, 2))
+                yield pa.record_batch([*own, pa.array(np.diff(sets.bounds), pa.int64()), pa.array(sets.ids.view(np.int64)), sketches(sets)],
+                                      names=["key", "digest", "n", "id", "sketch"])
     return describe
 
 
@@ -300,24 +301,30 @@ def components(edges: DataFrame, folder: str) -> DataFrame:
     return roots if roots is not None else edges.select(F.col("a").alias("id"), F.col("b").alias("root"))
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: `key`, n_shingles and component_id, the smallest key of its group.
+class Grouped(NamedTuple):
+    """sets: key, digest, n and id of every document; roots: id and root, equal for the classes of one group."""
+    sets: DataFrame
+    roots: DataFrame
 
-    Documents are linked if 100 * (common shingles) >= percent * (all shingles of both); a group is what links
-    connect. Shingles are runs of `shingle` words, A-Z read as a-z. Texts without words, and null, are linked with
-    nothing. Repeated rows are equal documents. Equal sets are recognised by 64-bit hashes.
-    """
+
+def _identity(key: str) -> Column:
+    """What tells documents apart and orders them: the key, nulls last, then a digest of the text."""
+    return F.struct(F.col(key).isNull().alias("keyless"), F.col(key).alias("key"), F.col("digest").alias("digest"))
+
+
+def grouped(docs: DataFrame, key: str, text: str, shingle: int, percent: int) -> Grouped:
+    """The classes of equal sets of shingles, and the groups that links between them form."""
     spark = docs.sparkSession
     folder = run_folder(spark, "near_duplicates")
-    read = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    read = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("digest"))
     kind = read.schema["key"].dataType.simpleString()
 
     def kept(rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    sets = kept(read.mapInArrow(_describe(shingle), f"key {kind}, n bigint, id bigint, sketch array<bigint>"), "sets")
-    classes = sets.where("n > 0").groupBy("id").agg(F.min("key").alias("first"), F.max("n").alias("n"), F.any_value("sketch").alias("sketch"))
+    sets = kept(read.mapInArrow(_describe(shingle), f"key {kind}, digest bigint, n bigint, id bigint, sketch array<bigint>"), "sets")
+    classes = sets.where("n > 0").groupBy("id").agg(F.min(_identity("key")).alias("first"), F.max("n").alias("n"), F.any_value("sketch").alias("sketch"))
 
     hashes = read.select("text").mapInArrow(_sign(shingle, percent), "hash bigint, id bigint")
     pairs = kept(hashes.withColumn("centre", F.first("id").over(Window.partitionBy("hash").orderBy("id")))
@@ -325,8 +332,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
     def with_shingles(some: DataFrame, name: str) -> DataFrame:
         """Pairs of a class and its centre, with the shingles of both."""
-        wanted = some.select(F.explode(F.array("id", "centre")).alias("id")).distinct().join(classes, "id").select("id", F.col("first").alias("key"))
-        shingles = kept(read.join(wanted, "key").select("text", "id").mapInArrow(_elements(shingle), "id bigint, shingles array<bigint>"), name)
+        wanted = some.select(F.explode(F.array("id", "centre")).alias("id")).distinct().join(classes, "id").select("id", "first")
+        same = read["key"].eqNullSafe(wanted["first.key"]) & (read["digest"] == wanted["first.digest"])
+        shingles = kept(read.join(wanted, same).select("text", "id").mapInArrow(_elements(shingle), "id bigint, shingles array<bigint>"), name)
         return some.join(shingles, "id").join(shingles.select(F.col("id").alias("centre"), F.col("shingles").alias("others")), "centre")
 
     def dealt(members: DataFrame, asking: str, columns: list[str]) -> DataFrame:
@@ -367,17 +375,44 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     found = dealt(stars.join(unlinked, "centre"), "not linked", ["id", "n", "size", "differ"]).applyInArrow(_link_block(percent), "a bigint, b bigint")
     roots = components(joined.unionByName(edge(stars.where("linked"))).unionByName(found), folder)
 
-    grouped = classes.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    smallest = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    by_class = grouped.join(smallest, "root").select("id", "component_id")
+    return Grouped(sets, classes.join(roots, "id", "left").select("id", F.col("first.key").alias("first"), F.coalesce("root", "id").alias("root")))
+
+
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
+    """One row per document: `key`, n_shingles and component_id, the smallest key of its group.
+
+    Documents are linked if 100 * (common shingles) >= percent * (all shingles of both); a group is what links
+    connect. Shingles are runs of `shingle` words, A-Z read as a-z. Texts without words, and null, are linked with
+    nothing. Repeated rows are equal documents. Documents with a null key take part like others; component_id is null
+    only if no document of the group has a key. Equal sets are recognised by 64-bit hashes.
+    """
+    sets, roots = grouped(docs, key, text, shingle, percent)
+    smallest = roots.groupBy("root").agg(F.min("first").alias("component_id"))
+    by_class = roots.join(smallest, "root").select("id", "component_id")
     return sets.join(by_class, "id", "left").select(
         F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "key").alias("component_id"))
 
 
-def without_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """`docs` with only the document of smallest doc_id of each group of near duplicates."""
-    first = near_duplicates(docs, shingle=shingle, percent=percent).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
+    """`docs` with one row of each group of near duplicates: that of the smallest key, nulls last.
+
+    Of rows that repeat a key and text one stays. All rows without words stay.
+    """
+    sets, roots = grouped(docs, key, text, shingle, percent)
+    rows = sets.where("n > 0").join(roots, "id").groupBy("root", _identity("key").alias("one")).agg(F.count("*").alias("copies"))
+    chosen = rows.groupBy("root").agg(F.min(F.struct("one", "copies")).alias("best")).select("best.one.key", "best.one.digest", "best.copies")
+    wordless = sets.where("n = 0").select("key", "digest").distinct().withColumn("copies", F.lit(1).cast("bigint"))
+    folder = run_folder(docs.sparkSession, "without_near_duplicates")
+    chosen.unionByName(wordless).write.parquet(folder)
+    stay = docs.sparkSession.read.parquet(folder)
+
+    def of(some: DataFrame) -> DataFrame:
+        return docs.join(some, docs[key].eqNullSafe(some["key"]) & (F.xxhash64(docs[text]) == some["digest"]), "left_semi")
+
+    repeated = stay.where("copies > 1")
+    if repeated.isEmpty():
+        return of(stay)
+    return of(stay.where("copies = 1")).unionByName(of(repeated).dropDuplicates([key, text]))
 
 
 def document_groups(spark: SparkSession, base: str) -> DataFrame:

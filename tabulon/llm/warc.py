@@ -212,7 +212,7 @@ def as_records(pages: DataFrame, key: str, uri: str, body: str, least: int = 100
 
     Of pages with equal payloads the one with the smallest key is a response, and the others are
     revisits of it; shorter payloads are all responses. A null body is an empty payload. Rows that
-    repeat a key and payload are the same kind of record each.
+    repeat a key and payload are the same kind of record each. A page with a null key is a response.
     """
     payload = F.coalesce(F.col(body), F.lit("")).cast("binary")
     rows = pages.select(F.col(key).alias("key"), F.col(uri).alias("target_uri"), payload.alias("payload")).select(
@@ -222,7 +222,7 @@ def as_records(pages: DataFrame, key: str, uri: str, body: str, least: int = 100
     # Short payloads get join values of their own, so they don't meet in one partition.
     match = F.when(F.col("payload_length") >= least, F.col("payload_digest")).otherwise(F.concat(F.lit("short "), F.col("key").cast("string")))
     record = lambda column: F.concat(F.lit("urn:page:"), F.col(column).cast("string"))
-    again = F.col("first").isNotNull() & (F.col("key") != F.col("first"))
+    again = F.coalesce(F.col("key") != F.col("first"), F.lit(False))
     return rows.withColumn("match", match).join(first, F.col("match") == F.col("same"), "left").select(
         record("key").alias("record_id"), F.when(again, "revisit").otherwise("response").alias("record_type"), "target_uri",
         F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),

@@ -74,3 +74,18 @@ def test_one_of_each_group_stays(spark):
     docs = spark.createDataFrame([(5, text, "x"), (3, text + " more", "y"), (9, "other", "z"), (8, "", None)], "doc_id long, text string, component_id string")
     assert sorted(row.doc_id for row in near_duplicates.without_near_duplicates(docs).collect()) == [3, 8, 9]
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_null_and_repeated_keys(spark):
+    """Made-up documents: near copies without keys, a chain through one of them, and rows that repeat a key."""
+    words = [f"w{i}" for i in range(100)]
+    text = lambda gone, more="": " ".join(words[gone:]) + more
+    rows = [(None, text(0)), (None, text(4)), (None, "quite other words in here"), (None, None), (7, text(8, " x")), (3, "one more text of words"), (3, "one more text of words"),
+            (3, "the same key but no near text"), (None, "lone words without any key"), (None, "LONE words without any key"), (None, ""), (None, "")]
+    docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, digest string").repartition(3)
+    found = near_duplicates.near_duplicates(docs).collect()
+    assert len(found) == len(rows) and sorted(row.component_id for row in found if row.n_shingles > 80) == [7, 7, 7]
+    stay = near_duplicates.without_near_duplicates(docs).collect()
+    assert {row.digest for row in stay} == {"x"} and sorted((row.doc_id or 0, (row.text or "").lower()) for row in stay) == sorted([
+        (0, "quite other words in here"), (0, ""), (0, ""), (0, ""), (7, text(8, " x")), (3, "one more text of words"), (3, "the same key but no near text"),
+        (0, "lone words without any key")])

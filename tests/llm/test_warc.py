@@ -58,3 +58,12 @@ def test_no_pages(spark, tmp_path):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     warc.as_records(none, "page_id", "url", "html").write.format("warc").mode("append").save(str(tmp_path / "none"))
     assert spark.read.format("warc").load(str(tmp_path / "none")).count() == 0
+
+
+def test_pages_with_a_null_key_keep_their_payload(spark, tmp_path):
+    warc.use_warc(spark)
+    pages = spark.createDataFrame([(None, "http://a", "x" * 300), (4, "http://b", "x" * 300), (None, "http://c", "y" * 200)], "page_id long, url string, html string")
+    warc.as_records(pages, "page_id", "url", "html").write.format("warc").mode("append").save(str(tmp_path / "keys"))
+    rows = {row.target_uri: row for row in spark.read.format("warc").load(str(tmp_path / "keys")).collect()}
+    assert {uri: (row.record_type, len(row.payload)) for uri, row in rows.items()} == {
+        "http://a": ("response", 300), "http://b": ("response", 300), "http://c": ("response", 200)}
