@@ -12,7 +12,8 @@ from __future__ import annotations
 import base64
 import re
 import unicodedata
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from heapq import heapify, heappop, heappush
 from itertools import islice
 
 import numpy as np
@@ -100,12 +101,6 @@ class Vocabulary:
                 if left is not None and right is not None:
                     pairs[left << 32 | right] = rank
         self._fill(np.fromiter(pairs, np.int64, len(pairs)), np.fromiter(pairs.values(), np.int32, len(pairs)))
-        left, right = self.keys[self.keys >= 0] >> 32, self.keys[self.keys >= 0] & 0xFFFFFFFF
-        merged = self.values[self.keys >= 0]
-        #: Tokens that never open the way to a merge of lower rank: all their occurrences can be made at once.
-        self.steady = np.ones(size, dtype=bool)
-        self.steady[left[merged < left]] = False
-        self.steady[right[merged < right]] = False
         self.forget()
 
     def _fill(self, keys: np.ndarray, values: np.ndarray) -> None:
@@ -170,22 +165,42 @@ class Vocabulary:
             after = at < width - 2
             ranks[line[after], at[after]] = self.pair_ranks(best[after], tokens[line[after], at[after] + 1])
 
+    @cached_property
+    def pairs(self) -> dict[int, int]:
+        """Rank of each merged pair, for single questions; made when the first long pre-token is met."""
+        used = self.keys >= 0
+        return dict(zip(self.keys[used].tolist(), self.values[used].tolist()))
+
     def merge_long(self, tokens: np.ndarray) -> np.ndarray:
-        """Merge one long pre-token, all occurrences of the lowest pair at once where that is the same."""
-        while len(tokens) > 1:
-            ranks = self.pair_ranks(tokens[:-1], tokens[1:])
-            best = ranks.min()
-            if best == NONE:
-                break
-            at = np.flatnonzero(ranks == best)
-            if not self.steady[best]:
-                at = at[:1]
-            elif len(at) > 1:  # in a run of overlapping pairs, every second one merges
-                run = np.concatenate([[0], np.cumsum(np.diff(at) > 1)])
-                at = at[(at - at[np.searchsorted(run, run)]) % 2 == 0]
-            tokens[at] = best
-            tokens = np.delete(tokens, at + 1)
-        return tokens
+        """Merge one long pre-token: a heap gives the leftmost pair of lowest rank, and links lead to its neighbours."""
+        ids, ranks = tokens.tolist(), self.pair_ranks(tokens[:-1], tokens[1:]).astype(np.int64)
+        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
+        places = np.flatnonzero(ranks != NONE)
+        heap = (ranks[places] << 32 | places).tolist()
+        heapify(heap)
+        current = [*ranks.tolist(), -1]  # rank of the pair that starts at each place now; -1 for none
+
+        def renew(place: int) -> None:
+            right = after[place]
+            current[place] = rank = self.pairs.get(ids[place] << 32 | ids[right], -1) if right < len(ids) else -1
+            if rank >= 0:
+                heappush(heap, rank << 32 | place)
+
+        while heap:
+            entry = heappop(heap)
+            rank, place = entry >> 32, entry & 0xFFFFFFFF
+            if current[place] != rank:
+                continue  # one of the two has been merged since
+            gone = after[place]
+            ids[place], ids[gone], current[gone] = rank, -1, -1
+            after[place] = after[gone]
+            if after[place] < len(ids):
+                before[after[place]] = place
+            renew(place)
+            if before[place] >= 0:
+                renew(before[place])
+        merged = np.array(ids, dtype=np.int32)
+        return merged[merged >= 0]
 
     def encode_distinct(self, pieces: list[str]) -> list[np.ndarray]:
         """Ids of each pre-token."""

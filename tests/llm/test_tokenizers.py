@@ -3,7 +3,9 @@
 import hashlib
 import os
 import random
+import time
 
+import numpy as np
 import pytest
 
 from tabulon.llm import byte_bpe, token_counts
@@ -64,3 +66,14 @@ def test_queries_over_documents(spark, data_dir):
         assert row.decoded_sha256 == hashlib.sha256(texts.pop(row.doc_id).encode()).hexdigest()
     assert not texts
     assert all(row.over_limit == (row.n_tokens > 4096) for row in token_counts.document_token_counts(spark, base).collect())
+
+
+def test_a_word_of_a_million_letters():
+    """It is merged to the end within seconds; shorter long words are compared with the library above."""
+    own = byte_bpe.Vocabulary(token_counts.read_model(name=byte_bpe.RANK_FILE))
+    word = "".join(random.Random(9).choices("abcdefghijklmnopqrstuvwxyz", k=1_000_000))
+    start = time.process_time()
+    ids = own.encode_distinct([word])[0]
+    assert time.process_time() - start < 60
+    assert own.decode(ids.astype(np.int64))[0].tobytes().decode() == word
+    assert (own.pair_ranks(ids[:-1], ids[1:]) == byte_bpe.NONE).all()
