@@ -1,8 +1,10 @@
 """Deletes lines that occurred earlier in the corpus: runs of two or more, and single long ones.
 
-Every two successive lines of a document have a hash, and so has every line of LONG words or more. Lines go
-if their hash has an earlier place in the corpus. So every repeated run goes as a whole, whatever stands
-around it, and a single short line, such as a heading or a greeting, stays.
+Every line has a hash. Of each window of two successive lines the smaller hash is a fingerprint, so two texts that
+share a run of two lines share a fingerprint, whatever stands around the run. Each fingerprint is matched with the
+first place in the corpus where it has the same other line in its window. The match is extended over the lines before
+and after it as far as both texts agree, and the later run goes. A line of LONG words or more is a fingerprint by
+itself and goes also without a repeated neighbour. A single short line, such as a heading or a greeting, stays.
 
 Earlier means a smaller key, or the same document further up. Blank lines don't count and stay.
 """
@@ -23,27 +25,47 @@ def _document(key: str, text: str) -> Column:
     return F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("digest")).alias("doc")
 
 
-def fingerprints(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """hash and place (doc, at, until) of every two successive lines and every long line; at and until are line numbers."""
+def line_hashes(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """doc and, in order, its lines that aren't blank: `lines` (hash, at, long), at being the line's number."""
     numbered = F.transform(F.split(text, "\n", -1), lambda line, i: F.struct(
         F.when(line.rlike(WORD), F.xxhash64(line)).alias("hash"), i.alias("at"),
         line.rlike(f"^{SPACE}*+(?:{WORD}++{SPACE}++){{{LONG - 1}}}{WORD}").alias("long")))
-    lines = F.col("lines")
-    pairs = F.zip_with(F.slice(lines, 1, F.greatest(F.size(lines) - 1, F.lit(0))), F.slice(lines, 2, F.size(lines)), lambda a, b: F.struct(
-        F.xxhash64(a["hash"], b["hash"]).alias("hash"), a["at"].alias("at"), b["at"].alias("until")))
-    single = F.transform(F.filter(lines, lambda line: line["long"]), lambda line: F.struct(
-        line["hash"].alias("hash"), line["at"].alias("at"), line["at"].alias("until")))
     return (docs.select(_document(key, text), F.filter(numbered, lambda line: line["hash"].isNotNull()).alias("lines"))
-            .select("doc", F.explode(F.concat(pairs, single)).alias("print"))
-            .select("print.hash", F.struct("doc", "print.at", "print.until").alias("place")))
+            .where(F.size("lines") > 0).groupBy("doc").agg(F.first("lines").alias("lines")))
+
+
+def fingerprints(lines: DataFrame) -> DataFrame:
+    """hash, doc and place (index in lines): the smaller line of every window, told apart by the other, and every long line."""
+    own = F.transform("lines", lambda line, i: F.struct(line["hash"].alias("hash"), i.alias("place"), line["long"].alias("long")))
+    following = F.slice("lines", 2, F.size("lines"))
+
+    def smaller(line: Column, after: Column) -> Column:
+        first = line["hash"] <= after["hash"]
+        return F.when(after.isNotNull(), F.struct(
+            F.xxhash64(F.least(line["hash"], after["hash"]), F.greatest(line["hash"], after["hash"]), first).alias("hash"),
+            F.when(first, line["place"]).otherwise(line["place"] + 1).alias("place")))
+
+    windows = F.filter(F.zip_with(own, following, smaller), lambda found: found.isNotNull())
+    alone = F.transform(F.filter(own, lambda line: line["long"]), lambda line: F.struct(line["hash"].alias("hash"), line["place"].alias("place")))
+    return lines.select("doc", F.explode(F.concat(windows, alone)).alias("print")).select("print.hash", "doc", "print.place")
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """doc and `gone`, the numbers of its lines that were seen earlier."""
-    prints = fingerprints(docs, key, text)
-    first = prints.groupBy("hash").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last").drop("last")
-    return (prints.join(first, "hash").where("place > first").groupBy("place.doc")
-            .agg(F.array_distinct(F.flatten(F.collect_list(F.array("place.at", "place.until")))).alias("gone")))
+    lines = line_hashes(docs, key, text)
+    prints = fingerprints(lines)
+    first = prints.groupBy("hash").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    # One row for each pair of texts and each distance between their lines, however many fingerprints agree.
+    matches = (prints.join(first, "hash").where(F.struct("doc", "place") > F.col("first"))
+               .select("doc", F.col("first.doc").alias("source"), (F.col("place") - F.col("first.place")).alias("shift")).distinct())
+    source = lines.select(F.col("doc").alias("source"), F.transform("lines", lambda line: line["hash"]).alias("earlier"))
+    equal = F.transform("lines", lambda line, i: F.coalesce(
+        (i >= F.col("shift")) & (line["hash"] == F.get(F.col("earlier"), i - F.col("shift"))), F.lit(False)))
+    same = lambda i: F.coalesce(F.get(F.col("equal"), i), F.lit(False))
+    seen = F.filter(F.transform("lines", lambda line, i: F.when(same(i) & (line["long"] | same(i - 1) | same(i + 1)), line["at"])),
+                    lambda at: at.isNotNull())
+    return (matches.join(lines, "doc").join(source, "source").withColumn("equal", equal).select("doc", seen.alias("gone"))
+            .groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone")).where(F.size("gone") > 0))
 
 
 def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
