@@ -15,10 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.llm.wordhash import SPACED, Words, inside_texts, mix, windows, words
+from tabulon.llm.wordhash import ALPHANUMERIC, SPACED, Words, inside_texts, mix, windows, words
 
-#: Documents that train the linear model, about, and its number of weights.
-TRAINING_DOCS, WEIGHTS = 8_000, 1 << 16
+#: Different documents that train the linear model, about, the words that it reads of each at most, and its number of weights.
+TRAINING_DOCS, TRAINING_WORDS, WEIGHTS = 8_000, 2_000, 1 << 16
+#: Labelled documents that teach toxic words, about, and the documents that speak against a word from the start.
+LABELLED_DOCS, DOUBT = 50_000, 10
 #: A document is rejected if the model finds it bad with at least this probability.
 REJECT = 0.6
 #: Share of good documents that a heuristic calls bad at most, and share of its own kind of bad ones at least.
@@ -101,14 +103,17 @@ def pattern_probabilities(patterns: np.ndarray, counts: np.ndarray, rounds: int
     return 1 - share[:, 0]
 
 
-def fit_linear(numbers: list[np.ndarray], target: np.ndarray, rounds: int = 150) -> np.ndarray:
-    """Logistic regression on the shares of hashed words; the last weight is the intercept. Both classes weigh the same."""
+def fit_linear(numbers: list[np.ndarray], target: np.ndarray, copies: np.ndarray, rounds: int = 150) -> np.ndarray:
+    """Logistic regression on the shares of hashed words; the last weight is the intercept.
+
+    A text weighs as much as its copies, and both classes weigh the same.
+    """
     sizes = np.array([len(n) for n in numbers])
     row, column = np.repeat(np.arange(len(numbers)), sizes), np.concatenate(numbers)
     pair, count = np.unique(row * WEIGHTS + column, return_counts=True)
     row, column = pair // WEIGHTS, pair % WEIGHTS
     value = np.sqrt(count / sizes[row])  # rare endings count for more than in proportion
-    balance = np.where(target > 0.5, 0.5 / max(1, (target > 0.5).sum()), 0.5 / max(1, (target <= 0.5).sum()))
+    balance = 0.5 * copies / np.where(target > 0.5, max(1, copies[target > 0.5].sum()), max(1, copies[target <= 0.5].sum()))
     weights, squares = np.zeros(WEIGHTS + 1), np.full(WEIGHTS + 1, 1e-8)
     for _ in range(rounds):
         z = np.bincount(row, value * weights[column], minlength=len(numbers)) + weights[-1]
@@ -129,8 +134,12 @@ def score(part: Words, weights: np.ndarray) -> np.ndarray:
     return np.where(sizes > 0, 1 / (1 + np.exp(-np.clip(z, -50, 50))), 0.0)
 
 
-def train(docs: DataFrame, text: str = "text", training_docs: int = TRAINING_DOCS) -> np.ndarray:
-    """The linear model's weights. The votes of all documents are counted; about `training_docs` of them train the model."""
+def train(docs: DataFrame, text: str = "text", training_docs: int = TRAINING_DOCS, training_words: int = TRAINING_WORDS) -> np.ndarray:
+    """The linear model's weights. The votes of all documents are counted.
+
+    About `training_docs` different texts train the model, however many copies they have, each with up to
+    `training_words` evenly spaced words.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(3 ** len(HEURISTICS), dtype=np.int64)
         for batch in batches:
@@ -152,18 +161,19 @@ def train(docs: DataFrame, text: str = "text", training_docs: int = TRAINING_DOC
         rows = []
         for part in words(texts, SPACED):
             found = features(part).astype(np.uint16)
-            rows += [{"pattern": int(p), "words": found[a:b].tobytes()} for p, a, b in zip(
+            rows += [{"pattern": int(p), "words": found[a:b][::max(1, -(-(b - a) // training_words))].tobytes()} for p, a, b in zip(
                 votes(part) @ 3 ** np.arange(len(HEURISTICS)), part.bounds[:-1].tolist(), part.bounds[1:].tolist())]
         return pa.array(rows, pa.struct([("pattern", pa.int32()), ("words", pa.binary())]))
 
-    # An even sample by hash, the same in every run. Of a long text, the model learns from evenly spaced words.
+    # An even sample of the different texts by hash, the same in every run; copies are counted before they meet.
     share = min(1.0, training_docs / counts.sum())
-    sample = docs.where((F.pmod(F.xxhash64(text, F.lit(7)), F.lit(1 << 30)) < int(share * (1 << 30))) & (F.length(text) > 0))
-    rows = [(row[0], np.frombuffer(row[1], np.uint16)) for row in sample.select(describe(text).alias("d")).select("d.*").toLocalIterator() if row[1]]
-    rows = [(pattern, found[::-(-len(found) // 2000)].astype(np.int64)) for pattern, found in rows]
+    sample = (docs.where((F.pmod(F.xxhash64(text, F.lit(7)), F.lit(1 << 30)) < int(share * (1 << 30))) & (F.length(text) > 0))
+              .groupBy(F.xxhash64(text).alias("digest")).agg(F.any_value(text).alias("text"), F.count("*").alias("copies")))
+    rows = [row for row in sample.select(describe("text").alias("d"), "copies").select("d.*", "copies").toLocalIterator() if row.words]
     if not rows:
         return np.zeros(WEIGHTS + 1)
-    return fit_linear([found for _, found in rows], bad[[pattern for pattern, _ in rows]])
+    return fit_linear([np.frombuffer(row.words, np.uint16).astype(np.int64) for row in rows], bad[[row.pattern for row in rows]],
+                      np.array([row.copies for row in rows], dtype=float))
 
 
 def with_quality(docs: DataFrame, text: str = "text", training_docs: int = TRAINING_DOCS) -> DataFrame:
@@ -180,6 +190,62 @@ def with_quality(docs: DataFrame, text: str = "text", training_docs: int = TRAIN
     return docs.withColumn("bad", rate(F.col(text))).withColumn("kept", F.col("bad") < REJECT)
 
 
+def toxic_words(docs: DataFrame, labels: DataFrame, key: str, text: str, labelled_docs: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes, in order, of the words that labelled toxic documents have more than others, and the share toxic of the documents with each.
+
+    About `labelled_docs` documents teach them. A share counts DOUBT further documents that are as toxic as all are on average,
+    so a word of few documents says little.
+    """
+    marked = labels.where(F.col("toxic").isNotNull() & F.col(key).isNotNull()).groupBy(key).agg(F.max("toxic").cast("int").alias("toxic"))
+    n, usual = marked.agg(F.count("*"), F.avg("toxic")).first()
+    if not n:
+        return np.zeros(0, np.uint64), np.zeros(0)
+    some = marked.where(F.pmod(F.xxhash64(key, F.lit(3)), F.lit(1 << 30)) < int(min(1.0, labelled_docs / n) * (1 << 30)))
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in words(batch.column(0), ALPHANUMERIC, fold_case=True):
+                owner = np.repeat(np.arange(len(part.bounds) - 1), np.diff(part.bounds))
+                once = np.unique(np.stack([owner.astype(np.uint64), part.hashes]), axis=1) if len(owner) else np.zeros((2, 0), np.uint64)
+                toxic = batch.column(1).to_numpy()[part.first + once[0].astype(np.int64)]
+                yield pa.record_batch([pa.array(once[1].view(np.int64)), pa.array(toxic.astype(np.int32))], names=["word", "toxic"])
+
+    share = (F.sum("toxic") + DOUBT * usual) / (F.count("*") + DOUBT)
+    found = (docs.select(F.col(key), F.col(text).alias("text")).join(some, key).select("text", "toxic").mapInArrow(meet, "word bigint, toxic int")
+             .groupBy("word").agg(share.alias("share")).where(F.col("share") > 2 * usual + 0.1).collect())
+    hashes = np.array([row.word for row in found], dtype=np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    return hashes[order], np.array([row.share for row in found], dtype=float)[order]
+
+
+def with_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", labelled_docs: int = LABELLED_DOCS) -> DataFrame:
+    """`docs` with `toxicity`: among labelled documents, the share toxic of those with the text's most telling word.
+
+    From about one half on, a document is probably toxic. A text without telling words, or null, has 0. `labels` has the
+    key and `toxic`, 0 or 1; a document labelled several times is toxic if one label says so.
+    """
+    telling = docs.sparkSession.sparkContext.broadcast(toxic_words(docs, labels, key, text, labelled_docs))
+
+    @F.arrow_udf("double")
+    def rate(texts: pa.Array) -> pa.Array:
+        hashes, shares = telling.value
+        out = [np.zeros(0)]
+        for part in words(texts, ALPHANUMERIC, fold_case=True):
+            worst = np.zeros(len(part.bounds) - 1)
+            if len(hashes):
+                at = np.minimum(np.searchsorted(hashes, part.hashes), len(hashes) - 1)
+                hit = np.flatnonzero(hashes[at] == part.hashes)
+                np.maximum.at(worst, np.searchsorted(part.bounds, hit, side="right") - 1, shares[at[hit]])
+            out.append(worst)
+        return pa.array(np.concatenate(out))
+
+    return docs.withColumn("toxicity", rate(F.col(text)))
+
+
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
-    """The probability that each document is of poor quality, and whether it is kept."""
-    return with_quality(spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")).select("doc_id", "bad", "kept")
+    """The probability that each document is of poor quality, whether it is kept, and how toxic its words are.
+
+    Toxic documents are often well written, so `kept` doesn't depend on `toxicity`.
+    """
+    docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
+    return with_toxicity(with_quality(docs), spark.read.parquet(f"{base}/labels.parquet")).select("doc_id", "bad", "kept", "toxicity")

@@ -56,9 +56,27 @@ def test_cutoffs_hold_the_risk_and_need_enough_labels(spark):
 def test_rules_and_classifier_follow_held_out_labels(spark, data_dir):
     base = os.path.join(data_dir, "sf0.1")
     labels = spark.read.parquet(f"{base}/labels.parquet")
-    for verdicts in (quality_classifier.document_quality(spark, base), quality_rules.document_verdicts(spark, base).where("not base_failed")):
+    for verdicts, kept_bad in ((quality_classifier.document_quality(spark, base), 0.05),
+                               (quality_rules.document_verdicts(spark, base).where("not base_failed"), 0.8)):
         share = {row.quality: row.kept for row in verdicts.join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
-        assert share[1] > 0.97 and share[0] < share[1] - 0.15
+        assert share[1] > 0.97 and share[0] < kept_bad
+
+
+def test_toxic_words_are_learned_from_labels(spark, data_dir):
+    """Half of the labels teach the words, and the other half tests them."""
+    base = os.path.join(data_dir, "sf0.1")
+    docs, labels = spark.read.parquet(f"{base}/documents.parquet"), spark.read.parquet(f"{base}/labels.parquet")
+    rated = quality_classifier.with_toxicity(docs, labels.where("doc_id % 2 = 0")).join(labels.where("doc_id % 2 = 1"), "doc_id")
+    caught = {row.toxic: row.share for row in rated.groupBy("toxic").agg(F.avg((F.col("toxicity") > 0.5).cast("int")).alias("share")).collect()}
+    assert caught[1] > 0.75 and caught[0] < 0.02
+
+
+def test_copies_weigh_but_do_not_fill_the_sample():
+    """A text with ten copies counts like ten rows of it."""
+    texts, target = [np.array([1, 2]), np.array([3]), np.array([2, 4])], np.array([0.0, 1.0, 1.0])
+    once = quality_classifier.fit_linear(texts, target, np.array([1.0, 10.0, 1.0]))
+    rows = quality_classifier.fit_linear([texts[0], *[texts[1]] * 10, texts[2]], np.array([0.0] + [1.0] * 11), np.ones(12))
+    assert np.allclose(once, rows)
 
 
 def test_votes_agreeing_and_lone_are_both_bad():
@@ -89,4 +107,7 @@ def test_odd_rows_are_kept_and_empty_tables_pass(spark):
     labels = spark.createDataFrame([(1, 1), (None, 1)], "doc_id long, quality int")
     assert quality_rules.judge(docs, labels).count() == quality_classifier.with_quality(docs).count() == len(TEXTS) + 1
     assert all(row.kept for row in quality_classifier.with_quality(docs).collect() if not (row.text or "").strip())
+    toxic = spark.createDataFrame([(1, 1), (1, 1), (3, None), (None, 1)], "doc_id long, toxic int")
+    assert {row.toxicity for row in quality_classifier.with_toxicity(docs, toxic).collect()} == {0.0}
+    assert quality_classifier.with_toxicity(docs.limit(0), toxic.limit(0)).count() == 0
     assert quality_classifier.with_quality(docs.limit(0)).count() == quality_rules.judge(docs.limit(0), labels).count() == 0
