@@ -211,7 +211,8 @@ def toxic_words(docs: DataFrame, labels: DataFrame, key: str, text: str, labelle
                 yield pa.record_batch([pa.array(once[1].view(np.int64)), pa.array(toxic.astype(np.int32))], names=["word", "toxic"])
 
     share = (F.sum("toxic") + DOUBT * usual) / (F.count("*") + DOUBT)
-    found = (docs.select(F.col(key), F.col(text).alias("text")).join(some, key).select("text", "toxic").mapInArrow(meet, "word bigint, toxic int")
+    # The sample holds about `labelled_docs` keys, so it is broadcast and no text is shuffled.
+    found = (docs.select(F.col(key), F.col(text).alias("text")).join(F.broadcast(some), key).select("text", "toxic").mapInArrow(meet, "word bigint, toxic int")
              .groupBy("word").agg(share.alias("share")).where(F.col("share") > 2 * usual + 0.1).collect())
     hashes = np.array([row.word for row in found], dtype=np.int64).view(np.uint64)
     order = np.argsort(hashes)
