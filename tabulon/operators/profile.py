@@ -90,19 +90,20 @@ def describe_categorical(df: DataFrame, columns: Named, order: list[str]) -> Dat
     """Non-null count, distinct count, most frequent value and its frequency.
 
     A tie for the most frequent value goes to the value whose first row comes
-    first in ``order``.  Counting is a partial aggregate per (column, value).
+    first in ``order``.  Values are counted without looking at ``order``; first
+    rows are only sought for values that tie at the top.
     """
-    counted = (_long_form(df, columns, order).where(F.col("value").isNotNull())
-               .groupBy("column_name", "value")
-               .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*order)).alias("first")))
-    ranking = F.struct((-F.col("n")).alias("neg_n"), F.col("first"))
+    counted = (_long_form(df, columns).where(F.col("value").isNotNull())
+               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
     per_column = counted.groupBy("column_name").agg(
-        F.sum("n").cast("bigint").alias("count"),
-        F.count(F.lit(1)).cast("bigint").alias("unique"),
-        F.min_by(F.struct("value", "n"), ranking).alias("_top"))
-    return per_column.select("column_name", "count", "unique",
-                             F.col("_top.value").alias("top"),
-                             F.col("_top.n").cast("bigint").alias("freq"))
+        F.sum("n").cast("bigint").alias("count"), F.count(F.lit(1)).cast("bigint").alias("unique"), F.max("n").alias("freq"))
+    leaders = counted.join(per_column.select("column_name", F.col("freq").alias("n")), ["column_name", "n"])
+    ties = leaders.groupBy("column_name").agg(F.count(F.lit(1)).alias("tied"), F.min("value").alias("value"))
+    tied = leaders.join(ties.where("tied > 1").select("column_name"), "column_name", "left_semi")
+    firsts = (_long_form(df, columns, order).join(tied.select("column_name", "value"), ["column_name", "value"], "left_semi")
+              .groupBy("column_name").agg(F.min_by("value", F.struct(*order)).alias("first")))
+    return (per_column.join(ties, "column_name").join(firsts, "column_name", "left")
+            .select("column_name", "count", "unique", F.coalesce("first", "value").alias("top"), F.col("freq").cast("bigint").alias("freq")))
 
 
 def cardinality(df: DataFrame, columns: Named) -> DataFrame:

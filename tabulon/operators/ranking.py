@@ -96,42 +96,46 @@ def places_in_groups(df: DataFrame, group: str, hash_col: str, tie_columns: list
     return keyed.join(before, [group, "_bucket"]).withColumn(out, F.col("_before") + inside - 1).drop("_bucket", "_before")
 
 
+def in_ranges(counted: DataFrame, order: list[str], job: str) -> DataFrame:
+    """Add ``part``: rows dealt into ranges of similar size along ``order``.
+
+    Ranges depend on a sample, so they are written once and never drawn again.
+    """
+    folder = run_folder(counted.sparkSession, job)
+    counted.repartitionByRange(*order).withColumn("part", F.spark_partition_id()).write.parquet(folder)
+    return counted.sparkSession.read.parquet(folder)
+
+
+def total_below(placed: DataFrame, keys: list[str], order: str, count: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``count`` over rows of the same ``keys`` that come before a row in ``order``.
+
+    ``placed`` has the ``part`` that :func:`in_ranges` gives, and no two rows equal in keys and order. Running totals
+    over the parts, then within each, spare any task a whole group.
+    """
+    first = Window.unboundedPreceding
+    offset = F.sum("_part_total").over(Window.partitionBy(*keys).orderBy("part").rowsBetween(first, -1))
+    offsets = placed.groupBy(*keys, "part").agg(F.sum(count).alias("_part_total")).select(
+        *keys, "part", F.coalesce(offset, F.lit(0)).alias("_offset"))
+    inside = F.sum(count).over(Window.partitionBy(*keys, "part").orderBy(order).rowsBetween(first, -1))
+    return (placed.withColumn("_inside", F.coalesce(inside, F.lit(0))).join(offsets, [*keys, "part"])
+            .withColumn(out, F.col("_offset") + F.col("_inside")).drop("_offset", "_inside"))
+
+
 def exact_roc_auc(scores: DataFrame, label: str, score: str) -> DataFrame:
     """Exact ROC AUC, ties counting half: sum(pos * (neg_below + neg / 2)) / (P * N).
 
-    Rows are first collapsed to distinct scores.  Scores are bucketed by value
-    (2**20 fine buckets over the score range), the negatives below each bucket
-    come from running totals over bucket counts, and the running count inside
-    a bucket is a window over that bucket's distinct scores only.
+    Rows are first collapsed to distinct scores, which are dealt into ranges of similar size,
+    however closely they crowd.
     """
-    per_score = scores.groupBy(F.col(score).cast("double").alias("_s")).agg(
-        F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg"))
-    bounds = per_score.agg(F.min("_s").alias("lo"), F.max("_s").alias("hi")).first()
-    spark = scores.sparkSession
-    if bounds["lo"] is None:
-        return spark.createDataFrame([(None,)], "roc_auc double")
-    lo, hi = bounds["lo"], bounds["hi"]
-    n_buckets = 1 << HASH_BUCKET_BITS
-    width = (hi - lo) / n_buckets if hi > lo else 1.0
-    bucket = F.least(F.floor((F.col("_s") - F.lit(lo)) / F.lit(width)), F.lit(n_buckets - 1)).cast("long")
-    keyed = per_score.withColumn("_b", bucket)
-    per_bucket = keyed.groupBy("_b").agg(F.sum("_neg").alias("_bneg"))
-    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.withColumn("_neg_before_bucket",
-                                    F.coalesce(F.sum("_bneg").over(before), F.lit(0)))
-    inside = Window.partitionBy("_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    within = keyed.withColumn("_neg_before_in", F.coalesce(F.sum("_neg").over(inside), F.lit(0)))
-    joined = within.join(offsets.select("_b", "_neg_before_bucket"), "_b")
-    below = F.col("_neg_before_bucket") + F.col("_neg_before_in")
-    total = joined.agg(
-        F.sum(F.col("_pos") * (below.cast("double") + F.col("_neg") / 2.0)).alias("_num"),
-        F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"))
-    return total.select(F.when((F.col("_p") > 0) & (F.col("_n") > 0),
-                               F.col("_num") / (F.col("_p").cast("double") * F.col("_n")))
+    per_score = scores.where(F.col(score).isNotNull()).groupBy(F.col(score).cast("double").alias("score")).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+    ranked = total_below(in_ranges(per_score, ["score"], "exact_roc_auc"), [], "score", "neg", "below")
+    total = ranked.agg(F.sum(F.col("pos") * (F.col("below").cast("double") + F.col("neg") / 2.0)).alias("wins"),
+                       F.sum("pos").alias("p"), F.sum("neg").alias("n"))
+    return total.select(F.when((F.col("p") > 0) & (F.col("n") > 0), F.col("wins") / (F.col("p").cast("double") * F.col("n")))
                         .alias("roc_auc"))
 
 
-
 def exact_quantiles(df: DataFrame, columns: list[tuple[str, str]], probabilities: list[float],
                     by: str | None = None) -> DataFrame:
     """One row per column (and value of ``by``): column_name, q0, q1, ... for the probabilities.
@@ -141,16 +145,12 @@ def exact_quantiles(df: DataFrame, columns: list[tuple[str, str]], probabilities
     ranges of similar size.  Running totals over the ranges, then within each, give the positions
     that every value covers, so no task holds more than one range.
     """
-    spark = df.sparkSession
     keys = ["column_name"] + ([by] if by else [])
     values = F.array(*[F.struct(F.lit(name).alias("column_name"), F.col(c).cast("double").alias("value"))
                        for name, c in columns])
     counted = (df.select(*keys[1:], F.inline(values)).where(F.col("value").isNotNull())
                .groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n")))
-    # Written once: ranges depend on a sample, so they must not be drawn again.
-    folder = run_folder(spark, "exact_quantiles")
-    counted.repartitionByRange(*keys, "value").withColumn("part", F.spark_partition_id()).write.parquet(folder)
-    counted = spark.read.parquet(folder)
+    counted = in_ranges(counted, [*keys, "value"], "exact_quantiles")
     column = Window.partitionBy(*keys)
     parts = counted.groupBy(*keys, "part").agg(F.sum("n").alias("part_rows")).select(
         *keys, "part", F.sum("part_rows").over(column).alias("total"),

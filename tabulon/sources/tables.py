@@ -12,14 +12,14 @@ def table_path(base: str, name: str) -> str:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Rebalance a scan that yields fewer partitions than there are cores.
+    """Rebalance the scan of a small table that yields far fewer partitions than there are cores.
 
-    A table stored as one Parquet row group scans as a single task, and every
-    narrow step after it would run on one core.  Large inputs already split
-    into many more partitions than cores, so for them this adds no shuffle.
+    Spark already splits a scan by the number of cores, but into pieces of at least
+    ``spark.sql.files.openCostInBytes`` (4 MB).  Only a table below that size per core can fill less
+    than half of the cores, so no large table is shuffled here.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if 2 * df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 
