@@ -198,7 +198,7 @@ def classify(rows: DataFrame, spec: TableSpec, parents: dict[str, DataFrame], ma
                     F.coalesce(F.col("column_name"), unique_rule).alias("column_name"))
 
 
-def _resolve_ids(loaded: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
+def resolve_ids(loaded: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
     """Add ``<parent>_id`` for each reference; a reference with a null part gives null."""
     out = loaded
     for ref in spec.references:
@@ -252,7 +252,7 @@ def _load_tables(spark: SparkSession, frames: dict[str, DataFrame], out: Registr
         start = 1
         if prior:
             start = 1 + (prior.loaded(spark, name).agg(F.max("id")).first()[0] or 0)
-        with_ids = _resolve_ids(dense_ids(loaded, "load_seq", start=start), spec, parents)
+        with_ids = resolve_ids(dense_ids(loaded, "load_seq", start=start), spec, parents)
         with_ids.write.mode("overwrite").parquet(out.path("loaded", name, group))
         parents[name] = spark.read.parquet(out.path("loaded", name, group))
         if prior:
