@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tabulon.llm.wordhash import ALPHANUMERIC, windows, words
 
 #: Characters of item text in a block, and words in a shingle.
-BLOCK_CHARS, SHINGLE = 20_000_000, 3
+BLOCK_CHARS, SHINGLE = 10_000_000, 3
 FOUND = "n_words bigint, spans array<struct<start:int,end:int>>, items array<string>"
 
 
@@ -30,7 +30,7 @@ class Lookup:
 
     def __init__(self, values: np.ndarray):
         self.values = np.unique(values)
-        bits = max(16, int(len(self.values) * 32).bit_length())
+        bits = max(16, int(len(self.values) * 8).bit_length())
         self.mask = np.uint64((1 << bits) - 1)
         self.table = np.zeros(1 << bits, dtype=bool)
         self.table[self.values & self.mask] = True
@@ -44,35 +44,43 @@ class Lookup:
 
 
 class ItemWindows:
-    """All windows of a block of items; `groups` has those of each length."""
+    """All windows of a block of items, as places in one row of word hashes; `groups` has those of each length."""
 
     def __init__(self, items: list[tuple[str | None, str]], window: int):
         self.names = [name for name, _ in items]
-        own: dict[int, list[tuple[np.ndarray, int]]] = {}
+        own: dict[int, list[tuple[int, int, int]]] = {}
+        parts, before = [np.zeros(0, np.uint64)], 0
         for part in words(pa.array([text for _, text in items], pa.string()), ALPHANUMERIC, fold_case=True):
             for i, (a, b) in enumerate(zip(part.bounds[:-1].tolist(), part.bounds[1:].tolist())):
                 if length := min(window, b - a):
-                    views = np.lib.stride_tricks.sliding_window_view(part.hashes[a:b], length)
-                    own.setdefault(length, []).append((views, part.first + i))
-        self.groups = []
-        for length, parts in own.items():
-            hashes = np.concatenate([views for views, _ in parts])
-            item = np.repeat([i for _, i in parts], [len(views) for views, _ in parts])
+                    own.setdefault(length, []).append((before + a, b - a - length + 1, part.first + i))
+            parts.append(part.hashes)
+            before += len(part.hashes)
+        self.words = np.concatenate(parts)
+        self.groups, used = [], {}
+        for length, places in own.items():
+            first, count, item = np.array(places).T
+            start = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
             width = min(SHINGLE, length)
-            shingles = np.stack([windows(hashes[:, i:i + width].ravel(), width)[::width] for i in range(length - width + 1)], axis=1)
-            self.groups.append((length, width, hashes, item, shingles))
-        self.shingles = {width: Lookup(np.concatenate([g[4].ravel() for g in self.groups if g[1] == width]))
-                         for width in {g[1] for g in self.groups}}
+            self.groups.append((length, width, start.astype(np.int32), np.repeat(item, count).astype(np.int32)))
+            marks = used.setdefault(width, np.zeros(len(self.words), dtype=bool))
+            for i in range(length - width + 1):
+                marks[start + i] = True
+        self.shingles = {width: Lookup(windows(self.words, width)[np.flatnonzero(marks)]) for width, marks in used.items()}
 
     def choose(self, seen: dict[int, np.ndarray]) -> None:
         """Keep each window's rarest shingle, by the number of times it was seen in the documents."""
         self.anchors = []
-        for length, width, hashes, item, shingles in self.groups:
-            known = self.shingles[width]
-            offset = seen[width][np.searchsorted(known.values, shingles)].argmin(axis=1)
-            anchor = shingles[np.arange(len(shingles)), offset]
+        for length, width, start, item in self.groups:
+            shingle, known = windows(self.words, width), self.shingles[width].values
+            times = seen[width][np.minimum(np.searchsorted(known, shingle), len(known) - 1)]
+            offset, fewest = np.zeros(len(start), np.int32), times[start]
+            for i in range(1, length - width + 1):
+                rarer = times[start + i] < fewest
+                offset[rarer], fewest[rarer] = i, times[start + i][rarer]
+            anchor = shingle[start + offset]
             order = np.argsort(anchor, kind="stable")
-            self.anchors.append((length, width, Lookup(anchor), anchor[order], offset[order], hashes[order], item[order]))
+            self.anchors.append((length, width, Lookup(anchor), anchor[order], offset[order], start[order], item[order]))
         del self.groups, self.shingles
 
     def hits(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -89,7 +97,7 @@ class ItemWindows:
             start, which = start[fits], which[fits]
             same = np.ones(len(start), dtype=bool)
             for i in range(length):
-                same &= hashes[np.minimum(start + i, len(hashes) - 1)] == own[which, i]
+                same &= hashes[np.minimum(start + i, len(hashes) - 1)] == self.words[own[which] + i]
             out.append(np.stack([start[same], np.full(int(same.sum()), length), item[which[same]]]))
         return tuple(np.concatenate(out, axis=1))
 
@@ -103,10 +111,12 @@ def item_blocks(benchmark: DataFrame, item: str, text: str, window: int) -> Iter
         yield ItemWindows([tuple(row) for row in rows.select(F.col(item).cast("string"), text).collect()], window)
 
 
-def count_shingles(docs: DataFrame, block, widths: list[int]) -> dict[int, np.ndarray]:
-    """How often each of the block's shingles stands in the documents."""
+def count_shingles(docs: DataFrame, shingles: dict[int, Lookup]) -> dict[int, np.ndarray]:
+    """How often each of a block's shingles stands in the documents."""
+    widths, shared = sorted(shingles), docs.sparkSession.sparkContext.broadcast(shingles)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = block.value.shingles
+        known = shared.value
         seen = {width: np.zeros(len(known[width].values), np.int64) for width in widths}
         for batch in batches:
             for part in words(batch.column(0), ALPHANUMERIC, fold_case=True):
@@ -120,7 +130,7 @@ def count_shingles(docs: DataFrame, block, widths: list[int]) -> dict[int, np.nd
 
     total = (docs.select("text").mapInArrow(count, "width bigint, number bigint, seen bigint")
              .groupBy("width", "number").agg(F.sum("seen")).collect())
-    out = {width: np.zeros(len(block.value.shingles[width].values), np.int64) for width in widths}
+    out = {width: np.zeros(len(shingles[width].values), np.int64) for width in widths}
     for width, number, seen in total:
         out[width][number] = seen
     return out
@@ -147,9 +157,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     kind = read.schema["key"].dataType.simpleString()
     found = None
     for block in item_blocks(benchmark, item, item_text, window):
-        widths = sorted(block.shingles)
-        counted = spark.sparkContext.broadcast(block)
-        block.choose(count_shingles(read, counted, widths) if widths else {})
+        block.choose(count_shingles(read, block.shingles) if block.shingles else {})
         part = read.mapInArrow(_scan(spark.sparkContext.broadcast(block)), f"key {kind}, digest bigint, {FOUND}")
         found = part if found is None else found.unionByName(part)
     return found.groupBy(F.col("key").alias(key), "digest").agg(
