@@ -55,17 +55,19 @@ def _as_text(value: Column, kind: str) -> Column:
 def ignored_changes(classified: DataFrame, given: DataFrame, table: str) -> DataFrame:
     """Columns in which a skipped row differs from the loaded row of the same key.
 
-    classified: staged rows with defaults and their outcome; given: the same rows as they arrived.
+    classified: staged rows with defaults and their outcome; given: the same rows as they arrived. Both are joined by
+    merging: they take far less room in their files than in memory, so Spark would send millions of rows to the driver
+    for a broadcast.
     """
     spec = A.SPEC[table]
     columns = [c for c in spec.columns if c not in spec.key]
     side = lambda outcome, prefix, seq: classified.where(F.col("outcome") == outcome).select(
         F.col("load_seq").alias(seq), *spec.key, *[F.col(c).alias(prefix + c) for c in columns])
-    pairs = side("skipped", "new_", "load_seq").join(side("loaded", "old_", "loaded_seq"), list(spec.key))
+    pairs = side("skipped", "new_", "load_seq").join(side("loaded", "old_", "loaded_seq").hint("merge"), list(spec.key))
     for column in CLOCK_COLUMNS.intersection(columns):
         arrived = given.where(F.col(column).isNotNull())
         for seq, mark in (("load_seq", "new_given"), ("loaded_seq", "old_given")):
-            pairs = pairs.join(arrived.select(F.col("load_seq").alias(seq), F.lit(True).alias(mark)), seq, "left")
+            pairs = pairs.join(arrived.select(F.col("load_seq").alias(seq), F.lit(True).alias(mark)).hint("merge"), seq, "left")
     kinds = dict(classified.dtypes)
     entries = []
     for column in columns:

@@ -39,6 +39,15 @@ def test_corrections_that_the_load_skips(spark, scratch):
         "enrollments": [(2, "score", 1, "91.50", "70.00")]}
 
 
+def test_ignored_changes_send_no_staged_rows_to_the_driver(spark, scratch):
+    frames = {table: spark.createDataFrame(rows, SCHEMAS[table]) for table, rows in ROWS.items()}
+    registry = A.load_registry_from(spark, frames, scratch + "/registry")
+    for table, rows in frames.items():
+        rows.write.parquet(f"{scratch}/{table}")
+        changes = academic_changes.ignored_changes(registry.classified(spark, table), spark.read.parquet(f"{scratch}/{table}"), table)
+        assert "Broadcast" not in changes._jdf.queryExecution().executedPlan().toString()
+
+
 def test_courses_clash_only_when_their_meetings_overlap(spark):
     offerings = spark.createDataFrame([
         ("A", 2024, 1, 1, "월 09:00-10:00, 화 09:00-10:00"), ("B", 2024, 1, 1, "월 09:30-10:30, 화 09:59-11:00"),
