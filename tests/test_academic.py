@@ -150,3 +150,17 @@ def test_letter_grades_monotone(spark):
     df = spark.createDataFrame([(None if x is None else float(x),) for x in scores], "score double")
     got = [r.g for r in df.select(A.letter_grade(F.col("score")).alias("g")).collect()]
     assert got == [None, "F", "F", "D0", "D0", "D+", "C0", "C+", "B0", "B+", "A0", "A0", "A+", "A+"]
+
+
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_a_staged_table_is_moved_once_for_each_part_of_its_key(spark, base, scratch):
+    registry = A.load_registry(spark, base, scratch + "/registry")
+    parents = {t: registry.loaded(spark, t) for t in A.TABLES}
+    rows = A.staged(spark, base, "enrollments")
+    classified = A.classify(rows, A.SPEC["enrollments"], parents)
+    # Students and offerings are moved once each, the enrollments to both of them, and nothing for the first row of a key.
+    assert _shuffles(classified) == 4
+    assert "Broadcast" not in classified._jdf.queryExecution().executedPlan().toString()
