@@ -164,3 +164,15 @@ def test_a_staged_table_is_moved_once_for_each_part_of_its_key(spark, base, scra
     # Students and offerings are moved once each, the enrollments to both of them, and nothing for the first row of a key.
     assert _shuffles(classified) == 4
     assert "Broadcast" not in classified._jdf.queryExecution().executedPlan().toString()
+
+
+def test_grades_are_summed_by_course_before_courses_are_joined(spark):
+    enrollments = spark.createDataFrame(
+        [("A", "COMPLETED", 80.5), ("A", "COMPLETED", None), ("B", "COMPLETED", 60.0), ("B", "ENROLLED", 99.0), ("C", "CANCELLED", None)],
+        "course_code string, status string, score double").withColumn("score", F.col("score").cast("decimal(5,2)"))
+    courses = spark.createDataFrame([("A", "X"), ("B", "X"), ("C", "Y")], "course_code string, department_code string")
+    found = A.grades_by_department(enrollments, courses)
+    assert {r[0]: (r[1], r[2], r[3], r[4], r[5] and float(r[5]), r[6] and float(r[6])) for r in found.collect()} == {
+        "X": (4, 3, 2, 70.25, 60.0, 80.5), "Y": (1, 0, 0, None, None, None)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.rindex("Aggregate [course_code")
