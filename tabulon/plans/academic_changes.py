@@ -91,20 +91,21 @@ def academic_ignored_changes(spark: SparkSession, base: str) -> DataFrame:
 def timetable_clashes(enrollments: DataFrame, offerings: DataFrame) -> DataFrame:
     """Pairs of offerings that a student takes in one term and that meet at the same time.
 
-    Meetings are joined by student, term and day, so no group is larger than one student's day. A schedule that isn't
-    a list of meetings counts as none.
+    Each enrollment is moved once to its offering and once to its student's term, with all its meetings in one row.
+    Pairs are told apart where they are found. A schedule that isn't a list of meetings counts as none.
     """
-    term = ["academic_year", "semester"]
-    meeting = F.explode(F.split("schedule_info", ", "))
-    timed = offerings.where(F.col("schedule_info").rlike(rf"\A{MEETING}(, {MEETING})*\z")).select(*A.OFFERING, meeting.alias("meeting"))
-    meetings = (enrollments.where("status != 'CANCELLED'").select("student_no", *A.OFFERING).join(timed, A.OFFERING)
-                .select("student_no", *term, F.substring("meeting", 1, 1).alias("day"), F.substring("meeting", 3, 5).alias("starts"),
-                        F.substring("meeting", 9, 5).alias("ends"), "course_code", "section_no"))
-    own = ["starts", "ends", "course_code", "section_no"]
-    a, b = (meetings.withColumnsRenamed({c: f"{c}_{side}" for c in own}) for side in "ab")
+    term = ["student_no", "academic_year", "semester"]
+    timed = offerings.where(F.col("schedule_info").rlike(rf"\A{MEETING}(, {MEETING})*\z")).select(*A.OFFERING, "schedule_info")
+    taken = enrollments.where("status != 'CANCELLED'").select("student_no", *A.OFFERING).join(timed, A.OFFERING)
+    own = ["course_code", "section_no", "schedule_info"]
+    a, b = (taken.select(*term, *[F.col(c).alias(f"{c}_{side}") for c in own]) for side in "ab")
+    day, starts, ends = (lambda m: F.substring(m, 1, 1)), (lambda m: F.substring(m, 3, 5)), (lambda m: F.substring(m, 9, 5))
+    overlap = lambda m, n: (day(m) == day(n)) & (starts(m) < ends(n)) & (starts(n) < ends(m))
+    clash = F.exists(F.split("schedule_info_a", ", "), lambda m: F.exists(F.split("schedule_info_b", ", "), lambda n: overlap(m, n)))
     first = F.struct("course_code_a", "section_no_a") < F.struct("course_code_b", "section_no_b")
-    return (a.join(b, ["student_no", *term, "day"]).where(first & (F.col("starts_a") < F.col("ends_b")) & (F.col("starts_b") < F.col("ends_a")))
-            .select("student_no", *term, F.col("course_code_a").alias("course_a"), F.col("section_no_a").alias("section_a"),
+    # Merged by student and term, so that the distinct pairs need no further exchange.
+    return (a.join(b.hint("merge"), term).where(first & clash)
+            .select(*term, F.col("course_code_a").alias("course_a"), F.col("section_no_a").alias("section_a"),
                     F.col("course_code_b").alias("course_b"), F.col("section_no_b").alias("section_b")).distinct())
 
 

@@ -60,6 +60,22 @@ def test_courses_clash_only_when_their_meetings_overlap(spark):
         ("s", 2024, 1, "A", 1, "A", 2), ("s", 2024, 1, "A", 1, "B", 1)]
 
 
+def test_clashes_move_enrollments_twice(spark, scratch):
+    term = "academic_year smallint, semester smallint, section_no smallint"
+    spark.createDataFrame([("A", 2024, 1, 1, "월 09:00-10:00")], f"course_code string, {term}, schedule_info string").write.parquet(scratch + "/offerings")
+    spark.createDataFrame([("s", "A", 2024, 1, 1, "ENROLLED")], f"student_no string, course_code string, {term}, status string").write.parquet(scratch + "/taken")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        clashes = academic_changes.timetable_clashes(spark.read.parquet(scratch + "/taken"), spark.read.parquet(scratch + "/offerings"))
+        clashes.collect()
+        plan = clashes._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # The enrollments and the offerings to each other, and what they give to the students' terms, used for both sides.
+    assert plan.count("- Exchange hashpartitioning") == 3
+
+
 def test_times_are_shown_in_utc(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     try:
