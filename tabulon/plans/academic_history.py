@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,7 +15,7 @@ from tabulon.session import run_folder
 from tabulon.sources.tables import read_table
 
 
-def corrections(classified: DataFrame, given: DataFrame, table: str) -> DataFrame:
+def corrections(loaded: DataFrame, skipped: DataFrame, given: DataFrame, table: str) -> DataFrame:
     """Loaded rows and the skipped rows of their keys, with what each of them has to say.
 
     ``row_seq`` is the loaded row's load_seq. A column that isn't part of the key is a struct of its value, or null if
@@ -23,15 +24,16 @@ def corrections(classified: DataFrame, given: DataFrame, table: str) -> DataFram
     """
     spec, key = A.SPEC[table], list(A.SPEC[table].key)
     columns = [c for c in spec.columns if c not in key]
-    loaded = classified.where("outcome = 'loaded'").select(F.col("load_seq").alias("row_seq"), *key)
-    steps = classified.where("outcome in ('loaded', 'skipped')").join(loaded, key)
+    rows = loaded.select(F.col("load_seq").alias("row_seq"), "load_seq", "batch_no", *key, *columns)
+    steps = rows.unionByName(skipped.select("load_seq", "batch_no", *key, *columns).join(rows.select("row_seq", *key), key))
     silent = {c: F.lit(False) for c in columns}
     if defaults := [c for c in columns if c in spec.defaults]:
         steps = steps.join(given.select("load_seq", *[F.col(c).isNull().alias(f"absent_{c}") for c in defaults]), "load_seq")
         silent |= {c: F.col(f"absent_{c}") for c in defaults}
     for (column,) in spec.unique:
         owner = F.struct(*key)
-        shared = given.groupBy(column).agg(F.min(owner).alias("first"), F.max(owner).alias("last")).where("not first <=> last")
+        told = given.select(column, *key).join(steps.select(column).distinct(), column, "left_semi")
+        shared = told.groupBy(column).agg(F.min(owner).alias("first"), F.max(owner).alias("last")).where("not first <=> last")
         steps = steps.join(shared.select(column, F.lit(True).alias(f"shared_{column}")), column, "left")
         silent[column] = F.col(f"shared_{column}").isNotNull()
     first = F.col("load_seq") == F.col("row_seq")
@@ -74,18 +76,26 @@ def row_versions(steps: DataFrame, columns: list[str]) -> DataFrame:
 def write_history(spark: SparkSession, registry: A.Registry, given: dict[str, DataFrame], folder: str) -> None:
     """Write every table's versions, its current rows and its rejected rows below ``folder``.
 
-    Current rows keep the ids of the loaded ones, so references to them hold; their own references are resolved anew.
+    Current rows keep the ids of the loaded ones, so references to them hold. Only rows whose key was staged again can
+    have corrections; the others have one version, and stay as they were loaded.
     """
     parents = {table: registry.loaded(spark, table) for table in A.TABLES}
     for table, spec in A.SPEC.items():
-        classified = registry.classified(spark, table)
+        write = lambda frame, kind: frame.write.option("compression", "zstd").parquet(f"{folder}/{kind}/{table}")
+        classified, loaded = registry.classified(spark, table), registry.marked(spark, table)
         columns = [c for c in spec.columns if c not in spec.key]
-        row_versions(corrections(classified, given[table], table), columns).write.parquet(f"{folder}/versions/{table}")
-        classified.where("outcome = 'rejected'").write.parquet(f"{folder}/rejected/{table}")
-        current = spark.read.parquet(f"{folder}/versions/{table}").where("until_batch is null").select(
-            F.col("row_seq").alias("load_seq"), *columns)
-        kept = parents[table].select("load_seq", "batch_no", "id", *spec.key).join(current, "load_seq")
-        A.resolve_ids(kept, spec, parents).write.parquet(f"{folder}/current/{table}")
+        single, repeated = (loaded.where(which).drop("repeated") for which in ("not repeated", "repeated"))
+        write(row_versions(corrections(repeated, classified.where("outcome = 'skipped'"), given[table], table), columns), "corrected")
+        corrected = spark.read.parquet(f"{folder}/corrected/{table}")
+        write(corrected.unionByName(single.select(
+            F.col("load_seq").alias("row_seq"), F.lit(1).alias("version"), F.col("load_seq").alias("source_seq"), F.col("batch_no").alias("from_batch"),
+            F.lit(None).cast("int").alias("until_batch"), F.array().cast("array<string>").alias("changed"), *columns)), "versions")
+        write(classified.where("outcome = 'rejected'"), "rejected")
+        # References within the key are never corrected; the others are resolved anew.
+        open_references = [ref for ref in spec.references if not set(ref.columns) <= set(spec.key)]
+        values = corrected.where("until_batch is null").select(F.col("row_seq").alias("load_seq"), *columns)
+        current = repeated.drop(*columns, *map(A.parent_id, open_references)).join(values, "load_seq")
+        write(A.resolve_ids(current, replace(spec, references=open_references), parents).unionByName(single), "current")
 
 
 def academic_registry_history(spark: SparkSession, base: str) -> DataFrame:

@@ -68,3 +68,24 @@ def test_versions_equal_a_replay(spark, scratch, many_parts):
     departments = {r["code"]: r["id"] for r in registry.loaded(spark, "departments").collect()}
     students = spark.read.parquet(f"{scratch}/history/current/students").collect()
     assert all(r["department_id"] == departments[r["department_code"]] for r in students)
+
+
+def test_only_rows_staged_again_are_looked_at_for_corrections(spark, scratch):
+    frames = {table: spark.createDataFrame(rows, SCHEMAS[table]) for table, rows in ROWS.items()}
+    registry = A.load_registry_from(spark, frames, scratch + "/registry")
+    H.write_history(spark, registry, frames, scratch + "/history")
+    for table, spec in A.SPEC.items():
+        again = {tuple(r[c] for c in spec.key) for r in registry.classified(spark, table).where("outcome = 'skipped'").collect()}
+        wanted = {r["load_seq"] for r in registry.loaded(spark, table).collect() if tuple(r[c] for c in spec.key) in again}
+        assert {r["row_seq"] for r in spark.read.parquet(f"{scratch}/history/corrected/{table}").collect()} == wanted, table
+
+
+def test_repeated_keys_are_marked_across_groups(spark, scratch):
+    frames = {table: spark.createDataFrame(rows, SCHEMAS[table]) for table, rows in ROWS.items()}
+    registry = A.Registry(scratch + "/steps")
+    for name, condition in (("first", "batch_no < 2"), ("second", "batch_no >= 2")):
+        registry = A.apply_batches(spark, {table: rows.where(condition) for table, rows in frames.items()}, registry, name)
+    whole = A.load_registry_from(spark, frames, scratch + "/whole")
+    for table in A.TABLES:
+        marks = [sorted(map(tuple, r.marked(spark, table).select("load_seq", "repeated").collect())) for r in (registry, whole)]
+        assert marks[0] == marks[1], table
