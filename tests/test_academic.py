@@ -176,3 +176,14 @@ def test_grades_are_summed_by_course_before_courses_are_joined(spark):
         "X": (4, 3, 2, 70.25, 60.0, 80.5), "Y": (1, 0, 0, None, None, None)}
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join") < plan.rindex("Aggregate [course_code")
+
+
+def test_orphans_are_found_without_a_table_of_distinct_parents(spark, scratch):
+    for table, rows in ROWS.items():
+        spark.createDataFrame(rows + rows[:1], SCHEMAS[table]).write.parquet(f"{scratch}/{table}.parquet")
+    orphans = A.academic_orphan_references(spark, scratch)
+    assert "Aggregate" not in orphans._jdf.queryExecution().executedPlan().toString()
+    keys = {t: {tuple(r[c] for c in A.SPEC[t].key) for r in A.staged(spark, scratch, t).collect()} for t in A.TABLES}
+    wanted = [(t, r["load_seq"], ref.name) for t in A.TABLES for r in A.staged(spark, scratch, t).collect() for ref in A.SPEC[t].references
+              if None not in (value := tuple(r[c] for c in ref.columns)) and value not in keys[ref.parent]]
+    assert wanted and sorted(map(tuple, orphans.collect())) == sorted(wanted)
