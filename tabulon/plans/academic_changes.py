@@ -28,7 +28,7 @@ def audit_new_batches(spark: SparkSession, frames: dict[str, DataFrame], existin
     for table in A.TABLES:
         outcome = lambda name: F.count_if(F.col("outcome") == name).alias(name)
         new = spark.read.parquet(existing.path("classified", table, group))
-        before = existing.loaded(spark, table).count()
+        before = existing.rows(spark, table).count()
         audits.append(new.groupBy("batch_no").agg(F.count(F.lit(1)).alias("staged"), *map(outcome, ("loaded", "skipped", "rejected")))
                       .select("batch_no", F.lit(table).alias("table_name"), "staged", "loaded", "skipped", "rejected", F.lit(before).alias("before")))
     so_far = F.sum("loaded").over(Window.partitionBy("table_name").orderBy("batch_no"))

@@ -79,7 +79,7 @@ def write_history(spark: SparkSession, registry: A.Registry, given: dict[str, Da
     Current rows keep the ids of the loaded ones, so references to them hold. Only rows whose key was staged again can
     have corrections; the others have one version, and stay as they were loaded.
     """
-    parents = {table: registry.loaded(spark, table) for table in A.TABLES}
+    parents = {table: registry.rows(spark, table) for table in A.REFERENCED}
     for table, spec in A.SPEC.items():
         write = lambda frame, kind: frame.write.option("compression", "zstd").parquet(f"{folder}/{kind}/{table}")
         classified, loaded = registry.classified(spark, table), registry.marked(spark, table)
@@ -95,7 +95,8 @@ def write_history(spark: SparkSession, registry: A.Registry, given: dict[str, Da
         open_references = [ref for ref in spec.references if not set(ref.columns) <= set(spec.key)]
         values = corrected.where("until_batch is null").select(F.col("row_seq").alias("load_seq"), *columns)
         current = repeated.drop(*columns, *map(A.parent_id, open_references)).join(values, "load_seq")
-        write(A.resolve_ids(current, replace(spec, references=open_references), parents).unionByName(single), "current")
+        rows = A.resolve_ids(current, replace(spec, references=open_references), parents).unionByName(single)
+        write(registry.with_ids(rows, table), "current")
 
 
 def academic_registry_history(spark: SparkSession, base: str) -> DataFrame:

@@ -187,3 +187,11 @@ def test_orphans_are_found_without_a_table_of_distinct_parents(spark, scratch):
     wanted = [(t, r["load_seq"], ref.name) for t in A.TABLES for r in A.staged(spark, scratch, t).collect() for ref in A.SPEC[t].references
               if None not in (value := tuple(r[c] for c in ref.columns)) and value not in keys[ref.parent]]
     assert wanted and sorted(map(tuple, orphans.collect())) == sorted(wanted)
+
+
+def test_numbering_enrollments_moves_only_their_place_in_the_load(spark, registry):
+    ids = spark.read.parquet(registry.path("loaded", "enrollments"))
+    assert ids.columns == ["load_seq", "id"]
+    numbered = sorted((r.load_seq, r.id) for r in registry.loaded(spark, "enrollments").collect())
+    assert numbered == sorted(map(tuple, ids.collect())) and [n for _, n in numbered] == list(range(1, len(numbered) + 1))
+    assert "id" not in registry.rows(spark, "enrollments").columns and "id" in registry.rows(spark, "students").columns
