@@ -13,6 +13,7 @@ from tabulon.session import folder_names, stream_folder
 from tabulon.sources import census_files as cf
 from tabulon.sources import sales_files as sf
 from tabulon.plans import academic as A
+from tabulon.streaming import common
 from tabulon.streaming import academic_stream, census_stream, sales_stream
 
 from tests import test_academic as TA
@@ -114,3 +115,9 @@ def test_academic_stream_keeps_the_registry_of_one_load(spark):
             assert a == b, (t, read)
     audit = {r.table_name: r.staged for r in academic_stream.registry_audit(spark, after).collect()}
     assert audit == {t: len(rows) for t, rows in TA.ROWS.items()}
+
+
+def test_staged_rows_are_written_small(spark, scratch):
+    common.write_batch(spark.range(10), scratch, "rows", 3)
+    files = [name for name in os.listdir(common.batch_folder(scratch, "rows", 3)) if name.endswith(".parquet")]
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
