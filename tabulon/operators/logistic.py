@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from tabulon.functions.workers import ship_by_value
 from tabulon.operators.sums import summed
 
-#: Entries of the one-hot matrix that a task holds at once.
-BLOCK = 1 << 22
+#: Entries of the one-hot matrix that a task holds at once; so many stay in a processor's cache.
+BLOCK = 1 << 16
 
 
 def derivatives(beta: np.ndarray, sizes: list[int]) -> Callable[[pa.RecordBatch], np.ndarray]:
@@ -30,34 +30,39 @@ def derivatives(beta: np.ndarray, sizes: list[int]) -> Callable[[pa.RecordBatch]
         numbers, slots = (batch.column(i).flatten().to_numpy(zero_copy_only=False).reshape(n, -1) for i in (0, 1))
         label, weight = (batch.column(i).to_numpy(zero_copy_only=False) for i in (2, 3))
         starts = numbers.shape[1] + np.cumsum([0, *sizes])[:-1]
-        total = np.zeros(1 + width + width * width)
+        # A slot beyond its category's goes to one more column, which is dropped at the end.
+        places = np.where(slots < np.array(sizes, dtype=np.int64), starts + slots, width)
+        loss, slope, curve = 0.0, np.zeros(width), np.zeros((width, width))
         step = max(1, BLOCK // width)
         for row in range(0, n, step):
             part = slice(row, row + step)
-            x = np.zeros((len(label[part]), width))
+            wide = np.zeros((len(label[part]), width + 1))
+            wide[np.arange(len(wide))[:, None], places[part]] = 1.0
+            x = wide[:, :width]
             x[:, :numbers.shape[1]], x[:, -1] = numbers[part], 1.0
-            line, category = np.nonzero(slots[part] < np.array(sizes, dtype=np.int64))
-            x[line, starts[category] + slots[part][line, category].astype(np.int64)] = 1.0
             z = x @ beta
             chance = 1 / (1 + np.exp(-np.clip(z, -700, 700)))
-            total[0] += weight[part] @ (np.logaddexp(0, z) - label[part] * z)
-            total[1:width + 1] += (weight[part] * (chance - label[part])) @ x
-            total[width + 1:] += ((x * (weight[part] * chance * (1 - chance))[:, None]).T @ x).ravel()
-        return total
+            loss += weight[part] @ (np.logaddexp(0, z) - label[part] * z)
+            slope += (weight[part] * (chance - label[part])) @ x
+            # The product of a matrix with itself takes half the work of one with another.
+            x *= np.sqrt(weight[part] * chance * (1 - chance))[:, None]
+            curve += x.T @ x
+        return np.concatenate([[loss], slope, curve.ravel()])
 
     return term
 
 
 def fit(rows: DataFrame, n_numbers: int, sizes: list[int], c_value: float = 1.0, tolerance: float = 1e-9,
-        max_passes: int = 100) -> tuple[np.ndarray, float, int]:
+        max_passes: int = 100, start: np.ndarray | None = None) -> tuple[np.ndarray, float, int]:
     """Coefficients, intercept and passes that minimise |b|^2 / 2 + C * sum of weight * log loss.
 
     `rows` has the columns numbers, slots, label and weight, in this order. The intercept isn't penalised. It ends when
-    no derivative exceeds `tolerance` times the loss, and halves a step that raised the loss.
+    no derivative exceeds `tolerance` times the loss, and halves a step that raised the loss. `start` is where it
+    begins, the intercept last: near the minimum, few passes are left.
     """
     width = n_numbers + sum(sizes) + 1
     penalty = np.append(np.ones(width - 1), 0.0)
-    beta, step, best = np.zeros(width), np.zeros(width), np.inf
+    beta, step, best = np.zeros(width), np.zeros(width) if start is None else start, np.inf
     for passes in range(1, max_passes + 1):
         total = c_value * summed(rows, derivatives(beta + step, sizes)) + np.zeros(1 + width + width * width)
         loss = total[0] + 0.5 * penalty @ (beta + step) ** 2

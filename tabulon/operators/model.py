@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark import SparkContext, StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
@@ -18,7 +19,7 @@ from pyspark.ml.feature import (OneHotEncoder, SQLTransformer, StringIndexerMode
                                 VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.operators import logistic
@@ -90,9 +91,9 @@ def fit_slots(train: DataFrame, spec: FeatureSpec, modes: dict[str, str]) -> dic
     return {n: _in_byte_order(counts.get(n, {})) for n, _ in spec.categorical}
 
 
-def _medians(rows: DataFrame, spec: FeatureSpec, by: str) -> dict:
+def _medians(rows: DataFrame, spec: FeatureSpec, by: str, sets: Column | None = None) -> dict:
     found: dict = {}
-    for r in exact_quantiles(rows, spec.numeric, [0.5], by=by).collect():
+    for r in exact_quantiles(rows, spec.numeric, [0.5], by=by, sets=sets).collect():
         found.setdefault(r[by], dict.fromkeys(dict(spec.numeric)))[r["column_name"]] = r["q0"]
     return found
 
@@ -110,11 +111,13 @@ def _scales(rows: DataFrame, spec: FeatureSpec, by: str, medians: dict) -> dict:
             for r in rows.groupBy(by).agg(*aggs).collect()}
 
 
-def _category_counts(rows: DataFrame, spec: FeatureSpec, by: str) -> dict:
+def _category_counts(rows: DataFrame, spec: FeatureSpec, by: str, sets: Column | None = None) -> dict:
     """Rows per value of each categorical feature, nulls left out."""
     pairs = F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(c).alias("value")) for n, c in spec.categorical])
     counted = (rows.select(by, F.inline(pairs)).where(F.col("value").isNotNull())
                .groupBy(by, "column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+    if sets is not None:
+        counted = counted.withColumn(by, F.explode(sets)).groupBy(by, "column_name", "value").agg(F.sum("n").alias("n"))
     found: dict = {}
     for r in counted.collect():
         found.setdefault(r[by], {}).setdefault(r["column_name"], {})[r["value"]] = r["n"]
@@ -129,19 +132,27 @@ def _in_byte_order(values) -> list[str]:
     return sorted(values, key=str.encode)
 
 
-def fit_features_by(rows: DataFrame, spec: FeatureSpec, by: str) -> dict:
-    """The statistics of each set of training rows; the sets are told apart by the column `by` and share every pass."""
-    medians = _medians(rows, spec, by)
-    scales, counts = _scales(rows, spec, by, medians), _category_counts(rows, spec, by)
+def fit_features_by(rows: DataFrame, spec: FeatureSpec, by: str, sets: Column | None = None) -> dict:
+    """The statistics of each set of training rows; the sets are told apart by the column `by` and share every pass.
+
+    Where rows belong to several sets, `sets` gives the array of them for a value of `by`. Values are then counted
+    before the counts are handed to the sets.
+    """
+    medians = _medians(rows, spec, by, sets)
+    scales = _scales(rows if sets is None else rows.withColumn(by, F.explode(sets)), spec, by, medians)
+    counts = _category_counts(rows, spec, by, sets)
     fitted = {}
     for key, (means, deviations) in scales.items():
         modes = {n: _mode(values) for n, values in counts.get(key, {}).items()}
         slots = {n: _in_byte_order(counts.get(key, {}).get(n, {})) for n, _ in spec.categorical}
-        names = [f"numeric__{n}" for n, _ in spec.numeric] + [f"categorical__{n}_{v}" for n, _ in spec.categorical for v in slots[n]]
-        fitted[key] = FittedFeatures(medians[key], means, deviations, modes, slots, names)
+        fitted[key] = FittedFeatures(medians[key], means, deviations, modes, slots, feature_names(spec, slots))
     return fitted
 
 
+def feature_names(spec: FeatureSpec, slots: dict[str, list[str]]) -> list[str]:
+    return [f"numeric__{n}" for n, _ in spec.numeric] + [f"categorical__{n}_{v}" for n, _ in spec.categorical for v in slots[n]]
+
+
 def fit_features(train: DataFrame, spec: FeatureSpec) -> FittedFeatures:
     """The statistics of one set of training rows."""
     return fit_features_by(train.withColumn("_set", F.lit(0)), spec, "_set")[0]
@@ -217,11 +228,12 @@ def weight_column(label: str, weights: dict):
 
 
 def fit_pipeline(train: DataFrame, spec: FeatureSpec, label: str, class_counts: dict, c_value: float = 1.0,
-                 fitted: FittedFeatures | None = None) -> tuple[PipelineModel, FittedFeatures]:
+                 fitted: FittedFeatures | None = None, near: dict[str, float] | None = None) -> tuple[PipelineModel, FittedFeatures]:
     """Fit features and a class-balanced L2 logistic regression on the training rows.
 
     The coefficients minimise |b|^2 / 2 + C * sum of weight * log loss over the features as scaled here; the intercept
-    is not penalised. `fitted` holds the features' statistics if they are known already.
+    is not penalised. `fitted` holds the features' statistics if they are known already. `near` has the coefficients of
+    a similar model by feature name (see :func:`named_coefficients`), from which the fit takes fewer passes to the same minimum.
     """
     fitted = fitted or fit_features(train, spec)
     features = Pipeline(stages=feature_stages(spec, fitted)).fit(train)
@@ -231,7 +243,9 @@ def fit_pipeline(train: DataFrame, spec: FeatureSpec, label: str, class_counts:
     prepared = features.transform(train).select(
         numbers.alias("numbers"), slots.alias("slots"), F.col(label).cast("double").alias("label"),
         weight_column(label, balanced_weights(class_counts)).alias("weight")).persist(StorageLevel.MEMORY_AND_DISK)
-    coefficients, intercept, _ = logistic.fit(prepared, len(spec.numeric), [len(fitted.slots[n]) for n, _ in spec.categorical], c_value)
+    start = near and np.array([near.get(name, 0.0) for name in [*feature_names(spec, fitted.slots), "intercept"]])
+    coefficients, intercept, _ = logistic.fit(
+        prepared, len(spec.numeric), [len(fitted.slots[n]) for n, _ in spec.categorical], c_value, start=start)
     prepared.unpersist()
     return PipelineModel(stages=features.stages + [linear_model(coefficients, intercept)]), fitted
 
@@ -259,6 +273,11 @@ def feature_matrix(model: PipelineModel, rows: DataFrame, keep: list[str]) -> Da
     return prepared.select(*keep, vector_to_array("features").alias("features"))
 
 
+def named_coefficients(model: PipelineModel, names: list[str]) -> dict[str, float]:
+    """Coefficient of each feature name, and the intercept."""
+    return dict(zip(names, model.stages[-1].coefficients.toArray().tolist(), strict=True)) | {"intercept": model.stages[-1].intercept}
+
+
 def coefficients(model: PipelineModel, names: list[str], spark) -> DataFrame:
     """(feature_name, coefficient, position) plus an 'intercept' row (position -1)."""
     lr = model.stages[-1]

@@ -137,19 +137,23 @@ def exact_roc_auc(scores: DataFrame, label: str, score: str) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, columns: list[tuple[str, str]], probabilities: list[float],
-                    by: str | None = None) -> DataFrame:
+                    by: str | None = None, sets: Column | None = None) -> DataFrame:
     """One row per column (and value of ``by``): column_name, q0, q1, ... for the probabilities.
 
     Quantiles are exact, linear between order statistics at (n - 1) p; nulls don't count, and a
     column without values has no row.  Rows are counted per value, and the values are dealt into
     ranges of similar size.  Running totals over the ranges, then within each, give the positions
     that every value covers, so no task holds more than one range.
+
+    With ``sets``, an array column made from ``by``, rows count for each of those values instead of their own.
     """
     keys = ["column_name"] + ([by] if by else [])
     values = F.array(*[F.struct(F.lit(name).alias("column_name"), F.col(c).cast("double").alias("value"))
                        for name, c in columns])
     counted = (df.select(*keys[1:], F.inline(values)).where(F.col("value").isNotNull())
                .groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n")))
+    if sets is not None:
+        counted = counted.withColumn(by, F.explode(sets)).groupBy(*keys, "value").agg(F.sum("n").alias("n"))
     counted = in_ranges(counted, [*keys, "value"], "exact_quantiles")
     column = Window.partitionBy(*keys)
     parts = counted.groupBy(*keys, "part").agg(F.sum("n").alias("part_rows")).select(

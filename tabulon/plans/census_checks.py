@@ -123,16 +123,17 @@ def cross_validate(rows: DataFrame, spec: M.FeatureSpec, folds: int, folder: str
     """Test metrics of each fold under a model fitted on the others. ``rows`` has ``fold`` and the label.
 
     Features' statistics of all training sets come from the same passes, in which each row counts for every set but
-    its own fold's. The scores of all folds are written below ``folder``.
+    its own fold's. Each fit begins where the one before it ended. The scores of all folds are written below ``folder``.
     """
     spark = rows.sparkSession
-    others = F.explode(F.filter(F.sequence(F.lit(1), F.lit(folds)), lambda k: k != F.col("fold")))
-    fitted = M.fit_features_by(rows.withColumn("trains", others), spec, "trains")
+    others = F.filter(F.sequence(F.lit(1), F.lit(folds)), lambda k: k != F.col("fold"))
+    fitted = M.fit_features_by(rows, spec, "fold", others)
     counts = {(r["fold"], r[C.LABEL]): r["count"] for r in rows.groupBy("fold", C.LABEL).count().collect()}
-    found = []
+    found, near = [], None
     for fold in range(1, folds + 1):
         classes = {label: sum(n for (at, own), n in counts.items() if at != fold and own == label) for label in (0, 1)}
-        model, _ = M.fit_pipeline(rows.where(F.col("fold") != fold), spec, C.LABEL, classes, fitted=fitted[fold])
+        model, _ = M.fit_pipeline(rows.where(F.col("fold") != fold), spec, C.LABEL, classes, fitted=fitted[fold], near=near)
+        near = M.named_coefficients(model, fitted[fold].feature_names)
         M.score(model, rows.where(F.col("fold") == fold), [*CM.KEYS, C.LABEL]).write.parquet(f"{folder}/scores/fold={fold}")
         scores = spark.read.parquet(f"{folder}/scores/fold={fold}")
         tested = scores.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(C.LABEL) == 1).alias("positives")).first()

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabulon.operators import logistic
 from tabulon.operators import model as M
 from tabulon.operators.ranking import class_quotas, dense_ids, exact_roc_auc
 
@@ -163,3 +164,24 @@ def test_reload_check_agrees_with_and_without_given_predictions(spark, data_dir,
     given = CM.roundtrip(run, os.path.join(scratch, "given"), run.predictions()).first()
     assert own.reload_verified and given.reload_verified
     assert own.test_rows == given.test_rows == run.sizes["test_rows"] and own.mismatches == 0
+
+
+def test_a_fit_that_begins_near_the_minimum_ends_there_in_fewer_passes(spark):
+    rows = spark.range(400).select(
+        F.array(F.sin("id"), F.cos(F.col("id") * 3)).alias("numbers"), F.array((F.col("id") % 4).cast("int")).alias("slots"),
+        (F.sin("id") + F.cos(F.col("id") * 7) > 0.2).cast("double").alias("label"), F.lit(1.5).alias("weight"))
+    weights, intercept, passes = logistic.fit(rows, 2, [3])
+    again, same_intercept, fewer = logistic.fit(rows, 2, [3], start=np.append(weights + 0.01, intercept))
+    assert fewer < passes
+    np.testing.assert_allclose([*again, same_intercept], [*weights, intercept], atol=1e-6)
+
+
+def test_rows_of_several_training_sets_are_counted_once_for_all(spark):
+    spec = M.FeatureSpec([("n", "n")], [("c", "c")])
+    rows = spark.createDataFrame([(i % 3 + 1, (i * i) % 17, "abc"[i % 2 + i % 5 // 4]) for i in range(40)], "fold int, n int, c string")
+    others = F.filter(F.sequence(F.lit(1), F.lit(3)), lambda k: k != F.col("fold"))
+    shared = M.fit_features_by(rows, spec, "fold", others)
+    for fold in (1, 2, 3):
+        own = M.fit_features(rows.where(F.col("fold") != fold), spec)
+        assert (shared[fold].medians, shared[fold].modes, shared[fold].slots) == (own.medians, own.modes, own.slots)
+        assert shared[fold].means == pytest.approx(own.means) and shared[fold].scales == pytest.approx(own.scales)
