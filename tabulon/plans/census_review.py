@@ -34,15 +34,16 @@ def census_drift_check(spark: SparkSession, base: str) -> DataFrame:
 def review_features(run: CM.ModelRun, sets: dict[str, list[str]], folder: str) -> DataFrame:
     """Test metrics of the model fitted again without the features that each set leaves out.
 
-    Medians, scales and categories are each feature's own, so those of the whole model serve every set. The scores of
-    each set are written below ``folder``.
+    Medians, scales and categories are each feature's own, so those of the whole model serve every set, and each fit
+    begins at the whole model's coefficients. The scores of each set are written below ``folder``.
     """
     spark = run.clean.sparkSession
     counts = {label: int(n) for label, n in run.sizes["train_quotas"].items()}
+    near = M.named_coefficients(run.model, run.fitted.feature_names)
     found = []
     for number, (name, left_out) in enumerate(sets.items()):
         spec = M.FeatureSpec(*[[pair for pair in pairs if pair[0] not in left_out] for pairs in (CM.SPEC.numeric, CM.SPEC.categorical)])
-        model = M.fit_pipeline(run.train, spec, C.LABEL, counts, fitted=run.fitted)[0] if left_out else run.model
+        model = M.fit_pipeline(run.train, spec, C.LABEL, counts, fitted=run.fitted, near=near)[0] if left_out else run.model
         M.score(model, run.test, [C.LABEL]).write.parquet(f"{folder}/{number}")
         scores = spark.read.parquet(f"{folder}/{number}")
         found.append((name, len(spec.numeric) + len(spec.categorical), run.sizes["train_rows"], run.sizes["test_rows"],
