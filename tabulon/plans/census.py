@@ -280,13 +280,8 @@ def census_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Rejected ``lines`` with reason and, for a number that isn't whole, the column; blank lines are skipped."""
-    def not_whole(column: str):
-        value = F.get("fields", F.lit(cf.CENSUS_COLUMNS.index(column)))
-        whole = value.rlike(r"\A[+-]?[0-9]+\z") & value.try_cast("bigint").isNotNull()
-        return F.when((value != "?") & ~whole, F.lit(column))
-    split = lines.where(~cf.is_blank(F.col("line"))).withColumn("fields", F.transform(F.split("line", ",", -1), cf.strip_ws))
-    counted = F.size("fields") == len(cf.CENSUS_COLUMNS)
-    column = F.when(counted, F.coalesce(*(not_whole(name) for name in cf.CENSUS_COLUMNS if name in cf.NUMERIC_COLUMNS)))
-    reason = F.when(~counted, "field count").when(F.col("column_name").isNotNull(), "not a whole number")
-    return split.withColumn("column_name", column).withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
-        "table_name", "file_name", "line_no", "reason", "column_name", "line")
+    counted = cf.field_count_ok()
+    column = F.when(counted, F.coalesce(*(F.when(cf.not_whole(cf.field(name)), F.lit(name)) for name in cf.NUMERIC_COLUMNS)))
+    return cf.split_fields(lines).where(~cf.well_formed(counted)).select(
+        "table_name", "file_name", "line_no", F.when(counted, "not a whole number").otherwise("field count").alias("reason"),
+        column.alias("column_name"), "line")

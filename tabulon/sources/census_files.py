@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.functions.text import is_blank, is_whole_number, strip_ws
+from tabulon.functions.text import comma_fields, is_blank, is_whole_number, strip_ws
 from tabulon.functions.workers import ship_by_value
 
 ship_by_value(__name__)
@@ -53,58 +53,62 @@ class IngestResult:
     count_check: DataFrame
 
 
-def _split_fields(lines: DataFrame) -> DataFrame:
-    """Non-blank lines with their comma-separated, stripped fields ('?' is null)."""
-    raw = F.split(F.col("line"), ",", -1)
-    parts = lines.where(~is_blank(F.col("line"))).select(
-        "file_name", "line_no", "line", raw.alias("_raw"))
-    cleaned = [F.nullif(strip_ws(F.get(F.col("_raw"), i)), F.lit(MISSING_TOKEN)).alias(c)
-               for i, c in enumerate(CENSUS_COLUMNS)]
-    n_fields = F.size("_raw")
-    return _fenced(parts, [(n_fields == len(CENSUS_FIELDS)).alias("_count_ok"),
-                           n_fields.cast("string").alias("_count_text"), *cleaned])
+def split_fields(lines: DataFrame) -> DataFrame:
+    """Non-blank lines with their comma-separated, stripped ``_fields`` ('?' is null)."""
+    raw = comma_fields(F.col("line"))
+    return _fenced(lines.where(~is_blank(F.col("line"))).select(
+        "*", F.transform(raw, lambda value: F.nullif(value, F.lit(MISSING_TOKEN))).alias("_split")))
 
 
-def _fenced(df: DataFrame, columns: list[Column]) -> DataFrame:
-    """Select ``columns`` through a one-row generator.
+def _fenced(df: DataFrame) -> DataFrame:
+    """Hand ``_split`` on as ``_fields`` through a one-row generator.
 
-    A filter on generated columns stays above the generator, so the quarantine
-    test reads plain columns instead of having every field expression (and the
-    line split) inlined into it again, which would also push it out of code
-    generation.
+    A filter on a generated column stays above the generator, so the test of the numbers reads the fields instead of
+    having the line split inlined into it again.
     """
-    return df.select("file_name", "line_no", "line", F.inline(F.array(F.struct(*columns))))
+    return df.select(*[c for c in df.columns if not c.startswith("_split")], F.explode(F.array("_split")).alias("_fields"))
 
 
-def _bad_reason(count_ok: Column, count_text: Column, numeric: dict[str, Column]) -> Column:
-    """First reason a split line is malformed, or null when it is well formed."""
-    reason = F.when(~count_ok, F.concat(F.lit("expected 15 fields, found "), count_text))
-    for name, value in numeric.items():
-        bad = value.isNotNull() & (~is_whole_number(value) | value.try_cast("bigint").isNull())
-        reason = reason.when(bad, F.lit(f"{name} is not a whole number"))
-    return reason
+def field(name: str) -> Column:
+    """A census column among the ``_fields`` of a line; null where the line is too short."""
+    return F.get(F.col("_fields"), F.lit(CENSUS_COLUMNS.index(name)))
+
+
+def not_whole(value: Column) -> Column:
+    """True for a given value that is no whole number within bigint range."""
+    return value.isNotNull() & (~is_whole_number(value) | value.try_cast("bigint").isNull())
+
+
+def well_formed(count_ok: Column) -> Column:
+    """Whether a line has its 15 fields and whole numbers where they belong.
+
+    The numbers are tested by one expression over an array: written out for each column, the code that Spark makes of
+    them is too long for the JVM to compile, and runs many times slower.
+    """
+    return count_ok & ~F.exists(F.array(*map(field, NUMERIC_COLUMNS)), not_whole)
 
 
-def typed_rows(fields: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split stripped field columns into well-formed typed rows and quarantined lines.
+def typed_rows(fields: DataFrame, count_ok: Column, count_text: Column) -> tuple[DataFrame, DataFrame]:
+    """Split lines with stripped ``_fields`` into well-formed typed rows and quarantined lines.
 
-    ``fields`` carries ``_count_ok`` (exactly 15 fields) and ``_count_text``.
+    ``count_ok`` tells whether a line has exactly 15 fields, ``count_text`` how many.
     """
-    reason = _bad_reason(F.col("_count_ok"), F.col("_count_text"),
-                         {c: F.col(c) for c in NUMERIC_COLUMNS})
-    flagged = fields.withColumn("_reason", reason)
-    good = flagged.where(F.col("_reason").isNull()).select(
-        *KEY_COLUMNS,
-        *[(F.col(c).cast("bigint") if c in NUMERIC_COLUMNS else F.col(c)).alias(c)
-          for c in CENSUS_COLUMNS])
-    bad = flagged.where(F.col("_reason").isNotNull()).select(
-        *KEY_COLUMNS, F.col("_reason").alias("reason"), "line")
+    reason = F.when(~count_ok, F.concat(F.lit("expected 15 fields, found "), count_text))
+    for name in NUMERIC_COLUMNS:
+        reason = reason.when(not_whole(field(name)), F.lit(f"{name} is not a whole number"))
+    good = fields.where(well_formed(count_ok)).select(
+        *KEY_COLUMNS, *[(field(c).cast("bigint") if c in NUMERIC_COLUMNS else field(c)).alias(c) for c in CENSUS_COLUMNS])
+    bad = fields.where(~well_formed(count_ok)).select(*KEY_COLUMNS, reason.alias("reason"), "line")
     return good, bad
 
 
+def field_count_ok() -> Column:
+    return F.size("_fields") == len(CENSUS_FIELDS)
+
+
 def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse census lines by splitting text: (typed rows, quarantined lines)."""
-    return typed_rows(_split_fields(lines))
+    return typed_rows(split_fields(lines), field_count_ok(), F.size("_fields").cast("string"))
 
 
 def parse_lines_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -124,10 +128,10 @@ def parse_lines_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     filled = sum((F.col(f"_csv.c{i}").isNotNull().cast("int") for i in range(slots)), F.lit(0))
     count_ok = F.col("_csv.c14").isNotNull() & F.col("_csv.c15").isNull()
     count_text = F.when(filled >= slots, F.lit("more than 15")).otherwise(filled.cast("string"))
-    cleaned = [F.nullif(strip_ws(F.col(f"_csv.c{i}")), F.lit(MISSING_TOKEN)).alias(c)
-               for i, c in enumerate(CENSUS_COLUMNS)]
-    fields = _fenced(parsed, [count_ok.alias("_count_ok"), count_text.alias("_count_text"), *cleaned])
-    return typed_rows(fields)
+    cleaned = F.transform(F.array(*[F.col(f"_csv.c{i}") for i in range(len(CENSUS_FIELDS))]),
+                          lambda value: F.nullif(strip_ws(value), F.lit(MISSING_TOKEN)))
+    fields = _fenced(parsed.select(*KEY_COLUMNS, "line", count_ok.alias("_count_ok"), count_text.alias("_count_text"), cleaned.alias("_split")))
+    return typed_rows(fields, F.col("_count_ok"), F.col("_count_text"))
 
 
 def line_count_check(lines: DataFrame, manifest: DataFrame) -> DataFrame:

@@ -55,3 +55,17 @@ def test_every_holdout_line_is_scored_unknown_or_rejected(spark, scratch):
     lines = as_lines(spark, ["|a comment", person("<=50K."), person(">50K.", hours="60"), person(">50k."), "", person("?"), person(hours="4.5")])
     found = census_checks.evaluate_holdout(lines, LongHours(), scratch + "/out").first()
     assert tuple(found) == (6, 2, 2, 2, 1, 1.0, 1.0, 1.0, 1.0, 1.0)
+
+
+def test_a_rejected_line_is_split_once_for_all_its_fields(spark):
+    lines = as_lines(spark, [person(), person(hours="1.5"), "a,b"]).withColumn("table_name", F.lit("t"))
+    rejected = C.rejected_lines(lines)
+    plan = rejected._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 2      # One for lines of printable ASCII, one for others.
+    assert sorted((r.reason, r.column_name) for r in rejected.collect()) == [("field count", None), ("not a whole number", "hours_per_week")]
+
+
+def test_numbers_of_a_line_are_tested_by_one_expression(spark):
+    rows, _ = cf.parse_lines(as_lines(spark, [person(), person(hours="x")]))
+    tests = rows._jdf.queryExecution().optimizedPlan().toString().count("[+-]?[0-9]+")
+    assert tests == 1 and rows.count() == 1

@@ -13,8 +13,7 @@ from tabulon.session import folder_names, stream_folder
 from tabulon.sources import census_files as cf
 from tabulon.sources import sales_files as sf
 from tabulon.plans import academic as A
-from tabulon.streaming import common
-from tabulon.streaming import academic_stream, census_stream, sales_stream
+from tabulon.streaming import academic_stream, census_stream, common, sales_stream
 
 from tests import test_academic as TA
 from tests.test_census_ingest import GOOD, POS
