@@ -11,7 +11,7 @@ import uuid
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark import SparkContext, StorageLevel
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.common import _py2java
@@ -239,14 +239,12 @@ def fit_pipeline(train: DataFrame, spec: FeatureSpec, label: str, class_counts:
     features = Pipeline(stages=feature_stages(spec, fitted)).fit(train)
     numbers = F.array(*[F.col(f"_num_{c}") for _, c in spec.numeric]).cast("array<double>")
     slots = F.array(*[F.col(f"_idx_{c}") for _, c in spec.categorical]).cast("array<int>")
-    # Every pass of the fit reads the prepared rows, so they are kept, in the partitions of the input.
     prepared = features.transform(train).select(
         numbers.alias("numbers"), slots.alias("slots"), F.col(label).cast("double").alias("label"),
-        weight_column(label, balanced_weights(class_counts)).alias("weight")).persist(StorageLevel.MEMORY_AND_DISK)
+        weight_column(label, balanced_weights(class_counts)).alias("weight"))
     start = near and np.array([near.get(name, 0.0) for name in [*feature_names(spec, fitted.slots), "intercept"]])
     coefficients, intercept, _ = logistic.fit(
         prepared, len(spec.numeric), [len(fitted.slots[n]) for n, _ in spec.categorical], c_value, start=start)
-    prepared.unpersist()
     return PipelineModel(stages=features.stages + [linear_model(coefficients, intercept)]), fitted
 
 

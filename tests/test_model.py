@@ -3,6 +3,7 @@
 import itertools
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -176,6 +177,23 @@ def test_a_fit_that_begins_near_the_minimum_ends_there_in_fewer_passes(spark):
     np.testing.assert_allclose([*again, same_intercept], [*weights, intercept], atol=1e-6)
 
 
+def test_packed_rows_give_the_derivatives_of_the_one_hot_matrix():
+    rng = np.random.default_rng(5)
+    numbers, slots, label, weight = rng.normal(size=(90, 2)), rng.integers(0, 4, (90, 2)), rng.integers(0, 2, 90), rng.random(90)
+    rows = pa.record_batch([pa.array(numbers.tolist()), pa.array(slots.tolist(), pa.list_(pa.int32())), pa.array(label.astype(float)),
+                            pa.array(weight)], names=["numbers", "slots", "label", "weight"])
+    blocks = list(logistic.packed([rows.slice(0, 50), rows.slice(50)]))
+    assert [block.num_rows for block in blocks] == [1, 1]
+    # Slot 3 lies beyond the three slots of the second category.
+    x = np.hstack([numbers, np.eye(4)[slots[:, 0]], np.eye(4)[slots[:, 1]][:, :3], np.ones((90, 1))])
+    beta = rng.normal(size=10)
+    got = sum(map(logistic.derivatives(beta, [4, 3]), blocks))
+    chance = 1 / (1 + np.exp(-x @ beta))
+    loss = -weight @ np.where(label == 1, np.log(chance), np.log(1 - chance))
+    curve = x.T @ (x * (weight * chance * (1 - chance))[:, None])
+    np.testing.assert_allclose(got, [loss, *(x.T @ (weight * (chance - label))), *curve.ravel()], atol=1e-9)
+
+
 def test_rows_of_several_training_sets_are_counted_once_for_all(spark):
     spec = M.FeatureSpec([("n", "n")], [("c", "c")])
     rows = spark.createDataFrame([(i % 3 + 1, (i * i) % 17, "abc"[i % 2 + i % 5 // 4]) for i in range(40)], "fold int, n int, c string")
