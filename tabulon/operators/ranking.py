@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from tabulon.session import run_folder
 
 HASH_BUCKET_BITS = 20
+#: Enough buckets to leave few rows to rank where only one place in each group is looked for.
+QUOTA_BUCKET_BITS = 14
 
 
 def class_quotas(counts: dict, test_share: float) -> dict:
@@ -49,10 +51,10 @@ def take_smallest_per_group(df: DataFrame, group: str, quotas: dict, hash_col: s
 
     Exact and skew-proof: rows are bucketed by the top bits of the hash, bucket
     counts are summed cumulatively, and only the one boundary bucket of each
-    group is ranked row by row (about n / 2**20 rows).
+    group is ranked row by row (about n / 2**14 rows). The last row taken then
+    decides for all others by comparison, so the table itself is not moved.
     """
-    bits = HASH_BUCKET_BITS
-    bucket = F.shiftrightunsigned(F.col(hash_col), 64 - bits)
+    bucket = F.shiftrightunsigned(F.col(hash_col), 64 - QUOTA_BUCKET_BITS)
     with_bucket = df.withColumn("_bucket", bucket)
     counts = with_bucket.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
@@ -67,19 +69,29 @@ def take_smallest_per_group(df: DataFrame, group: str, quotas: dict, hash_col: s
                 .select(group, F.col("_bucket").alias("_cut"),
                         (F.col("_quota") - (F.col("_through") - F.col("_n"))).alias("_need")))
     cuts = {r[group]: (r["_cut"], r["_need"]) for r in boundary.collect()}
-    cond_inner = F.lit(False)
-    cond_boundary = F.lit(False)
-    for value, (cut, _need) in cuts.items():
-        cond_inner = cond_inner | ((F.col(group) == F.lit(value)) & (F.col("_bucket") < F.lit(cut)))
-        cond_boundary = cond_boundary | ((F.col(group) == F.lit(value)) & (F.col("_bucket") == F.lit(cut)))
-    plain = with_bucket.where(~cond_boundary).withColumn(flag, cond_inner)
-    edge = with_bucket.where(cond_boundary)
-    need = F.lit(None).cast("bigint")
-    for value, (_cut, n_need) in cuts.items():
-        need = F.when(F.col(group) == F.lit(value), F.lit(n_need)).otherwise(need)
-    within = Window.partitionBy(group, "_bucket").orderBy(hash_col, *tie_columns)
-    ranked = edge.withColumn(flag, F.row_number().over(within) <= need)
-    return plain.unionByName(ranked).drop("_bucket")
+
+    def of_group(values: dict) -> Column:
+        """The value of a row's group."""
+        return F.coalesce(*[F.when(F.col(group) == F.lit(value), x) for value, x in values.items()], F.lit(None))
+
+    if not cuts:
+        return df.withColumn(flag, F.lit(False))
+    on_edge = F.coalesce(F.col("_bucket") == of_group({v: F.lit(cut) for v, (cut, _) in cuts.items()}), F.lit(False))
+    need = of_group({v: F.lit(n) for v, (_, n) in cuts.items()})
+    order = [hash_col, *tie_columns]
+    place = F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(*order))
+    edge = with_bucket.where(on_edge)
+    around = edge.select(group, "_bucket", *order).withColumn("_place", place).where(F.col("_place").between(need, need + 1))
+    last, after = ({r[group]: r for r in around.where(F.col("_place") == need + k).collect()} for k in (0, 1))
+    if any(v in after and all(after[v][c] == row[c] for c in order) for v, row in last.items()):
+        # Equal rows lie on both sides of a boundary, so only their places tell them apart.
+        inner = F.coalesce(F.col("_bucket") < of_group({v: F.lit(cut) for v, (cut, _) in cuts.items()}), F.lit(False))
+        plain = with_bucket.where(~on_edge).withColumn(flag, inner)
+        return plain.unionByName(edge.withColumn(flag, place <= need)).drop("_bucket")
+    position = F.struct(bucket.alias("_bucket"), *order)
+    ends = {v: F.struct(F.lit(cuts[v][0]).cast("bigint").alias("_bucket"), *[F.lit(row[c]).cast(df.schema[c].dataType).alias(c) for c in order])
+            for v, row in last.items()}
+    return df.withColumn(flag, F.coalesce(position <= of_group(ends), F.lit(False)))
 
 
 def places_in_groups(df: DataFrame, group: str, hash_col: str, tie_columns: list[str], out: str) -> DataFrame:

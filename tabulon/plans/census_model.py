@@ -51,16 +51,15 @@ class ModelRun:
 
 
 def split_clean_rows(spark: SparkSession, base: str, test_share: float = TEST_SHARE, seed: int = SEED) -> tuple[DataFrame, DataFrame, dict]:
-    """Clean rows and their seeded split, which is written once to the run folder.
+    """Clean rows and their seeded split.
 
-    Every later step (fitted statistics, training, scoring) reads written
-    tables, so lineage stays short and a lost executor costs a re-read only.
+    Every later step (fitted statistics, training, scoring) reads the written
+    clean table and tells a row's side from its key, so lineage stays short
+    and a lost executor costs a re-read only.
     """
-    folder = run_folder(spark, "census_split")
     clean = C.clean(spark, base)
     split, sizes = M.stratified_split(clean, C.LABEL, KEYS, test_share, seed)
-    split.write.parquet(folder)
-    return clean, spark.read.parquet(folder), sizes
+    return clean, split, sizes
 
 
 def train_income_model(spark: SparkSession, base: str, test_share: float = TEST_SHARE, seed: int = SEED,
@@ -78,8 +77,8 @@ _RUNS: dict[tuple[str, str], ModelRun] = {}
 def model_run(spark: SparkSession, base: str) -> ModelRun:
     """The income model of ``base``, fitted once per application and shared by the jobs below.
 
-    Its clean rows and split are written tables, so the shared run holds no
-    long lineage. It is fitted afresh in a new application, or when the census files have changed.
+    Its clean rows are a written table, so the shared run holds no long
+    lineage. It is fitted afresh in a new application, or when the census files have changed.
     """
     key = (spark.sparkContext.applicationId, input_state(spark, [table_path(base, "census_lines")]))
     if key not in _RUNS:

@@ -36,6 +36,21 @@ def test_stratified_split_exact_and_deterministic(spark):
     assert a == b
 
 
+def test_split_marks_rows_without_moving_them(spark):
+    df = spark.range(3000).selectExpr("id as line_no", "if(id % 7 = 0, null, 'f') as file_name", "int(id % 3 = 0) as label")
+    out, sizes = M.stratified_split(df, "label", ["file_name", "line_no"], 0.2, 42)
+    assert "Exchange" not in out._jdf.queryExecution().executedPlan().toString()
+    train = {r.label: r["count"] for r in out.where("split = 'train'").groupBy("label").count().collect()}
+    assert train == sizes["train_quotas"] and out.count() == 3000
+
+
+def test_split_is_exact_where_equal_rows_lie_on_the_boundary(spark):
+    df = spark.createDataFrame([("f", 1, i % 2) for i in range(50)], "file_name string, line_no bigint, label int")
+    out, sizes = M.stratified_split(df, "label", ["file_name", "line_no"], 0.2, 42)
+    train = {r.label: r["count"] for r in out.where("split = 'train'").groupBy("label").count().collect()}
+    assert train == sizes["train_quotas"] and out.count() == 50
+
+
 def test_dense_ids_over_thousands_of_buckets(spark):
     df = spark.range(0, 60_000, 3).selectExpr("id - 30000 as load_seq")
     out = dense_ids(df, "load_seq", rows_per_bucket=10).orderBy("load_seq").collect()
